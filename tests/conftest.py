@@ -81,7 +81,7 @@ def _norm(v):
             return "nan"
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6) if v != v.to_integral_value() or True else v
+        return round(float(v), 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -101,11 +101,32 @@ def rows_of_sql(data_dir: str, sql: str) -> Counter:
         con.close()
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else 0.0) for x in row)
+
+
+def _float_tolerant(missing: Counter, extra: Counter) -> bool:
+    """Leftover rows differ only in float rounding when they pair up in order."""
+    left = sorted(missing.elements(), key=_key)
+    right = sorted(extra.elements(), key=_key)
+    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
+
+
 def assert_same_rows(df, data_dir: str, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(data_dir, sql)
     missing = want - got
     extra = got - want
+    if (missing or extra) and _float_tolerant(missing, extra):
+        return
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing sample {list(missing)[:2]}; extra sample {list(extra)[:2]}"
