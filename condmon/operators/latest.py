@@ -16,7 +16,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
     """One row per distinct key (NULL is a key value): the row greatest by
     ``order_cols``, then by the remaining columns, ascending with NULL lowest."""
     keys = list(keys)
-    order_cols = list(order_cols)
+    order_cols = [c for c in order_cols if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
     ranked = order_cols + rest
     best = F.max(F.struct(*[F.col(c) for c in ranked])).alias("_best")

@@ -13,6 +13,11 @@ def _all(conds):
     return reduce(lambda a, b: a & b, conds)
 
 
+def all_present(keys: Sequence[str]):
+    """True when every key column is non-NULL."""
+    return _all([F.col(k).isNotNull() for k in keys])
+
+
 def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace matched stored rows by their batch row and add unmatched batch rows.
 
@@ -27,7 +32,7 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
         raise ValueError("upsert needs at least one key column")
     cols = stored.columns
     batch = batch.select(*cols)
-    has_key = _all([F.col(k).isNotNull() for k in keys])
+    has_key = all_present(keys)
     stored_keyed = stored.where(has_key)
     stored_unkeyed = stored.where(~has_key)
 
