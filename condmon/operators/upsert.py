@@ -46,3 +46,42 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     )
     added = batch.join(stored_keyed.select(*keys), keys, "left_anti").select(*cols)
     return stored_unkeyed.unionByName(replaced).unionByName(added)
+
+
+def upsert_by_sequence(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], seq: str
+) -> DataFrame:
+    """Apply changes that carry a sequence number, in any order and any batching.
+
+    ``stored`` has a nullable ``seq`` column: NULL for rows never changed,
+    otherwise the sequence number of the change that wrote the row.
+    ``batch`` holds at most one change per key (NULL is a key value), each
+    with a non-NULL ``seq``.
+
+    A change matches stored rows with equal keys; rows with a NULL key part
+    are matched only if a change wrote them (so original rows with a NULL key
+    part never match, as in :func:`upsert_rows`). A matched row is replaced
+    when the change is newer than the row's own sequence number; a change
+    matching nothing is added. Applying the same changes again, or an older
+    change after a newer one, therefore has no effect.
+    """
+    keys = list(keys)
+    cols = stored.columns
+    batch = batch.select(*cols)
+    untouchable = ~all_present(keys) & F.col(seq).isNull()
+    fixed = stored.where(untouchable)
+    candidates = stored.where(~untouchable)
+
+    b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
+    match = _all([F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
+    joined = candidates.join(b, match, "left")
+    newer = F.col(f"_b_{seq}").isNotNull() & (
+        F.col(seq).isNull() | (F.col(f"_b_{seq}") > F.col(seq))
+    )
+    updated = joined.select(
+        *[F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    )
+    c = candidates.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
+    known = _all([F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys])
+    added = batch.join(c, known, "left_anti")
+    return fixed.unionByName(updated).unionByName(added)

@@ -286,16 +286,35 @@ def replace_where(new_rows: DataFrame, path: str, condition) -> Version:
     """Replace the rows matching ``condition`` by ``new_rows``; rewrite only
     the files holding matching rows."""
     spark = new_rows.sparkSession
-    previous = latest_version(spark, path)
-    if previous is None:
+    if latest_version(spark, path) is None:
         return replace(new_rows, path)
+    return replace_where_marked(new_rows, path, condition, ())
+
+
+def append_marked(df: DataFrame, path: str, applied: Sequence[str]) -> Version:
+    """Append and record ``applied`` markers in the same version."""
+    spark = df.sparkSession
+    previous = latest_version(spark, path)
+    df = df.select(*[f.name for f in previous.schema.fields])
+    files = _write_files(df, path, previous.partition_columns)
+    return _commit(
+        spark, path, previous, [*previous.files, *files], previous.partition_columns,
+        previous.schema, "append", applied,
+    )
+
+
+def replace_where_marked(new_rows: DataFrame, path: str, condition, applied: Sequence[str]) -> Version:
+    """:func:`replace_where` that records ``applied`` markers in the same version."""
+    spark = new_rows.sparkSession
+    previous = latest_version(spark, path)
     cols = [f.name for f in previous.schema.fields]
     stored = read(spark, path, with_file=True)
     affected = _files_of(stored.where(condition))
     cond = F.coalesce(condition, F.lit(False))
     rest = stored.where(F.col(FILE_COL).isin(list(affected)) & ~cond).select(*cols)
     return _rewrite_files(
-        spark, path, previous, affected, rest.unionByName(new_rows.select(*cols)), "replace_where"
+        spark, path, previous, affected, rest.unionByName(new_rows.select(*cols)),
+        "replace_where", applied,
     )
 
 
