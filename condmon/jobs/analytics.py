@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from condmon.jobs import params as P
 from condmon.jobs.reports import recheck_daily_report
 from condmon.plans import analytics as A
-from condmon.plans import details
+from condmon.plans import details, models
 from condmon.sources import read_table
 
 
@@ -142,3 +142,13 @@ def reading_quantiles_by_technique(spark: SparkSession, data_dir: str) -> DataFr
 def vibration_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per technique, phase, position and band."""
     return A.vibration_band_counts(details.readings_unpivot(_wo(spark, data_dir)))
+
+
+def recheck_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a not-OK recheck for 2024 rechecks, learned from earlier years."""
+    return models.recheck_outcome_classifier(_wo(spark, data_dir)).drop("label")
+
+
+def reading_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-check readings unusual for their checkpoint's own history."""
+    return models.reading_anomalies(_wo(spark, data_dir))
