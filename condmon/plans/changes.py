@@ -43,10 +43,19 @@ def work_orders_as_of_capture(work_orders: DataFrame, increment: DataFrame, at)
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows added to and removed from a report (NULL equals NULL)."""
-    added = new.subtract(old).select(F.lit("added").alias("change"), *new.columns)
-    removed = old.subtract(new).select(F.lit("removed").alias("change"), *old.columns)
-    return added.unionByName(removed)
+    """Distinct rows added to and removed from a report (NULL equals NULL).
+
+    Both versions are tagged and grouped by all columns in one shuffle, so
+    each version is computed once.
+    """
+    cols = old.columns
+    tagged = old.select(*cols, F.lit(1).alias("_in_old"), F.lit(0).alias("_in_new")).unionByName(
+        new.select(*cols, F.lit(0).alias("_in_old"), F.lit(1).alias("_in_new"))
+    )
+    seen = tagged.groupBy(*cols).agg(F.max("_in_old").alias("_o"), F.max("_in_new").alias("_n"))
+    return seen.where(F.col("_o") != F.col("_n")).select(
+        F.when(F.col("_n") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"), *cols
+    )
 
 
 def replace_orders_rule(

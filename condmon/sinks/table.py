@@ -137,6 +137,11 @@ def _write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> list[
     root = fs.qualify(spark, path)
     write_id = uuid.uuid4().hex
     target = f"{root}/data/{WRITE_ID}={write_id}"
+    if partition_by:
+        # Group rows of a partition into few tasks (adaptive execution splits
+        # a large partition and merges small ones), so each partition gets a
+        # few well-sized files instead of one file per task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
