@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,17 +109,21 @@ def max_before(
     """Add ``out``: the largest ``value_col`` among rows with a smaller
     ``order_col`` over the whole table (NULL if none).
 
-    ``order_col`` must be unique. Buckets are quantile ranges of
-    ``order_col``; their bounds are one small row, broadcast to the scan.
+    ``order_col`` must be unique and numeric. Buckets are quantile ranges
+    of ``order_col``, assigned by binary search (``Bucketizer``).
     """
     points = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(
-        F.percentile_approx(order_col, points, 10 * buckets).alias("_mb_bounds")
+    # Computed once and embedded as a literal: the bounds must be identical
+    # wherever the plan uses them, also if a stage is recomputed. At most
+    # ``buckets - 1`` values come back to the driver.
+    found = df.agg(F.percentile_approx(order_col, points, 10 * buckets)).first()[0] or []
+    splits = [float("-inf"), *sorted({float(b) for b in found}), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_mb_key", outputCol="_mb_bucket")
+    data = (
+        bucketizer.transform(df.withColumn("_mb_key", F.col(order_col).cast("double")))
+        .withColumn("_mb_bucket", F.col("_mb_bucket").cast("int"))
+        .drop("_mb_key")
     )
-    data = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_mb_bucket",
-        F.size(F.filter("_mb_bounds", lambda b: b < F.col(order_col))),
-    ).drop("_mb_bounds")
     before = Window.partitionBy("_mb_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
     )

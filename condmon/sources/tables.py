@@ -47,9 +47,9 @@ def read_table(
     prune the Parquet scan to the columns a plan actually uses.
     """
     declared = schema if schema is not None else SCHEMAS[name]
-    path = table_path(data_dir, name)
-    check_schema(name, declared, spark.read.parquet(path).schema)
-    return spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(table_path(data_dir, name))
+    check_schema(name, declared, stored.schema)
+    return stored.select(*[stored[f.name].alias(f.name) for f in declared.fields])
 
 
 def read_tables(
