@@ -15,6 +15,7 @@ from condmon.operators.latest import latest_per_key
 from condmon.plans import changes, export, incremental, reports
 from condmon.sinks import table, text
 from condmon.sinks.refresh import OutputSpec, refresh_output
+from condmon.sinks.refresh import refresh_outputs as refresh_all
 from condmon.sources import WORK_ORDER_COLUMNS, read_table, read_tables
 from condmon.workspace import new_work_dir
 
@@ -246,3 +247,17 @@ def recheck_requests_export(spark: SparkSession, data_dir: str, out_dir: str | N
     }
     text.write_text_files(lines, folder, names, "req_id")
     return lines
+
+
+def publish_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    specs,
+    history_load: bool = False,
+    as_of=P.AS_OF,
+) -> dict[str, str]:
+    """Read the inputs, build every named output and refresh each one under
+    ``root`` according to its specification. Returns the action per output."""
+    tables = read_tables(spark, data_dir, ["mmat_mncw", "mmat_mndp", "mmat_mneq", "mmat_mnec"])
+    return refresh_all(history_load, specs, reports.named_outputs(tables, as_of), root)

@@ -10,7 +10,7 @@ new version is committed readers see the previous report, complete.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from condmon.plans.changes import WORK_ORDER_KEY, upsert_batch
 from condmon.plans.reports import recheck_daily_report
 from condmon.sinks import table
+from condmon.sinks.warehouse import truncate_load, warehouse_layout
 
 
 def batch_identifier(increment: DataFrame) -> str:
@@ -53,12 +54,23 @@ def run_incremental(
     as_of,
     batch_id: str | None = None,
     before_commit: Callable[[], None] | None = None,
+    warehouse: Mapping[str, str] | None = None,
 ) -> table.Version:
     """Merge the changes, rebuild the report over the merged work orders and
-    replace the published report (with a fresh manifest)."""
+    replace the published report (with a fresh manifest).
+
+    With ``warehouse`` (``url``, ``table`` and further JDBC options) the
+    published report is then truncate-loaded into the warehouse table under
+    its warehouse column names.
+    """
     spark = increment.sparkSession
     batch_id = batch_id or batch_identifier(increment)
     merge_changes(increment, work_orders_path, batch_id)
     merged = table.read(spark, work_orders_path)
     report = recheck_daily_report(merged, sections, equipment, checkpoints, as_of)
-    return table.replace(report, report_path, before_commit=before_commit)
+    version = table.replace(report, report_path, before_commit=before_commit)
+    if warehouse:
+        options = dict(warehouse)
+        url, name = options.pop("url"), options.pop("table")
+        truncate_load(warehouse_layout(table.read(spark, report_path)), url, name, options)
+    return version

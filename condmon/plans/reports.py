@@ -393,3 +393,18 @@ def recheck_ok_report(
     return ok_report_for_requests(work_orders, sections, equipment, checkpoints, request).drop(
         "req_id"
     )
+
+
+def named_outputs(tables, as_of) -> dict[str, DataFrame]:
+    """The report outputs built from named input tables.
+
+    ``tables`` maps input names (``mmat_mncw``, ``mmat_mndp``, ``mmat_mneq``,
+    ``mmat_mnec``) to DataFrames; the result maps output names to report
+    DataFrames, ready for :func:`condmon.sinks.refresh.refresh_outputs`.
+    More outputs are added by adding entries here.
+    """
+    return {
+        "recheck_daily_report": recheck_daily_report(
+            tables["mmat_mncw"], tables["mmat_mndp"], tables["mmat_mneq"], tables["mmat_mnec"], as_of
+        ),
+    }

@@ -276,15 +276,18 @@ def upsert(
     if previous is None:
         return replace(batch, path, applied=applied)
     cols = [f.name for f in previous.schema.fields]
-    batch = batch.select(*cols)
-    stored = read(spark, path, with_file=True)
-    batch_keys = batch.select(*keys).where(
-        all_present(keys)
-    )
-    affected = _files_of(stored.join(batch_keys, keys, "left_semi"))
-    old_rows = stored.where(F.col(FILE_COL).isin(list(affected))).select(*cols)
-    merged = upsert_rows(old_rows, batch, keys)
-    return _rewrite_files(spark, path, previous, affected, merged, "upsert", applied)
+    # The batch is used twice (to find affected files, then to merge): keep
+    # it for the duration of the call instead of computing it twice.
+    batch = batch.select(*cols).persist()
+    try:
+        stored = read(spark, path, with_file=True)
+        batch_keys = batch.select(*keys).where(all_present(keys))
+        affected = _files_of(stored.join(batch_keys, keys, "left_semi"))
+        old_rows = stored.where(F.col(FILE_COL).isin(list(affected))).select(*cols)
+        merged = upsert_rows(old_rows, batch, keys)
+        return _rewrite_files(spark, path, previous, affected, merged, "upsert", applied)
+    finally:
+        batch.unpersist()
 
 
 def replace_where(new_rows: DataFrame, path: str, condition) -> Version:

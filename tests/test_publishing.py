@@ -190,3 +190,13 @@ def test_request_export_files(spark, sf0001):
     assert sorted(Path(out).glob("recheck_ok_*.xls")) == files
     req_id = int(files[0].stem.rsplit("_", 1)[1])
     assert len(files[0].read_text().split("\n")) - 1 == per_req[req_id]
+
+
+def test_publish_named_outputs(spark, sf0001):
+    root = _scratch()
+    specs = {"recheck_daily_report": OutputSpec(refresh_type="merge", merge_type="add_rows")}
+    assert J.publish_outputs(spark, sf0001, root, specs) == {"recheck_daily_report": "replace"}
+    assert J.publish_outputs(spark, sf0001, root, specs) == {"recheck_daily_report": "add_rows"}
+    assert J.publish_outputs(spark, sf0001, root, specs, history_load=True) == {"recheck_daily_report": "replace"}
+    once = J.recheck_daily_report_published(spark, sf0001).count()
+    assert table.read(spark, f"{root}/recheck_daily_report").count() == once
