@@ -14,6 +14,7 @@ from condmon.functions.columns import (
     report_date,
     report_type,
     scrub_breaks,
+    seconds_between,
     shop_code,
     sql_like,
     sql_like_or_all,
@@ -37,6 +38,7 @@ __all__ = [
     "report_date",
     "report_type",
     "scrub_breaks",
+    "seconds_between",
     "shop_code",
     "sql_like",
     "sql_like_or_all",

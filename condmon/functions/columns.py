@@ -52,6 +52,17 @@ def as_timestamp(value: str | _dt.datetime | _dt.date | Column) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Exact seconds from ``start`` to ``end`` as a double, for ``timestamp_ntz``.
+
+    Computed on the day-time interval of ``end - start``, which involves no
+    time zone; ``timestampdiff`` would first cast to the session zone and
+    miss or add an hour across daylight-saving changes.
+    """
+    interval = _col(end) - _col(start)
+    return interval.cast("interval second").cast("decimal(20,6)").cast("double")
+
+
 def is_reported(status: ColumnOrName) -> Column:
     """Status is exactly one of the four recheck outcomes."""
     return _col(status).isin(*REPORTED_STATUSES)
@@ -106,8 +117,11 @@ def export_field(value: Column) -> Column:
 
 
 def report_date(ts: ColumnOrName) -> Column:
-    """Date as ``DD-MON-YYYY`` with an upper-case English month, e.g. 04-JUL-2023."""
-    return F.upper(F.date_format(_col(ts), "dd-MMM-yyyy"))
+    """Date as ``DD-MON-YYYY`` with an upper-case English month, e.g. 04-JUL-2023.
+
+    The value is first reduced to its date, which carries no time zone.
+    """
+    return F.upper(F.date_format(_col(ts).cast("date"), "dd-MMM-yyyy"))
 
 
 def month_start(ts: ColumnOrName) -> Column:

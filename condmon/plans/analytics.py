@@ -17,6 +17,7 @@ from condmon.functions.columns import (
     is_reported,
     month_start,
     phase_max,
+    seconds_between,
     shop_code,
     technique_letter,
     vibration_band,
@@ -30,11 +31,6 @@ CHECKPOINT_KEY = ["company_code", "equipment_code", "element_code"]
 SECONDS_PER_DAY = 86400.0
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds from ``start`` to ``end`` (fractional, zone independent)."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 1e6
-
-
 def reported_rows(work_orders: DataFrame) -> DataFrame:
     """Distinct work order rows with a reported status."""
     return work_orders.where(is_reported("mncw_status")).distinct()

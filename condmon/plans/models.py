@@ -19,7 +19,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from condmon.functions.columns import as_timestamp, is_not_ok, is_reported, phase_max, shop_code, technique_letter
+from condmon.functions.columns import (
+    as_timestamp,
+    is_not_ok,
+    is_reported,
+    phase_max,
+    seconds_between,
+    shop_code,
+    technique_letter,
+)
 
 PRE = [f"mncw_chk1_freq{i}" for i in range(1, 7)]
 POST = [f"mncw_chk2_freq{i}" for i in range(1, 7)]
@@ -27,7 +35,7 @@ CATEGORICAL = ["company", "group_code", "technique", "pre_health", "post_health"
 
 
 def _hours(start, end):
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 3.6e9
+    return seconds_between(start, end) / 3600.0
 
 
 def outcome_features(work_orders: DataFrame) -> DataFrame:

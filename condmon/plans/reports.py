@@ -182,8 +182,8 @@ def recheck_daily_report(
 
 def with_year_month(report: DataFrame) -> DataFrame:
     """Add partition columns YEAR ('2024') and MONTH ('07') of DONE_DATE."""
-    return report.withColumn("YEAR", F.date_format("DONE_DATE", "yyyy")).withColumn(
-        "MONTH", F.date_format("DONE_DATE", "MM")
+    return report.withColumn("YEAR", F.lpad(F.year("DONE_DATE").cast("string"), 4, "0")).withColumn(
+        "MONTH", F.lpad(F.month("DONE_DATE").cast("string"), 2, "0")
     )
 
 

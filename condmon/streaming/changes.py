@@ -24,7 +24,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from condmon.functions.columns import is_not_ok, is_ok, is_reported, phase_max
+from condmon.functions.columns import (
+    as_timestamp,
+    is_not_ok,
+    is_ok,
+    is_reported,
+    phase_max,
+    seconds_between,
+)
 from condmon.operators.latest import latest_per_key
 from condmon.operators.sequence import max_before
 from condmon.operators.upsert import upsert_by_sequence
@@ -196,8 +203,8 @@ def _flag(changes: DataFrame, before, late_seconds: int) -> DataFrame:
     scanned = max_before(changes, "chg_seq", "mncw_done_on", out="_prev_max")
     prev = F.col("_prev_max")
     if before is not None:
-        prev = F.greatest(prev, F.lit(before).cast("timestamp_ntz"))
-    late = F.timestamp_diff("MICROSECOND", F.col("mncw_done_on"), prev) > F.lit(late_seconds * 1_000_000)
+        prev = F.greatest(prev, as_timestamp(before))
+    late = seconds_between(F.col("mncw_done_on"), prev) > F.lit(float(late_seconds))
     counted = F.col("mncw_done_on").isNotNull() & is_reported("mncw_status") & ~F.coalesce(late, F.lit(False))
     return scanned.select(
         "chg_seq",

@@ -168,3 +168,20 @@ def test_missing_column_is_named(spark, tmp_path):
     spark.createDataFrame(EQUIPMENT_ROWS, EQUIPMENT).withColumn("mneq_code", F.lit(1)).write.parquet(str(path2))
     with pytest.raises(SchemaMismatchError, match="mneq_code"):
         read_table(spark, str(tmp_path), "mmat_mneq")
+
+
+def test_time_arithmetic_ignores_session_zone(spark):
+    rows = [(D(2019, 3, 10, 1, 30), D(2019, 3, 10, 2, 30)), (D(2019, 3, 9, 12), D(2019, 3, 10, 12, 0, 0, 500000))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [
+            (r.s, r.d)
+            for r in df.select(
+                C.seconds_between("a", "b").alias("s"), C.report_date("b").alias("d")
+            ).collect()
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(3600.0, "10-MAR-2019"), (86400.5, "10-MAR-2019")]
