@@ -20,15 +20,21 @@ group columns; identical rows are interchangeable.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from condmon.workspace import shared_dir
 
+# The per-partition numbering pass runs in Python workers. Its functions are
+# shipped by value, so executors need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _COPIES = "_sn_copies"
 _PID = "_sn_pid"
 _BEFORE = "_sn_before"
@@ -102,11 +108,19 @@ def serial_number(
     rest = [c for c in cols if c not in partition_cols and c not in order_cols]
     sort_cols = partition_cols + order_cols + rest
 
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    # Range partitioning samples its input in a separate job; keeping the
+    # collapsed rows spares computing the upstream plan twice. The reliable
+    # checkpoint below is what later stages depend on.
+    distinct_rows = (
+        df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES)).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     ordered = distinct_rows.repartitionByRange(
         *[F.col(c).asc_nulls_first() for c in sort_cols]
     ).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_cols])
-    fixed = ordered.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
+    try:
+        fixed = ordered.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
+    finally:
+        distinct_rows.unpersist()
 
     out_schema = StructType(list(fixed.schema.fields) + [StructField(_BEFORE, LongType(), False)])
     positioned = fixed.mapInPandas(_running_positions(partition_cols), out_schema)
