@@ -32,6 +32,9 @@ from condmon.functions.columns import (
 PRE = [f"mncw_chk1_freq{i}" for i in range(1, 7)]
 POST = [f"mncw_chk2_freq{i}" for i in range(1, 7)]
 CATEGORICAL = ["company", "group_code", "technique", "pre_health", "post_health", "shop"]
+#: Categorical features keep their most frequent training values; the rest
+#: become "other", so the tree's bins bound the category count at any scale.
+TOP_CATEGORIES = 32
 
 
 def _hours(start, end):
@@ -70,6 +73,27 @@ def outcome_features(work_orders: DataFrame) -> DataFrame:
     )
 
 
+def frequent_values(df: DataFrame, cols, top: int) -> dict[str, list[str]]:
+    """The ``top`` most frequent values of each column (ties by value).
+
+    At most ``top`` values per column come back to the driver.
+    """
+    kept = {}
+    for c in cols:
+        rows = (
+            df.groupBy(c).count().orderBy(F.desc("count"), F.asc(c)).limit(top).select(c).collect()
+        )
+        kept[c] = [r[0] for r in rows]
+    return kept
+
+
+def cap_categories(df: DataFrame, kept: dict[str, list[str]]) -> DataFrame:
+    """Replace values outside each column's kept list by ``other``."""
+    for c, values in kept.items():
+        df = df.withColumn(c, F.when(F.col(c).isin(values), F.col(c)).otherwise(F.lit("other")))
+    return df
+
+
 def outcome_pipeline(numeric_cols, seed: int = 42) -> Pipeline:
     """Index categories, assemble features, boost trees."""
     indexers = [
@@ -92,6 +116,8 @@ def recheck_outcome_classifier(work_orders: DataFrame, cutoff="2024-01-01 00:00:
     t = as_timestamp(cutoff)
     train = features.where(F.col("done_on") < t)
     score = features.where(F.col("done_on") >= t)
+    kept = frequent_values(train, CATEGORICAL, TOP_CATEGORIES)
+    train, score = cap_categories(train, kept), cap_categories(score, kept)
     model = outcome_pipeline(numeric, seed).fit(train)
     scored = model.transform(score)
     return scored.select(

@@ -235,7 +235,7 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None)
     return _commit(spark, path, previous, [*previous.files, *files], parts, previous.schema, "append")
 
 
-def _rewrite_files(
+def rewrite_files(
     spark: SparkSession,
     path: str,
     previous: Version,
@@ -245,6 +245,8 @@ def _rewrite_files(
     applied: Sequence[str] = (),
     extra: dict | None = None,
 ) -> Version:
+    """Publish a version in which the ``affected`` files of ``previous`` are
+    replaced by new files holding ``new_rows``; all other files are kept."""
     root = fs.qualify(spark, path)
     kept = [f for f in previous.files if _absolute(root, f) not in affected]
     files = _write_files(new_rows, path, previous.partition_columns)
@@ -285,7 +287,7 @@ def upsert(
         affected = _files_of(stored.join(batch_keys, keys, "left_semi"))
         old_rows = stored.where(F.col(FILE_COL).isin(list(affected))).select(*cols)
         merged = upsert_rows(old_rows, batch, keys)
-        return _rewrite_files(spark, path, previous, affected, merged, "upsert", applied)
+        return rewrite_files(spark, path, previous, affected, merged, "upsert", applied)
     finally:
         batch.unpersist()
 
@@ -320,7 +322,7 @@ def replace_where_marked(new_rows: DataFrame, path: str, condition, applied: Seq
     affected = _files_of(stored.where(condition))
     cond = F.coalesce(condition, F.lit(False))
     rest = stored.where(F.col(FILE_COL).isin(list(affected)) & ~cond).select(*cols)
-    return _rewrite_files(
+    return rewrite_files(
         spark, path, previous, affected, rest.unionByName(new_rows.select(*cols)),
         "replace_where", applied,
     )

@@ -115,7 +115,7 @@ def start_work_order_upsert(stream: DataFrame, path: str, checkpoint: str, avail
         }
         old_rows = stored.where(F.col(table.FILE_COL).isin(list(affected))).select(*cols)
         merged = upsert_by_sequence(old_rows, changes.select(*cols), WORK_ORDER_KEY, APPLIED_SEQ)
-        table._rewrite_files(spark, path, current, affected, merged, "stream_upsert", [marker])
+        table.rewrite_files(spark, path, current, affected, merged, "stream_upsert", [marker])
 
     return _run(stream, apply, checkpoint, available_now)
 
