@@ -104,7 +104,7 @@ def outcome_pipeline(numeric_cols, seed: int = 42) -> Pipeline:
         inputCols=list(numeric_cols) + [f"{c}_ix" for c in CATEGORICAL], outputCol="features"
     )
     gbt = GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, maxBins=64, seed=seed
+        labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, maxBins=64, seed=seed
     )
     return Pipeline(stages=[*indexers, assembler, gbt])
 
