@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from condmon.jobs import params as P
-from condmon.jobs.reports import _inputs, _request
+from condmon.jobs.reports import read_inputs, form_request
 from condmon.operators.latest import latest_per_key
 from condmon.plans import changes, export, incremental, reports
 from condmon.sinks import table, text
@@ -27,7 +27,7 @@ def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def _partitioned_report(spark, data_dir, as_of=P.AS_OF) -> DataFrame:
-    return reports.with_year_month(reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=as_of))
+    return reports.with_year_month(reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=as_of))
 
 
 def recheck_daily_report_published(
@@ -35,7 +35,7 @@ def recheck_daily_report_published(
 ) -> DataFrame:
     """Publish the daily report as a replaced table and read it back."""
     path = f"{_folder(spark, 'daily', out_dir)}/recheck_daily_report"
-    table.replace(reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=as_of), path)
+    table.replace(reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=as_of), path)
     return table.read(spark, path)
 
 
@@ -83,7 +83,7 @@ def refresh_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     run finds no table and replaces, the second appends."""
     path = f"{_folder(spark, 'refresh', out_dir)}/recheck_daily_report"
     spec = OutputSpec(refresh_type="merge", merge_type="add_rows")
-    report = reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=P.AS_OF)
+    report = reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=P.AS_OF)
     refresh_output(False, spec, report, path)
     refresh_output(False, spec, report, path)
     return table.read(spark, path)
@@ -144,7 +144,7 @@ def recheck_report_restart(spark: SparkSession, data_dir: str, out_dir: str | No
     folder = _folder(spark, "restart", out_dir)
     report_path = f"{folder}/recheck_daily_report"
     _seed_work_orders(spark, data_dir, folder)
-    first = table.replace(reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=P.AS_OF), report_path)
+    first = table.replace(reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=P.AS_OF), report_path)
 
     def stop():
         raise RunStopped("stopped after writing")
@@ -169,7 +169,7 @@ def _increment_report(spark, data_dir, as_of=P.AS_OF) -> DataFrame:
 def recheck_report_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the report, then append the report rows of all captured changes."""
     path = f"{_folder(spark, 'report-append', out_dir)}/recheck_daily_report"
-    table.replace(reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=P.AS_OF), path)
+    table.replace(reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=P.AS_OF), path)
     table.append(_increment_report(spark, data_dir), path)
     return table.read(spark, path)
 
@@ -178,7 +178,7 @@ def recheck_report_reprocess(spark: SparkSession, data_dir: str, out_dir: str |
     """Publish the report, then replace it by a merge rule's combination of
     the stored rows and the captured changes' report rows."""
     path = f"{_folder(spark, 'reprocess', out_dir)}/recheck_daily_report"
-    table.replace(reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=P.AS_OF), path)
+    table.replace(reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=P.AS_OF), path)
     table.reprocess(
         _increment_report(spark, data_dir), path, changes.replace_orders_rule, changes.REPORT_KEY
     )
@@ -190,7 +190,7 @@ def recheck_report_for_done_day(
 ) -> DataFrame:
     """Publish the report, then republish only the rows of work done on ``day``."""
     path = f"{_folder(spark, 'done-day', out_dir)}/recheck_daily_report"
-    report = reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=P.AS_OF)
+    report = reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=P.AS_OF)
     table.replace(report, path)
     start = F.lit(str(day)).cast("date").cast("timestamp_ntz")
     on_day = (F.col("DONE_DATE") >= start) & (F.col("DONE_DATE") < start + F.expr("INTERVAL 1 DAY"))
@@ -217,7 +217,7 @@ def recheck_report_upsert_partitioned(
 
 def recheck_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the incremental run adds to and removes from the daily report."""
-    wo, sec, eq, cp = _inputs(spark, data_dir)
+    wo, sec, eq, cp = read_inputs(spark, data_dir)
     increment = read_table(spark, data_dir, "mncw_increment")
     old = reports.recheck_daily_report(wo, sec, eq, cp, P.AS_OF)
     new = reports.recheck_daily_report(changes.merged_work_orders(wo, increment), sec, eq, cp, P.AS_OF)
@@ -227,8 +227,8 @@ def recheck_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def recheck_ok_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, **request) -> DataFrame:
     """Write the OK form report's tab-separated export file; return its lines."""
     folder = _folder(spark, "export", out_dir)
-    req = _request(spark, **request)
-    rep = reports.ok_report_for_requests(*_inputs(spark, data_dir), req)
+    req = form_request(spark, **request)
+    rep = reports.ok_report_for_requests(*read_inputs(spark, data_dir), req)
     lines = export.export_lines(rep, req).select("line_no", "line").checkpoint()
     text.write_text_file(lines, f"{folder}/recheck_ok_report.xls")
     return lines
@@ -238,7 +238,7 @@ def recheck_requests_export(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write one export file per submitted request; return all their lines."""
     folder = _folder(spark, "requests-export", out_dir)
     requests = read_table(spark, data_dir, "recheck_requests")
-    rep = reports.ok_report_for_requests(*_inputs(spark, data_dir), requests)
+    rep = reports.ok_report_for_requests(*read_inputs(spark, data_dir), requests)
     lines = export.export_lines(rep, requests).checkpoint()
     # One name per request: the request table is a small parameter table.
     names = {

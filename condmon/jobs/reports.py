@@ -15,7 +15,8 @@ from condmon.sources import WORK_ORDER_COLUMNS, read_table, read_tables
 INPUTS = ("mmat_mncw", "mmat_mndp", "mmat_mneq", "mmat_mnec")
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def read_inputs(spark: SparkSession, data_dir: str):
+    """The four report inputs: work orders, sections, equipment, checkpoints."""
     t = read_tables(spark, data_dir, INPUTS)
     return t["mmat_mncw"], t["mmat_mndp"], t["mmat_mneq"], t["mmat_mnec"]
 
@@ -35,22 +36,12 @@ def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recheck_daily_report(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
     """The daily OK / not-OK recheck report at ``as_of``."""
-    return reports.recheck_daily_report(*_inputs(spark, data_dir), as_of=as_of)
+    return reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=as_of)
 
 
-def recheck_report_for_done_day_rows(
-    spark: SparkSession, data_dir: str, day=P.DONE_DAY, as_of=P.AS_OF
-) -> DataFrame:
-    """Rows of the daily report whose done date falls on ``day``."""
-    rep = recheck_daily_report(spark, data_dir, as_of)
-    start = F.lit(str(day)).cast("date").cast("timestamp_ntz")
-    return rep.where(
-        (F.col("DONE_DATE") >= start) & (F.col("DONE_DATE") < start + F.expr("INTERVAL 1 DAY"))
-    )
-
-
-def _request(spark, company=P.COMPANY, from_date=P.FROM_DATE, to_date=P.TO_DATE,
-             run_at=P.RUN_DAY, **patterns) -> DataFrame:
+def form_request(spark, company=P.COMPANY, from_date=P.FROM_DATE, to_date=P.TO_DATE,
+                 run_at=P.RUN_DAY, **patterns) -> DataFrame:
+    """A one-row request frame with the form report's parameters."""
     return reports.report_request(
         spark, company, from_date, to_date, run_at=run_at, **patterns
     )
@@ -69,9 +60,9 @@ def recheck_ok_report(
     run_at=P.RUN_DAY,
 ) -> DataFrame:
     """The OK recheck form report for one company, date range and filter set."""
-    req = _request(spark, company, from_date, to_date, run_at, group=group,
+    req = form_request(spark, company, from_date, to_date, run_at, group=group,
                    department=department, section=section, technique=technique)
-    return reports.recheck_ok_report(*_inputs(spark, data_dir), req)
+    return reports.recheck_ok_report(*read_inputs(spark, data_dir), req)
 
 
 def recheck_ok_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +73,7 @@ def recheck_ok_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 def recheck_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted form request's OK report, in one job."""
     requests = read_table(spark, data_dir, "recheck_requests")
-    return reports.ok_report_for_requests(*_inputs(spark, data_dir), requests)
+    return reports.ok_report_for_requests(*read_inputs(spark, data_dir), requests)
 
 
 def export_banner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +83,15 @@ def export_banner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recheck_ok_export_lines(spark: SparkSession, data_dir: str, **request) -> DataFrame:
     """Lines of the OK form report's export file: ``(line_no, line)``."""
-    req = _request(spark, **request)
-    rep = reports.ok_report_for_requests(*_inputs(spark, data_dir), req)
+    req = form_request(spark, **request)
+    rep = reports.ok_report_for_requests(*read_inputs(spark, data_dir), req)
     return export.export_lines(rep, req).select("line_no", "line")
 
 
 def recheck_requests_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every submitted request's export file: ``(req_id, line_no, line)``."""
     requests = read_table(spark, data_dir, "recheck_requests")
-    rep = reports.ok_report_for_requests(*_inputs(spark, data_dir), requests)
+    rep = reports.ok_report_for_requests(*read_inputs(spark, data_dir), requests)
     return export.export_lines(rep, requests)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _eq_null_safe(left: DataFrame, right_prefix: str, cols: Sequence[str]) -> Column:
+def _eq_null_safe(right_prefix: str, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"{right_prefix}{c}"))
@@ -57,7 +57,7 @@ def previous_in_key(
     )
     joined = local.join(
         summary,
-        _eq_null_safe(local, "_pk_r_", keys) & (F.col("_pk_bucket") == F.col("_pk_r_bucket")),
+        _eq_null_safe("_pk_r_", keys) & (F.col("_pk_bucket") == F.col("_pk_r_bucket")),
         "inner",
     )
     return joined.withColumn(out, F.coalesce("_pk_local", "_pk_before")).select(*df.columns, out)
@@ -93,7 +93,7 @@ def count_before_in_key(
     )
     joined = local.join(
         offsets,
-        _eq_null_safe(local, "_cb_r_", keys) & (F.col("_cb_bucket") == F.col("_cb_r_bucket")),
+        _eq_null_safe("_cb_r_", keys) & (F.col("_cb_bucket") == F.col("_cb_r_bucket")),
         "inner",
     )
     return joined.withColumn(out, F.col("_cb_offset") + F.col("_cb_local")).select(*df.columns, out)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from condmon.functions.columns import (
+    as_timestamp,
     scrub_breaks,
     shop_code,
     technique_code,
@@ -16,7 +17,6 @@ from condmon.functions.columns import (
 )
 from condmon.operators.lookups import unique_name_lookup
 from condmon.operators.sections import in_force_on_day, midnight
-from condmon.functions.columns import as_timestamp
 
 
 def work_order_details(work_orders: DataFrame) -> DataFrame:
