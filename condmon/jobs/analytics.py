@@ -152,3 +152,8 @@ def recheck_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-check readings unusual for their checkpoint's own history."""
     return models.reading_anomalies(_wo(spark, data_dir))
+
+
+def department_recheck_kpis(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """Monthly OK / not-OK orders, OK rate, labour and machines per department."""
+    return A.department_recheck_kpis(recheck_daily_report(spark, data_dir, as_of))

@@ -673,3 +673,29 @@ def vibration_band_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy(
         technique_letter("mncw_mnef_mncm_code").alias("technique"), "phase", "position", "band"
     ).agg(F.count(F.lit(1)).alias("readings"))
+
+
+def department_recheck_kpis(report: DataFrame) -> DataFrame:
+    """Monthly recheck figures per company and department from the daily report.
+
+    ok_orders and not_ok_orders count distinct work order numbers by report
+    type (an order reported under both types counts in both); ok_rate is
+    ok_orders / (ok_orders + not_ok_orders); man_hours sums MAN_HOURS;
+    machines counts distinct equipment codes. NULL department or month is its
+    own group.
+    """
+    ok = F.col("REPORT_TYPE") == F.lit("RECHECK OK DETAIL REPORT")
+    agg = report.groupBy(
+        F.col("COMPANY_CODE").alias("company_code"),
+        F.col("DEPARTMENT").alias("department"),
+        month_start("DONE_DATE").alias("month"),
+    ).agg(
+        F.count_distinct(F.when(ok, F.col("WORK_ORDER_NO"))).alias("ok_orders"),
+        F.count_distinct(F.when(~ok, F.col("WORK_ORDER_NO"))).alias("not_ok_orders"),
+        F.sum("MAN_HOURS").cast("decimal(20,2)").alias("man_hours"),
+        F.count_distinct("EQUIPMENT_CODE").alias("machines"),
+    )
+    total = F.col("ok_orders") + F.col("not_ok_orders")
+    return agg.withColumn(
+        "ok_rate", F.when(total > 0, F.col("ok_orders").cast("double") / total)
+    ).select("company_code", "department", "month", "ok_orders", "not_ok_orders", "ok_rate", "man_hours", "machines")

@@ -30,6 +30,7 @@ EXACT = [
     "section_validity_overlaps",
     "late_changes",
     "vibration_band_counts",
+    "department_recheck_kpis",
 ]
 
 
