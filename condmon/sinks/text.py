@@ -78,3 +78,23 @@ def write_text_files(
         written[match[0]] = target
     fs.delete_own(spark, staging)
     return written
+
+
+def write_text_parts(
+    lines: DataFrame, folder: str, order_col: str = "line_no", text_col: str = "line"
+) -> list[str]:
+    """Write ``lines`` as sorted part files in ``folder`` (for large exports).
+
+    Lines are range-partitioned by ``order_col`` and sorted within each part,
+    so concatenating the part files in name order gives the lines in order;
+    many tasks write in parallel. Returns the part files in order.
+    """
+    spark = lines.sparkSession
+    (
+        lines.repartitionByRange(order_col)
+        .sortWithinPartitions(order_col)
+        .select(text_col)
+        .write.mode("errorifexists")
+        .text(folder)
+    )
+    return sorted(f for f in fs.list_files(spark, folder) if fs.is_data_file(f))

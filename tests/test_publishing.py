@@ -200,3 +200,16 @@ def test_publish_named_outputs(spark, sf0001):
     assert J.publish_outputs(spark, sf0001, root, specs, history_load=True) == {"recheck_daily_report": "replace"}
     once = J.recheck_daily_report_published(spark, sf0001).count()
     assert table.read(spark, f"{root}/recheck_daily_report").count() == once
+
+
+def test_sorted_part_files_concatenate_in_order(spark, sf0001):
+    from condmon.jobs.reports import form_request, read_inputs
+    from condmon.plans import export, reports
+    from condmon.sinks.text import write_text_parts
+
+    req = form_request(spark)
+    lines = export.export_lines(reports.ok_report_for_requests(*read_inputs(spark, sf0001), req), req)
+    folder = f"{_scratch()}/export"
+    parts = write_text_parts(lines.select("line_no", "line"), folder)
+    text = "".join(Path(p.replace("file:", "")).read_text() for p in parts).split("\n")[:-1]
+    assert text == [r.line for r in lines.orderBy("line_no").collect()]
