@@ -240,12 +240,15 @@ def recheck_requests_export(spark: SparkSession, data_dir: str, out_dir: str | N
     requests = read_table(spark, data_dir, "recheck_requests")
     rep = reports.ok_report_for_requests(*read_inputs(spark, data_dir), requests)
     lines = export.export_lines(rep, requests).checkpoint()
-    # One name per request: the request table is a small parameter table.
-    names = {
-        r["req_id"]: text.safe_name(f"recheck_ok_{r['req_user']}_{r['req_id']}.xls")
-        for r in requests.select("req_id", "req_user").collect()
-    }
-    text.write_text_files(lines, folder, names, "req_id")
+    names = requests.select(
+        F.col("req_id").alias("_file_req"),
+        F.concat(
+            F.lit("recheck_ok_"), F.coalesce("req_user", F.lit("")), F.lit("_"),
+            F.col("req_id").cast("string"), F.lit(".xls"),
+        ).alias("_file"),
+    )
+    named = lines.join(names, lines["req_id"] == names["_file_req"], "inner")
+    text.write_text_files(named, folder, "_file")
     return lines
 
 

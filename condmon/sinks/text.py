@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condmon.sinks import fs
@@ -45,37 +43,40 @@ def safe_name(text: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", text)
 
 
+def safe_name_column(text: Column) -> Column:
+    """:func:`safe_name` as a column expression."""
+    return F.regexp_replace(text, r"[^A-Za-z0-9_.-]", "_")
+
+
 def write_text_files(
     lines: DataFrame,
     folder: str,
-    names: Mapping[object, str],
-    key_col: str,
+    name_col: str,
     order_col: str = "line_no",
     text_col: str = "line",
-) -> dict[object, str]:
-    """Write one text file per value of ``key_col`` into ``folder``.
+) -> list[str]:
+    """Write one text file per value of ``name_col`` into ``folder``, named by
+    that value (letters, digits, ``_``, ``.`` and ``-`` only).
 
-    ``names`` maps each key value to its file name. All lines of one file are
-    placed in one task; files are spread over tasks by key.
+    All lines of one file are placed in one task; files are spread over tasks
+    by name. Returns the written file paths.
     """
     spark = lines.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
-        lines.repartition(key_col)
-        .sortWithinPartitions(key_col, order_col)
-        .select(F.col(key_col).cast("string").alias("_key"), text_col)
-        .write.partitionBy("_key")
+        lines.withColumn("_name", safe_name_column(F.col(name_col)))
+        .repartition("_name")
+        .sortWithinPartitions("_name", order_col)
+        .select("_name", text_col)
+        .write.partitionBy("_name")
         .text(staging)
     )
-    written = {}
+    written = []
     for part in (f for f in fs.list_files(spark, staging) if fs.is_data_file(f)):
-        key_text = re.search(r"/_key=([^/]*)/", part).group(1)
-        match = [k for k in names if str(k) == key_text]
-        if not match:
-            continue
-        target = f"{folder.rstrip('/')}/{names[match[0]]}"
+        name = re.search(r"/_name=([^/]*)/", part).group(1)
+        target = f"{folder.rstrip('/')}/{name}"
         fs.rename_replacing(spark, part, target)
-        written[match[0]] = target
+        written.append(target)
     fs.delete_own(spark, staging)
     return written
 
