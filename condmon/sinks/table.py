@@ -107,17 +107,34 @@ def _read_schema(v: Version) -> StructType:
     return StructType(data + extra)
 
 
-def read(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def read(
+    spark: SparkSession,
+    path: str,
+    with_file: bool = False,
+    partitions: dict[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """The current version as a DataFrame, read with its recorded schema.
 
     Partition columns are read as strings (a value ``07`` stays ``07``).
     With ``with_file`` a column ``_file`` holds each row's data file.
+    ``partitions`` restricts the read to files whose partition values are
+    among the given ones (files of other partitions are not opened).
     """
     v = latest_version(spark, path)
     if v is None:
         raise FileNotFoundError(f"no published table at {path}")
     root = fs.qualify(spark, path)
     cols = [f.name for f in v.schema.fields]
+    if partitions:
+        v = Version(
+            v.number,
+            tuple(f for f in v.files if _in_partitions(f, partitions)),
+            v.partition_columns,
+            v.schema,
+            v.applied,
+            v.operation,
+            v.extra,
+        )
     if not v.files:
         empty = spark.createDataFrame([], v.schema)
         return empty.withColumn(FILE_COL, F.lit(None).cast("string")) if with_file else empty
@@ -131,6 +148,11 @@ def read(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def _in_partitions(rel_file: str, partitions: dict[str, Sequence[str]]) -> bool:
+    parts = dict(seg.split("=", 1) for seg in rel_file.split("/") if "=" in seg)
+    return all(parts.get(c) in {str(x) for x in values} for c, values in partitions.items())
+
+
 def _write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> list[str]:
     """Write ``df`` into a fresh write folder; return file paths relative to the table."""
     spark = df.sparkSession

@@ -41,6 +41,15 @@ from condmon.sources.schemas import INCREMENT, WORK_ORDER_COLUMNS
 from condmon.sources.tables import check_schema
 
 APPLIED_SEQ = "_applied_seq"
+#: Stored work orders are partitioned by a hash bucket of their key, so a
+#: micro-batch reads and rewrites only the buckets its keys fall into.
+KEY_BUCKET = "_key_bucket"
+KEY_BUCKETS = 64
+
+
+def key_bucket(buckets: int = KEY_BUCKETS):
+    """Bucket of a work order key (NULL parts hash like any value)."""
+    return F.pmod(F.xxhash64(*WORK_ORDER_KEY), F.lit(buckets)).cast("string")
 POST = [f"mncw_chk2_freq{i}" for i in range(1, 7)]
 
 
@@ -75,13 +84,17 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 def seed_work_orders(work_orders: DataFrame, path: str) -> table.Version:
     """Store work orders for :func:`start_work_order_upsert` (no change applied yet)."""
-    stored = work_orders.select(*WORK_ORDER_COLUMNS).withColumn(APPLIED_SEQ, F.lit(None).cast("long"))
-    return table.replace(stored, path)
+    stored = (
+        work_orders.select(*WORK_ORDER_COLUMNS)
+        .withColumn(APPLIED_SEQ, F.lit(None).cast("long"))
+        .withColumn(KEY_BUCKET, key_bucket())
+    )
+    return table.replace(stored, path, [KEY_BUCKET])
 
 
 def stored_work_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The current stored work orders, without the bookkeeping column."""
-    return table.read(spark, path).drop(APPLIED_SEQ)
+    """The current stored work orders, without the bookkeeping columns."""
+    return table.read(spark, path).drop(APPLIED_SEQ, KEY_BUCKET)
 
 
 def start_work_order_upsert(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
@@ -98,10 +111,18 @@ def start_work_order_upsert(stream: DataFrame, path: str, checkpoint: str, avail
         current = table.latest_version(spark, path)
         if marker in current.applied:
             return
-        changes = latest_per_key(batch, WORK_ORDER_KEY, ["chg_seq"]).select(
-            *WORK_ORDER_COLUMNS, F.col("chg_seq").alias(APPLIED_SEQ)
+        changes = (
+            latest_per_key(batch, WORK_ORDER_KEY, ["chg_seq"])
+            .select(*WORK_ORDER_COLUMNS, F.col("chg_seq").alias(APPLIED_SEQ))
+            .withColumn(KEY_BUCKET, key_bucket())
+            .persist()
         )
-        stored = table.read(spark, path, with_file=True)
+        # At most KEY_BUCKETS values: the buckets this batch touches.
+        touched = [r[0] for r in changes.select(KEY_BUCKET).distinct().collect()]
+        if not touched:
+            changes.unpersist()
+            return
+        stored = table.read(spark, path, with_file=True, partitions={KEY_BUCKET: touched})
         cols = [f.name for f in current.schema.fields]
         keys = changes.select(*[F.col(k).alias(f"_k_{k}") for k in WORK_ORDER_KEY])
         hit = F.lit(True)
@@ -116,6 +137,7 @@ def start_work_order_upsert(stream: DataFrame, path: str, checkpoint: str, avail
         old_rows = stored.where(F.col(table.FILE_COL).isin(list(affected))).select(*cols)
         merged = upsert_by_sequence(old_rows, changes.select(*cols), WORK_ORDER_KEY, APPLIED_SEQ)
         table.rewrite_files(spark, path, current, affected, merged, "stream_upsert", [marker])
+        changes.unpersist()
 
     return _run(stream, apply, checkpoint, available_now)
 
