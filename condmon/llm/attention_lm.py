@@ -111,14 +111,16 @@ class AttentionModel:
         of, place = target // INNER, target % INNER
         logits = hidden @ self.weights["class"]
         logits += self.class_base[before]
-        total = logits[np.arange(len(of)), of] - _log_sum(logits)
+        total = logits[np.arange(len(of)), of]
+        total -= _log_sum(logits)
         order = np.argsort(of.astype(np.uint8), kind="stable")
         ends = np.searchsorted(of[order], np.arange(CLASSES + 1))
         for k in range(CLASSES):
             rows = order[ends[k] : ends[k + 1]]
             logits = hidden[rows] @ self.weights["inner"][k]
             logits += self.inner_base[before[rows], k]
-            total[rows] += logits[np.arange(len(rows)), place[rows]] - _log_sum(logits)
+            own = logits[np.arange(len(rows)), place[rows]]
+            total[rows] += own - _log_sum(logits)
         return total
 
     def score(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -150,9 +152,10 @@ _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
 def _log_sum(logits: np.ndarray) -> np.ndarray:
-    """Logarithm of the summed exponentials of each row."""
-    most = logits.max(axis=1, initial=-100)
-    return most + np.log(np.exp(logits - most[:, None]).sum(axis=1))
+    """Logarithm of the summed exponentials of each row; overwrites ``logits``."""
+    most = logits.max(initial=-100)
+    logits -= most
+    return most + np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
 
 
 def _errors(logits: np.ndarray, target: np.ndarray) -> np.ndarray:

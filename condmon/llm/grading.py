@@ -24,6 +24,7 @@ STEPS = 12
 FEATURES = WORD_BUCKETS + 3 * STEPS
 #: Rated documents learned from, chosen by a hash of their ids.
 RATED_DOCUMENTS = 12_000
+FEWEST_DOCUMENTS = 3
 
 _KIND = np.zeros(256, np.int8)
 _KIND[[*range(97, 123), *range(192, 256)]] = 1
@@ -73,15 +74,20 @@ class GradeModel:
         return sums[at[1:]] - sums[at[:-1]]
 
 
-def fit(feature: np.ndarray, at: np.ndarray, grades: np.ndarray, steps: int = 250, penalty: float = 2e-5) -> GradeModel:
-    """Maximum likelihood with a small penalty on large weights, by Adam."""
+def fit(feature: np.ndarray, at: np.ndarray, grades: np.ndarray, steps: int = 250, penalty: float = 1e-3) -> GradeModel:
+    """Maximum likelihood with a penalty on large weights, by Adam.
+
+    Words that fewer than ``FEWEST_DOCUMENTS`` of the texts hold get no weight.
+    """
     rows = np.repeat(np.arange(len(grades)), np.diff(at))
+    at_end = np.diff(at) > 0
+    common = np.bincount(feature, minlength=FEATURES) >= FEWEST_DOCUMENTS
+    rows, feature = rows[common[feature]], feature[common[feature]]
     levels = int(grades.max()) if len(grades) else 1
     weights = np.zeros(FEATURES)
     # The first threshold and the logarithms of the gaps keep the order.
     free = np.zeros(max(levels, 1))
     moments = [np.zeros(FEATURES), np.zeros(FEATURES), np.zeros(len(free)), np.zeros(len(free))]
-    at_end = np.append(at[1:] - at[:-1], 0)[:-1] > 0
     for step in range(1, steps + 1):
         thresholds = np.concatenate([free[:1], free[0] + np.cumsum(np.exp(free[1:]))])
         scores = np.bincount(rows, weights[feature], len(grades))
@@ -154,7 +160,7 @@ def grade(text: Column, model) -> Column:
     return run(text)
 
 
-def add_grades(docs: DataFrame, model: GradeModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+def add_grades(docs: DataFrame, model: GradeModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
     """Add ``expected_grade``, ``top_probability`` and ``selected`` (the highest
     grade has at least the probability ``threshold``), replacing such columns."""
     ship_package(docs.sparkSession)

@@ -13,14 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condmon.llm.flat import FOLD, flat_bytes, row_slices
 from condmon.llm.shipping import ship_package
 
 BUCKETS = 4096
-#: Documents of each language that are learned from, chosen by a hash of their ids.
+#: About so many documents of each language are learned from, chosen by a hash of
+#: their ids.
 DOCUMENTS_PER_LANGUAGE = 600
 #: What a text without letters gets.
 UNDETERMINED = "und"
@@ -119,9 +120,10 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ship_package(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = known.select(id_col, lang_col).withColumn("_place", F.row_number().over(order))
-    chosen = chosen.where(F.col("_place") <= DOCUMENTS_PER_LANGUAGE).select(F.col(id_col), F.col(lang_col).alias("_lang"))
+    share = F.pmod(F.xxhash64(id_col), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    sizes = known.groupBy(F.col(lang_col).alias("_lang")).count()
+    chosen = known.select(id_col, F.col(lang_col).alias("_lang"), share.alias("_share")).join(sizes, "_lang")
+    chosen = chosen.where(F.col("_share") * F.col("count") < DOCUMENTS_PER_LANGUAGE).select(id_col, "_lang")
     rows = (
         docs.select(id_col, text_col)
         .join(F.broadcast(chosen), id_col)

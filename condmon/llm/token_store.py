@@ -44,7 +44,7 @@ class WaveletMatrix:
     def build(cls, codes: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for level in reversed(range(bits)):
-            bit = (codes >> level & 1).astype(bool)
+            bit = (codes & (1 << level)) != 0
             planes.append(np.packbits(bit, bitorder="little"))
             codes = np.concatenate([codes[~bit], codes[bit]])
         return cls(planes, len(codes))
@@ -124,11 +124,10 @@ class Block:
     def build(cls, doc_ids: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> Block:
         used = np.zeros(int(tokens.max()) + 1 if len(tokens) else 1, bool)
         used[tokens] = True
-        codes = (np.cumsum(used) - 1)[tokens]
         alphabet = np.flatnonzero(used).astype(np.uint32)
         bits = max(1, int(max(len(alphabet) - 1, 1)).bit_length())
-        dtype = np.uint16 if bits <= 16 else np.uint32
-        return cls(doc_ids, lengths, alphabet, WaveletMatrix.build(codes.astype(dtype), bits))
+        codes = (np.cumsum(used) - 1).astype(np.uint16 if bits <= 16 else np.uint32)
+        return cls(doc_ids, lengths, alphabet, WaveletMatrix.build(codes[tokens], bits))
 
     @classmethod
     def read(cls, row: dict) -> Block:
