@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from condmon.jobs import params as P
 from condmon.jobs.reports import read_inputs, form_request
 from condmon.operators.latest import latest_per_key
-from condmon.plans import changes, export, incremental, reports
+from condmon.plans import changes, export, incremental, reports, stored_orders
 from condmon.sinks import table, text
 from condmon.sinks.refresh import OutputSpec, refresh_output
 from condmon.sinks.refresh import refresh_outputs as refresh_all
@@ -96,7 +96,7 @@ def latest_change_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seed_work_orders(spark, data_dir, folder) -> str:
     path = f"{folder}/work_orders"
-    table.replace(read_table(spark, data_dir, "mmat_mncw"), path)
+    stored_orders.store_work_orders(read_table(spark, data_dir, "mmat_mncw"), path)
     return path
 
 
@@ -105,8 +105,8 @@ def work_order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = _folder(spark, "upsert", out_dir)
     path = _seed_work_orders(spark, data_dir, folder)
     increment = read_table(spark, data_dir, "mncw_increment")
-    incremental.merge_changes(increment, path, incremental.batch_identifier(increment))
-    return table.read(spark, path)
+    stored_orders.merge_changes(increment, path)
+    return stored_orders.stored_work_orders(spark, path)
 
 
 def work_orders_as_of_capture(spark: SparkSession, data_dir: str, at=P.CAPTURE_AT) -> DataFrame:

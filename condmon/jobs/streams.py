@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from condmon.sinks import table
+from condmon.plans.stored_orders import store_work_orders
+from condmon.sinks import fs, table
 from condmon.sources import read_table
 from condmon.streaming import changes as S
 from condmon.workspace import new_work_dir
@@ -18,6 +19,10 @@ CHANGE_FILE = "mncw_increment.parquet"
 
 
 def _changes(spark, data_dir, file_glob=CHANGE_FILE, max_files=None):
+    """The stream of the change table, which may be a file or a folder of files."""
+    folder = f"{data_dir}/{file_glob}"
+    if file_glob == CHANGE_FILE and fs.is_folder(spark, folder):
+        return S.read_changes(spark, folder, None, max_files)
     return S.read_changes(spark, data_dir, file_glob, max_files)
 
 
@@ -29,10 +34,10 @@ def stream_work_order_upsert(
     folder = out_dir or new_work_dir(spark, "stream-upsert")
     path = f"{folder}/work_orders"
     if not table.exists(spark, path):
-        S.seed_work_orders(read_table(spark, data_dir, "mmat_mncw"), path)
+        store_work_orders(read_table(spark, data_dir, "mmat_mncw"), path)
     stream = _changes(spark, source_dir or data_dir, file_glob, max_files)
     S.start_work_order_upsert(stream, path, f"{folder}/_checkpoint").awaitTermination()
-    return S.stored_work_orders(spark, path)
+    return S.current_work_orders(spark, path)
 
 
 def stream_daily_recheck_counts(
@@ -43,7 +48,7 @@ def stream_daily_recheck_counts(
     folder = out_dir or new_work_dir(spark, "stream-counts")
     stream = _changes(spark, source_dir or data_dir, file_glob, max_files)
     S.start_daily_recheck_counts(stream, f"{folder}/change_log", f"{folder}/_checkpoint").awaitTermination()
-    return S.daily_counts(table.read(spark, f"{folder}/change_log"))
+    return S.daily_counts(spark, f"{folder}/change_log")
 
 
 def stream_not_ok_alerts(

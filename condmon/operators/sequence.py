@@ -116,7 +116,7 @@ def max_before(
     # Computed once and embedded as a literal: the bounds must be identical
     # wherever the plan uses them, also if a stage is recomputed. At most
     # ``buckets - 1`` values come back to the driver.
-    found = df.agg(F.percentile_approx(order_col, points, 10 * buckets)).first()[0] or []
+    found = df.agg(F.percentile_approx(order_col, points, 10 * buckets)).first()[0] or [0.0]
     splits = [float("-inf"), *sorted({float(b) for b in found}), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_mb_key", outputCol="_mb_bucket")
     data = (

@@ -3,16 +3,14 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are instead:
 
-1. collapsed to distinct rows with a copy count (partial aggregation, so a
-   huge group of identical rows costs one row),
+1. collapsed to distinct rows with a copy count, cut into pieces of at most
+   ``PIECE`` copies, so many identical rows spread over tasks,
 2. range-partitioned and sorted by the full order, then checkpointed to the
    shared checkpoint folder so partition contents and order are fixed,
-3. given their running position inside each partition by an Arrow-batched
-   ``mapInPandas`` pass,
-4. offset by the total of all earlier partitions of the same group, taken
-   from a table with one row per (group, partition),
-5. expanded back to one row per copy; rows with very many copies are first
-   split into chunks and spread over tasks.
+3. expanded again and given their position in the partition, which
+   ``monotonically_increasing_id`` holds,
+4. offset by the rows of all earlier partitions of the same group, taken from a
+   table with one row per (group, partition).
 
 The result equals ``row_number()`` over the same order, partitioned by the
 group columns; identical rows are interchangeable.
@@ -20,75 +18,15 @@ group columns; identical rows are interchangeable.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from condmon.workspace import shared_dir
 
-# The per-partition numbering pass runs in Python workers. Its functions are
-# shipped by value, so executors need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_COPIES = "_sn_copies"
-_PID = "_sn_pid"
-_BEFORE = "_sn_before"
-_CHUNK = 1_000_000
-_BROADCAST_OFFSETS = 1_000_000
-
-
-def _same_as_previous(frame: pd.DataFrame, cols: Sequence[str]) -> pd.Series:
-    same = pd.Series(True, index=frame.index)
-    for c in cols:
-        cur = frame[c]
-        prev = cur.shift(1)
-        both_null = cur.isna() & prev.isna()
-        same &= both_null | (cur.notna() & prev.notna() & (cur == prev))
-    same.iloc[:1] = False
-    return same
-
-
-def _running_positions(group_cols: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key = None
-        carry_total = 0
-        for frame in batches:
-            if frame.empty:
-                yield frame.assign(**{_BEFORE: pd.Series(dtype="int64")})
-                continue
-            frame = frame.reset_index(drop=True)
-            copies = frame[_COPIES].astype("int64")
-            if group_cols:
-                same = _same_as_previous(frame, group_cols)
-                gid = (~same).cumsum()
-            else:
-                gid = pd.Series(1, index=frame.index)
-            before = copies.groupby(gid).cumsum() - copies
-            first_key = tuple(frame.loc[0, c] for c in group_cols)
-            if carry_key is not None and _keys_equal(first_key, carry_key):
-                before = before + (gid == gid.iloc[0]).astype("int64") * carry_total
-            carry_key = tuple(frame.loc[len(frame) - 1, c] for c in group_cols)
-            carry_total = int(before.iloc[-1] + copies.iloc[-1])
-            yield frame.assign(**{_BEFORE: before.astype("int64")})
-
-    return run
-
-
-def _keys_equal(a: tuple, b: tuple) -> bool:
-    for x, y in zip(a, b):
-        x_null = x is None or (isinstance(x, float) and pd.isna(x)) or x is pd.NaT
-        y_null = y is None or (isinstance(y, float) and pd.isna(y)) or y is pd.NaT
-        if x_null or y_null:
-            if not (x_null and y_null):
-                return False
-        elif x != y:
-            return False
-    return True
+PIECE = 10_000
 
 
 def serial_number(
@@ -100,71 +38,45 @@ def serial_number(
     """Add column ``name`` numbering rows 1..N within each group of
     ``partition_cols``, ordered by ``order_cols`` then every other column, all
     ascending with NULLs first (strings by code point)."""
-    spark = df.sparkSession
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
     cols = df.columns
-    partition_cols = list(partition_cols)
-    order_cols = [c for c in order_cols if c not in partition_cols]
-    rest = [c for c in cols if c not in partition_cols and c not in order_cols]
-    sort_cols = partition_cols + order_cols + rest
+    groups = list(partition_cols)
+    order = [c for c in order_cols if c not in groups]
+    rest = [c for c in cols if c not in groups and c not in order]
+    sort_cols = [F.col(c).asc_nulls_first() for c in [*groups, *order, *rest, "_sn_piece"]]
 
     # Range partitioning samples its input in a separate job; keeping the
-    # collapsed rows spares computing the upstream plan twice. The reliable
-    # checkpoint below is what later stages depend on.
-    distinct_rows = (
-        df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES)).persist(StorageLevel.MEMORY_AND_DISK)
+    # pieces spares computing the upstream plan twice. The reliable checkpoint
+    # below is what later stages depend on.
+    copies = F.col("_sn_copies")
+    pieces = (
+        df.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_sn_copies"))
+        .withColumn("_sn_piece", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(PIECE).cast("long"))))
+        .withColumn("_sn_copies", F.least(copies - F.col("_sn_piece"), F.lit(PIECE)).cast("int"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ordered = distinct_rows.repartitionByRange(
-        *[F.col(c).asc_nulls_first() for c in sort_cols]
-    ).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_cols])
     try:
-        fixed = ordered.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
+        fixed = pieces.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
     finally:
-        distinct_rows.unpersist()
-
-    out_schema = StructType(list(fixed.schema.fields) + [StructField(_BEFORE, LongType(), False)])
-    positioned = fixed.mapInPandas(_running_positions(partition_cols), out_schema)
-
-    counts = fixed.groupBy(*partition_cols, _PID).agg(F.sum(_COPIES).alias("_sn_n"))
-    w = Window.partitionBy(*partition_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *[F.col(c).alias(f"_sn_o_{c}") for c in partition_cols],
-        F.col(_PID).alias("_sn_o_pid"),
-        F.coalesce(F.sum("_sn_n").over(w), F.lit(0)).alias("_sn_offset"),
-    )
-    # One offset row per (group, partition): bounded by the number of groups
-    # plus the number of partitions. Broadcast it only after checking that.
-    if offsets.count() <= _BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
-    cond = F.col(_PID) == F.col("_sn_o_pid")
-    for c in partition_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_sn_o_{c}"))
-    numbered = positioned.join(offsets, cond, "inner").withColumn(
-        "_sn_start", F.col("_sn_offset") + F.col(_BEFORE) + F.lit(1)
-    )
-
-    single = numbered.where(F.col(_COPIES) <= _CHUNK).withColumn(
-        name,
-        F.explode(
-            F.sequence(F.col("_sn_start"), F.col("_sn_start") + F.col(_COPIES) - F.lit(1))
-        ),
+        pieces.unpersist()
+
+    # The partition's number in the upper bits, the row's place in the lower 33.
+    place = F.monotonically_increasing_id()
+    placed = (
+        fixed.select(*cols, F.explode(F.array_repeat(F.lit(0), copies)).alias("_sn_copy"))
+        .select(*cols, place.alias("_sn_id"))
+        .withColumn("_sn_part", F.shiftright("_sn_id", 33))
     )
-    many = (
-        numbered.where(F.col(_COPIES) > _CHUNK)
-        .withColumn("_sn_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col(_COPIES) - 1, F.lit(_CHUNK).cast("long"))))
-        .repartition("_sn_start", "_sn_chunk")
-        .withColumn(
-            name,
-            F.explode(
-                F.sequence(
-                    F.col("_sn_start") + F.col("_sn_chunk"),
-                    F.col("_sn_start")
-                    + F.least(F.col("_sn_chunk") + F.lit(_CHUNK), F.col(_COPIES))
-                    - F.lit(1),
-                )
-            ),
-        )
+    parts = placed.groupBy(*groups, "_sn_part").agg(F.min("_sn_id").alias("_sn_first"), F.count(F.lit(1)).alias("_sn_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_sn_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *[F.col(c).alias(f"_sn_o_{c}") for c in groups],
+        F.col("_sn_part").alias("_sn_o_part"),
+        (F.coalesce(F.sum("_sn_n").over(earlier), F.lit(0)) - F.col("_sn_first") + 1).alias("_sn_shift"),
     )
-    return single.unionByName(many.drop("_sn_chunk")).select(F.col(name).cast("long").alias(name), *cols)
+    same = F.col("_sn_part") == F.col("_sn_o_part")
+    for c in groups:
+        same &= F.col(c).eqNullSafe(F.col(f"_sn_o_{c}"))
+    numbered = placed.join(offsets, same)
+    return numbered.select((F.col("_sn_id") + F.col("_sn_shift")).alias(name), *cols)

@@ -36,16 +36,11 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     stored_keyed = stored.where(has_key)
     stored_unkeyed = stored.where(~has_key)
 
-    b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
-    matched = stored_keyed.join(
-        b, _all([F.col(k) == F.col(f"_b_{k}") for k in keys]), "left"
-    )
-    hit = F.col(f"_b_{keys[0]}").isNotNull()
-    replaced = matched.select(
-        *[F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
-    )
-    added = batch.join(stored_keyed.select(*keys), keys, "left_anti").select(*cols)
-    return stored_unkeyed.unionByName(replaced).unionByName(added)
+    b = batch.select(F.lit(True).alias("_b"), *[F.col(c).alias(f"_b_{c}") for c in cols])
+    joined = stored_keyed.join(b, _all([F.col(k) == F.col(f"_b_{k}") for k in keys]), "full")
+    hit = F.col("_b").isNotNull()
+    merged = joined.select(*[F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    return stored_unkeyed.unionByName(merged)
 
 
 def upsert_by_sequence(
@@ -74,14 +69,9 @@ def upsert_by_sequence(
 
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
     match = _all([F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
-    joined = candidates.join(b, match, "left")
+    joined = candidates.withColumn("_c", F.lit(True)).join(b, match, "full")
     newer = F.col(f"_b_{seq}").isNotNull() & (
-        F.col(seq).isNull() | (F.col(f"_b_{seq}") > F.col(seq))
-    )
-    updated = joined.select(
-        *[F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+        F.col("_c").isNull() | F.col(seq).isNull() | (F.col(f"_b_{seq}") > F.col(seq))
     )
-    c = candidates.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
-    known = _all([F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys])
-    added = batch.join(c, known, "left_anti")
-    return fixed.unionByName(updated).unionByName(added)
+    merged = joined.select(*[F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    return fixed.unionByName(merged)

@@ -1,11 +1,10 @@
 """The daily incremental run: merge captured changes into the stored work
 orders, then rebuild and republish the recheck report from the merged state.
 
-Each change batch carries an identifier that is recorded in the work order
-table's version when it is merged. A rerun of the same batch (after a stop,
-or by mistake) finds it recorded and does not merge it again, so no change
-is applied twice. The report is published with a staged replace: until the
-new version is committed readers see the previous report, complete.
+Merging goes by the changes' sequence numbers (:mod:`condmon.plans.stored_orders`),
+so a rerun, re-sent changes and older changes that arrive late do no harm. The
+report is published with a staged replace: until the new version is committed
+readers see the previous report, complete.
 """
 
 from __future__ import annotations
@@ -13,37 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from condmon.plans.changes import WORK_ORDER_KEY, upsert_batch
 from condmon.plans.reports import recheck_daily_report
+from condmon.plans.stored_orders import merge_changes, stored_work_orders
 from condmon.sinks import table
 from condmon.sinks.warehouse import truncate_load, warehouse_layout
 
 
-def batch_identifier(increment: DataFrame) -> str:
-    """A content-derived identifier of a change batch (sequence range and size)."""
-    row = increment.agg(
-        F.min("chg_seq").alias("lo"), F.max("chg_seq").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    return f"changes:{row['lo']}-{row['hi']}:{row['n']}"
-
-
-def merge_changes(increment: DataFrame, work_orders_path: str, batch_id: str) -> bool:
-    """Upsert the batch into the stored work orders unless already applied.
-
-    Returns True when the batch was merged by this call.
-    """
-    spark = increment.sparkSession
-    current = table.latest_version(spark, work_orders_path)
-    if current is None:
-        raise FileNotFoundError(f"no stored work orders at {work_orders_path}")
-    if batch_id in current.applied:
-        return False
-    table.upsert(upsert_batch(increment), work_orders_path, WORK_ORDER_KEY, applied=[batch_id])
-    return True
-
-
 def run_incremental(
     increment: DataFrame,
     sections: DataFrame,
@@ -52,7 +27,6 @@ def run_incremental(
     work_orders_path: str,
     report_path: str,
     as_of,
-    batch_id: str | None = None,
     before_commit: Callable[[], None] | None = None,
     warehouse: Mapping[str, str] | None = None,
 ) -> table.Version:
@@ -64,9 +38,8 @@ def run_incremental(
     its warehouse column names.
     """
     spark = increment.sparkSession
-    batch_id = batch_id or batch_identifier(increment)
-    merge_changes(increment, work_orders_path, batch_id)
-    merged = table.read(spark, work_orders_path)
+    merge_changes(increment, work_orders_path)
+    merged = stored_work_orders(spark, work_orders_path)
     report = recheck_daily_report(merged, sections, equipment, checkpoints, as_of)
     version = table.replace(report, report_path, before_commit=before_commit)
     if warehouse:

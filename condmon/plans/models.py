@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,8 @@ from condmon.functions.columns import (
 PRE = [f"mncw_chk1_freq{i}" for i in range(1, 7)]
 POST = [f"mncw_chk2_freq{i}" for i in range(1, 7)]
 CATEGORICAL = ["company", "group_code", "technique", "pre_health", "post_health", "shop"]
-#: Categorical features keep their most frequent training values; the rest
-#: become "other", so the tree's bins bound the category count at any scale.
-TOP_CATEGORIES = 32
+#: The overall not-OK rate counts as much as this many rows of a category's value.
+RATE_WEIGHT = 20
 
 
 def _hours(start, end):
@@ -73,40 +72,30 @@ def outcome_features(work_orders: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(df: DataFrame, cols, top: int) -> dict[str, list[str]]:
-    """The ``top`` most frequent values of each column (ties by value).
+def outcome_rates(train: DataFrame) -> tuple[DataFrame, float]:
+    """``(name, value, rate)``: the not-OK rate of each value of each category
+    among training rows, drawn towards the overall rate for rare values; and the
+    overall rate."""
+    overall = train.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in CATEGORICAL])
+    rate = (F.sum("label") + RATE_WEIGHT * overall) / (F.count("label") + RATE_WEIGHT)
+    rated = train.select("label", F.explode(pairs).alias("p")).groupBy("p.name", "p.value").agg(rate.alias("rate"))
+    return rated, overall
 
-    At most ``top`` values per column come back to the driver.
-    """
-    kept = {}
-    for c in cols:
-        rows = (
-            df.groupBy(c).count().orderBy(F.desc("count"), F.asc(c)).limit(top).select(c).collect()
-        )
-        kept[c] = [r[0] for r in rows]
-    return kept
 
+def rate_categories(df: DataFrame, rates: DataFrame, overall: float) -> DataFrame:
+    """Replace each category by the rate of its value; unseen values get the overall rate."""
+    for c in CATEGORICAL:
+        own = rates.where(F.col("name") == c).select(F.col("value").alias(c), F.col("rate").alias(f"{c}_rate"))
+        df = df.join(own, c, "left").withColumn(f"{c}_rate", F.coalesce(f"{c}_rate", F.lit(overall)))
+    return df.drop(*CATEGORICAL)
 
-def cap_categories(df: DataFrame, kept: dict[str, list[str]]) -> DataFrame:
-    """Replace values outside each column's kept list by ``other``."""
-    for c, values in kept.items():
-        df = df.withColumn(c, F.when(F.col(c).isin(values), F.col(c)).otherwise(F.lit("other")))
-    return df
 
-
-def outcome_pipeline(numeric_cols, seed: int = 42) -> Pipeline:
-    """Index categories, assemble features, boost trees."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
-    assembler = VectorAssembler(
-        inputCols=list(numeric_cols) + [f"{c}_ix" for c in CATEGORICAL], outputCol="features"
-    )
-    gbt = GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, maxBins=64, seed=seed
-    )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+def outcome_pipeline(inputs, seed: int = 42) -> Pipeline:
+    """Assemble features, boost trees."""
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, maxBins=64, seed=seed)
+    return Pipeline(stages=[assembler, gbt])
 
 
 def recheck_outcome_classifier(work_orders: DataFrame, cutoff="2024-01-01 00:00:00", seed: int = 42) -> DataFrame:
@@ -116,9 +105,9 @@ def recheck_outcome_classifier(work_orders: DataFrame, cutoff="2024-01-01 00:00:
     t = as_timestamp(cutoff)
     train = features.where(F.col("done_on") < t)
     score = features.where(F.col("done_on") >= t)
-    kept = frequent_values(train, CATEGORICAL, TOP_CATEGORIES)
-    train, score = cap_categories(train, kept), cap_categories(score, kept)
-    model = outcome_pipeline(numeric, seed).fit(train)
+    rates, overall = outcome_rates(train)
+    train, score = (rate_categories(rows, rates, overall) for rows in (train, score))
+    model = outcome_pipeline([*numeric, *[f"{c}_rate" for c in CATEGORICAL]], seed).fit(train)
     scored = model.transform(score)
     return scored.select(
         "company_code",
@@ -128,14 +117,19 @@ def recheck_outcome_classifier(work_orders: DataFrame, cutoff="2024-01-01 00:00:
     )
 
 
+#: Readings vary at least this much (mm/sec), also where a history is constant.
+SMALLEST_SPREAD = 0.05
+
+
 def reading_anomalies(work_orders: DataFrame, threshold: float = 3.5, min_points: int = 5, accuracy: int = 10000) -> DataFrame:
     """First-check peak readings far from their checkpoint's own history.
 
     Per checkpoint, the median and the median absolute deviation (MAD) of the
     first-check peak reading are computed over its distinct work orders; a
     reading is flagged when ``0.6745 * |x - median| / MAD`` exceeds
-    ``threshold`` and the checkpoint has at least ``min_points`` readings.
-    Both medians are partial aggregations per checkpoint.
+    ``threshold``. A checkpoint with fewer than ``min_points`` readings is judged
+    by the MAD of all readings of its technique, if that is larger. All medians
+    are partial aggregations.
     """
     key = ["company_code", "equipment_code", "element_code"]
     points = (
@@ -146,6 +140,7 @@ def reading_anomalies(work_orders: DataFrame, threshold: float = 3.5, min_points
             F.col("mncw_work_order_no").alias("work_order_no"),
             F.col("mncw_done_on").alias("done_on"),
             phase_max(PRE).cast("double").alias("pre_max"),
+            F.coalesce(technique_letter("mncw_mnef_mncm_code"), F.lit("?")).alias("_technique"),
         )
         .dropna(subset=[*key, "pre_max"])
         .distinct()
@@ -155,11 +150,16 @@ def reading_anomalies(work_orders: DataFrame, threshold: float = 3.5, min_points
         F.percentile_approx("pre_max", 0.5, accuracy).alias("median_pre_max"),
     )
     dev = points.join(centre, key).withColumn("_abs_dev", F.abs(F.col("pre_max") - F.col("median_pre_max")))
-    spread = dev.groupBy(*key).agg(F.percentile_approx("_abs_dev", 0.5, accuracy).alias("mad"))
-    scored = dev.join(spread, key).withColumn(
-        "robust_z",
-        F.when(F.col("mad") > 0, F.lit(0.6745) * (F.col("pre_max") - F.col("median_pre_max")) / F.col("mad")),
+    median_deviation = F.percentile_approx("_abs_dev", 0.5, accuracy)
+    spread = dev.groupBy(*key).agg(median_deviation.alias("_own"))
+    usual = dev.groupBy("_technique").agg(median_deviation.alias("_usual"))
+    short = F.when(F.col("points") < min_points, F.col("_usual"))
+    scored = (
+        dev.join(spread, key)
+        .join(usual, "_technique")
+        .withColumn("mad", F.greatest("_own", short, F.lit(SMALLEST_SPREAD)))
+        .withColumn("robust_z", F.lit(0.6745) * (F.col("pre_max") - F.col("median_pre_max")) / F.col("mad"))
+    )
+    return scored.where(F.abs(F.col("robust_z")) > threshold).select(
+        *key, "work_order_no", "done_on", "pre_max", "median_pre_max", "mad", "robust_z"
     )
-    return scored.where(
-        (F.col("points") >= min_points) & (F.abs(F.col("robust_z")) > threshold)
-    ).select(*key, "work_order_no", "done_on", "pre_max", "median_pre_max", "mad", "robust_z")

@@ -3,6 +3,9 @@ works on local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +26,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(filesystem(spark, path).exists(_path(spark, path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path) and bool(filesystem(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """All files below ``path``, recursively, as qualified paths."""
     if not exists(spark, path):
@@ -48,10 +55,32 @@ def is_data_file(path: str) -> bool:
 
 
 def create_new(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to a file that must not exist yet (fails if it does)."""
-    out = filesystem(spark, path).create(_path(spark, path), False)
+    """Write ``text`` to a file that must not exist yet.
+
+    The text is written under another name first, so the file appears complete
+    or not at all. Raises ``FileExistsError`` if the file exists.
+    """
+    folder, name = path.rsplit("/", 1)
+    written = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_text(spark, written, text)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        _rename(spark, written, path, "NONE")
+    except Py4JJavaError as exc:
+        if exists(spark, path):
+            delete_own(spark, written)
+            raise FileExistsError(path) from exc
+        raise
+
+
+def join_files(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Write the bytes of ``parts``, in this order, to ``target``."""
+    copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    out = filesystem(spark, target).create(_path(spark, target), True)
+    try:
+        for part in parts:
+            source = filesystem(spark, part).open(_path(spark, part))
+            copy(source, out, 1 << 20, False)
+            source.close()
     finally:
         out.close()
 
@@ -88,14 +117,17 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``, atomically replacing an existing ``dst``."""
+    _rename(spark, src, dst, "OVERWRITE")
+
+
+def _rename(spark: SparkSession, src: str, dst: str, option: str) -> None:
     jvm = spark._jvm
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         _path(spark, dst).toUri(), spark._jsc.hadoopConfiguration()
     )
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    gateway = spark.sparkContext._gateway
-    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = overwrite
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = getattr(rename, option)
     fc.rename(_path(spark, src), _path(spark, dst), options)
 
 

@@ -29,8 +29,11 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -53,7 +56,6 @@ class Version:
     files: tuple[str, ...]
     partition_columns: tuple[str, ...]
     schema: StructType
-    applied: tuple[str, ...] = ()
     operation: str = ""
     extra: dict = field(default_factory=dict)
 
@@ -74,7 +76,6 @@ def latest_version(spark: SparkSession, path: str) -> Version | None:
         files=tuple(doc["files"]),
         partition_columns=tuple(doc["partition_columns"]),
         schema=StructType.fromJson(doc["schema"]),
-        applied=tuple(doc.get("applied", ())),
         operation=doc.get("operation", ""),
         extra=doc.get("extra", {}),
     )
@@ -100,9 +101,7 @@ def current_files(spark: SparkSession, path: str) -> list[str]:
 
 def _read_schema(v: Version) -> StructType:
     fields = list(v.schema.fields)
-    extra = [StructField(WRITE_ID, StringType(), True)] + [
-        StructField(c, StringType(), True) for c in v.partition_columns
-    ]
+    extra = [StructField(WRITE_ID, StringType(), True)] + [v.schema[c] for c in v.partition_columns]
     data = [f for f in fields if f.name not in v.partition_columns]
     return StructType(data + extra)
 
@@ -115,7 +114,7 @@ def read(
 ) -> DataFrame:
     """The current version as a DataFrame, read with its recorded schema.
 
-    Partition columns are read as strings (a value ``07`` stays ``07``).
+    Partition columns keep their type (a text ``07`` stays ``07``).
     With ``with_file`` a column ``_file`` holds each row's data file.
     ``partitions`` restricts the read to files whose partition values are
     among the given ones (files of other partitions are not opened).
@@ -131,7 +130,6 @@ def read(
             tuple(f for f in v.files if _in_partitions(f, partitions)),
             v.partition_columns,
             v.schema,
-            v.applied,
             v.operation,
             v.extra,
         )
@@ -149,7 +147,7 @@ def read(
 
 
 def _in_partitions(rel_file: str, partitions: dict[str, Sequence[str]]) -> bool:
-    parts = dict(seg.split("=", 1) for seg in rel_file.split("/") if "=" in seg)
+    parts = dict(map(unquote, seg.split("=", 1)) for seg in rel_file.split("/") if "=" in seg)
     return all(parts.get(c) in {str(x) for x in values} for c, values in partitions.items())
 
 
@@ -180,11 +178,9 @@ def _commit(
     partition_by: Sequence[str],
     schema: StructType,
     operation: str,
-    applied: Sequence[str] = (),
     extra: dict | None = None,
 ) -> Version:
     number = 0 if previous is None else previous.number + 1
-    carried = tuple(previous.applied) if previous is not None else ()
     doc = {
         "version": number,
         "operation": operation,
@@ -192,13 +188,12 @@ def _commit(
         "files": list(files),
         "partition_columns": list(partition_by),
         "schema": json.loads(schema.json()),
-        "applied": list(dict.fromkeys([*carried, *applied])),
         "extra": extra or {},
     }
     fs.mkdirs(spark, f"{path}/_commits")
     try:
         fs.create_new(spark, f"{path}/_commits/{_commit_name(number)}", json.dumps(doc))
-    except Exception as exc:
+    except FileExistsError as exc:
         raise ConcurrentWriteError(f"version {number} of {path} was published by another writer") from exc
     write_manifest(spark, path)
     return latest_version(spark, path)
@@ -221,7 +216,6 @@ def replace(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    applied: Sequence[str] = (),
     extra: dict | None = None,
     before_commit: Callable[[], None] | None = None,
 ) -> Version:
@@ -240,7 +234,7 @@ def replace(
     files = _write_files(df, path, partition_by)
     if before_commit is not None:
         before_commit()
-    return _commit(spark, path, previous, files, partition_by, df.schema, "replace", applied, extra)
+    return _commit(spark, path, previous, files, partition_by, df.schema, "replace", extra)
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> Version:
@@ -264,17 +258,18 @@ def rewrite_files(
     affected: set[str],
     new_rows: DataFrame,
     operation: str,
-    applied: Sequence[str] = (),
     extra: dict | None = None,
 ) -> Version:
     """Publish a version in which the ``affected`` files of ``previous`` are
     replaced by new files holding ``new_rows``; all other files are kept."""
     root = fs.qualify(spark, path)
-    kept = [f for f in previous.files if _absolute(root, f) not in affected]
+    # Spark names the files of rows in URL encoding.
+    plain = {unquote(f) for f in affected}
+    kept = [f for f in previous.files if _absolute(root, f) not in plain]
     files = _write_files(new_rows, path, previous.partition_columns)
     return _commit(
         spark, path, previous, [*kept, *files], previous.partition_columns, previous.schema,
-        operation, applied, extra,
+        operation, extra,
     )
 
 
@@ -284,13 +279,19 @@ def _files_of(rows: DataFrame) -> set[str]:
 
 
 def upsert(
-    batch: DataFrame, path: str, keys: Sequence[str], applied: Sequence[str] = ()
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = upsert_rows,
+    null_keys_match: Column | None = None,
 ) -> Version:
     """Merge ``batch`` (one row per key) into the table by ``keys``.
 
     Stored rows whose key parts are all non-NULL and equal to a batch row's
     are replaced by that batch row, wherever their partition; other batch
     rows are added. Only the files holding replaced rows are rewritten.
+    ``merge`` combines the rows of those files with the batch. Stored rows for
+    which ``null_keys_match`` holds are also found by equal NULL key parts.
     """
     keys = list(keys)
     if not keys:
@@ -298,18 +299,22 @@ def upsert(
     spark = batch.sparkSession
     previous = latest_version(spark, path)
     if previous is None:
-        return replace(batch, path, applied=applied)
+        return replace(batch, path)
     cols = [f.name for f in previous.schema.fields]
     # The batch is used twice (to find affected files, then to merge): keep
     # it for the duration of the call instead of computing it twice.
     batch = batch.select(*cols).persist()
     try:
         stored = read(spark, path, with_file=True)
-        batch_keys = batch.select(*keys).where(all_present(keys))
-        affected = _files_of(stored.join(batch_keys, keys, "left_semi"))
+        batch_keys = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
+        findable = all_present(keys)
+        if null_keys_match is not None:
+            findable |= null_keys_match
+        affected = _files_of(stored.where(findable).join(batch_keys, same, "left_semi"))
         old_rows = stored.where(F.col(FILE_COL).isin(list(affected))).select(*cols)
-        merged = upsert_rows(old_rows, batch, keys)
-        return rewrite_files(spark, path, previous, affected, merged, "upsert", applied)
+        merged = merge(old_rows, batch, keys)
+        return rewrite_files(spark, path, previous, affected, merged, "upsert")
     finally:
         batch.unpersist()
 
@@ -320,24 +325,6 @@ def replace_where(new_rows: DataFrame, path: str, condition) -> Version:
     spark = new_rows.sparkSession
     if latest_version(spark, path) is None:
         return replace(new_rows, path)
-    return replace_where_marked(new_rows, path, condition, ())
-
-
-def append_marked(df: DataFrame, path: str, applied: Sequence[str]) -> Version:
-    """Append and record ``applied`` markers in the same version."""
-    spark = df.sparkSession
-    previous = latest_version(spark, path)
-    df = df.select(*[f.name for f in previous.schema.fields])
-    files = _write_files(df, path, previous.partition_columns)
-    return _commit(
-        spark, path, previous, [*previous.files, *files], previous.partition_columns,
-        previous.schema, "append", applied,
-    )
-
-
-def replace_where_marked(new_rows: DataFrame, path: str, condition, applied: Sequence[str]) -> Version:
-    """:func:`replace_where` that records ``applied`` markers in the same version."""
-    spark = new_rows.sparkSession
     previous = latest_version(spark, path)
     cols = [f.name for f in previous.schema.fields]
     stored = read(spark, path, with_file=True)
@@ -345,8 +332,7 @@ def replace_where_marked(new_rows: DataFrame, path: str, condition, applied: Seq
     cond = F.coalesce(condition, F.lit(False))
     rest = stored.where(F.col(FILE_COL).isin(list(affected)) & ~cond).select(*cols)
     return rewrite_files(
-        spark, path, previous, affected, rest.unionByName(new_rows.select(*cols)),
-        "replace_where", applied,
+        spark, path, previous, affected, rest.unionByName(new_rows.select(*cols)), "replace_where"
     )
 
 
@@ -378,15 +364,12 @@ def manifest(spark: SparkSession, path: str) -> DataFrame:
     v = latest_version(spark, path)
     if v is None:
         raise FileNotFoundError(f"no published table at {path}")
-    files = current_files(spark, path)
-    listing = spark.createDataFrame([(f,) for f in files], "file_path string")
-    counts = read(spark, path, with_file=True).groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("rows"))
-    out = listing.join(counts, listing["file_path"] == counts[FILE_COL], "left").select(
-        "file_path", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
-    )
-    for c in v.partition_columns:
-        value = F.regexp_extract("file_path", f"/{c}=([^/]*)/", 1)
-        out = out.withColumn(
-            c, F.when(value == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).otherwise(value)
-        )
-    return out.select("file_path", *v.partition_columns, "rows")
+    counted = read(spark, path, with_file=True).groupBy(FILE_COL).count().collect()
+    counts = {unquote(r[0]): r[1] for r in counted}
+    rows = []
+    for file in current_files(spark, path):
+        values = dict(seg.split("=", 1) for seg in file.split("/") if "=" in seg)
+        shown = [None if values[c] == "__HIVE_DEFAULT_PARTITION__" else unquote(values[c]) for c in v.partition_columns]
+        rows.append((file, *shown, counts.get(file, 0)))
+    columns = ["file_path string", *[f"`{c}` string" for c in v.partition_columns], "rows long"]
+    return spark.createDataFrame(rows, ", ".join(columns))

@@ -1,17 +1,16 @@
 """Plain text files from a DataFrame of numbered lines.
 
-A text file can only be written by one task, so each file's lines are
-brought together in one partition and sorted there; different files are
-written by different tasks. Files are first written to a staging folder made
-by this run and then moved into place, replacing an earlier file of the same
-name, so a rerun overwrites and never appends.
+Lines are sorted in parallel into part files in a staging folder made by this
+run. All parts of a file are then joined in order and moved into place, replacing
+an earlier file of the same name, so a rerun overwrites and never appends.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from pyspark.sql import Column, DataFrame
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from condmon.sinks import fs
@@ -23,21 +22,18 @@ def write_text_file(
     """Write ``lines`` as one text file at ``target``, in ``order_col`` order."""
     spark = lines.sparkSession
     staging = f"{target}.staging-{uuid.uuid4().hex}"
-    (
-        lines.repartition(1)
-        .sortWithinPartitions(order_col)
-        .select(text_col)
-        .write.text(staging)
-    )
-    parts = [f for f in fs.list_files(spark, staging) if fs.is_data_file(f)]
-    if len(parts) == 1:
-        fs.rename_replacing(spark, parts[0], target)
-    else:
-        fs.write_text(spark, target, "")
+    _publish(spark, write_text_parts(lines, staging, order_col, text_col), target)
     fs.delete_own(spark, staging)
     return target
 
 
+def _publish(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Put the joined parts in the place of ``target`` in one step."""
+    joined = f"{target}.joined-{uuid.uuid4().hex}"
+    fs.join_files(spark, parts, joined)
+    fs.rename_replacing(spark, joined, target)
+
+
 def safe_name(text: str) -> str:
     """A file-name-safe version of ``text``."""
     return re.sub(r"[^A-Za-z0-9_.-]", "_", text)
@@ -58,25 +54,27 @@ def write_text_files(
     """Write one text file per value of ``name_col`` into ``folder``, named by
     that value (letters, digits, ``_``, ``.`` and ``-`` only).
 
-    All lines of one file are placed in one task; files are spread over tasks
-    by name. Returns the written file paths.
+    Lines are sorted by file and number over all tasks, so a large file is
+    written by several. Returns the written file paths.
     """
     spark = lines.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
         lines.withColumn("_name", safe_name_column(F.col(name_col)))
-        .repartition("_name")
+        .repartitionByRange("_name", order_col)
         .sortWithinPartitions("_name", order_col)
         .select("_name", text_col)
         .write.partitionBy("_name")
         .text(staging)
     )
-    written = []
+    parts: dict[str, list[str]] = {}
     for part in (f for f in fs.list_files(spark, staging) if fs.is_data_file(f)):
-        name = re.search(r"/_name=([^/]*)/", part).group(1)
-        target = f"{folder.rstrip('/')}/{name}"
-        fs.rename_replacing(spark, part, target)
-        written.append(target)
+        parts.setdefault(re.search(r"/_name=([^/]*)/", part).group(1), []).append(part)
+    written = []
+    for name, files in sorted(parts.items()):
+        # Part names start with the task's number and end with the file's.
+        written.append(f"{folder.rstrip('/')}/{name}")
+        _publish(spark, sorted(files), written[-1])
     fs.delete_own(spark, staging)
     return written
 

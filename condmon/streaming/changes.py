@@ -1,17 +1,11 @@
 """Streaming consumers of captured work order changes.
 
 Changes arrive as Parquet files with the capture columns (``chg_seq``,
-``chg_at``, ``chg_op``) and the work order columns. Each consumer is a
-``foreachBatch`` query whose micro-batch function merges into versioned
-tables (:mod:`condmon.sinks.table`) in a way that does not depend on how the
-changes are grouped into batches or in which order they arrive:
-
-* changes are identified by ``chg_seq``; a re-sent change is recognised and
-  has no further effect;
-* every commit records the query's epoch, and an epoch found already
-  committed after a restart is skipped;
-* the stored tables stay readable between batches (each batch publishes a
-  new version atomically).
+``chg_at``, ``chg_op``) and the work order columns. A micro-batch only appends
+its changes to a versioned table (:mod:`condmon.sinks.table`), so its cost does
+not depend on what is stored. Readers combine the changes: each ``chg_seq`` counts
+once, however often it was sent or a batch was repeated, and the order of arrival
+does not matter.
 
 Progress (which files were consumed) lives in the query's checkpoint
 folder, so a stopped query resumes where it left off.
@@ -19,37 +13,17 @@ folder, so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from condmon.functions.columns import (
-    as_timestamp,
-    is_not_ok,
-    is_ok,
-    is_reported,
-    phase_max,
-    seconds_between,
-)
-from condmon.operators.latest import latest_per_key
+from condmon.functions.columns import is_not_ok, is_ok, is_reported, phase_max, seconds_between
 from condmon.operators.sequence import max_before
-from condmon.operators.upsert import upsert_by_sequence
-from condmon.plans.changes import WORK_ORDER_KEY
+from condmon.plans.stored_orders import APPLIED_SEQ, latest_changes, merge, merge_changes
 from condmon.sinks import table
-from condmon.sources.schemas import INCREMENT, WORK_ORDER_COLUMNS
+from condmon.sources.schemas import INCREMENT
 from condmon.sources.tables import check_schema
 
-APPLIED_SEQ = "_applied_seq"
-#: Stored work orders are partitioned by a hash bucket of their key, so a
-#: micro-batch reads and rewrites only the buckets its keys fall into.
-KEY_BUCKET = "_key_bucket"
-KEY_BUCKETS = 64
-
-
-def key_bucket(buckets: int = KEY_BUCKETS):
-    """Bucket of a work order key (NULL parts hash like any value)."""
-    return F.pmod(F.xxhash64(*WORK_ORDER_KEY), F.lit(buckets)).cast("string")
 POST = [f"mncw_chk2_freq{i}" for i in range(1, 7)]
 
 
@@ -72,85 +46,49 @@ def read_changes(
     return reader.parquet(folder)
 
 
-def _epoch_marker(checkpoint: str, epoch_id: int) -> str:
-    return f"epoch:{checkpoint}:{epoch_id}"
+def _append(stream: DataFrame, path: str, checkpoint: str, available_now: bool):
+    """Append each micro-batch to the table at ``path``."""
 
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        table.append(batch, path)
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def seed_work_orders(work_orders: DataFrame, path: str) -> table.Version:
-    """Store work orders for :func:`start_work_order_upsert` (no change applied yet)."""
-    stored = (
-        work_orders.select(*WORK_ORDER_COLUMNS)
-        .withColumn(APPLIED_SEQ, F.lit(None).cast("long"))
-        .withColumn(KEY_BUCKET, key_bucket())
-    )
-    return table.replace(stored, path, [KEY_BUCKET])
+def _read_log(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The appended rows; none before the first batch."""
+    return table.read(spark, path) if table.exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def stored_work_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The current stored work orders, without the bookkeeping columns."""
-    return table.read(spark, path).drop(APPLIED_SEQ, KEY_BUCKET)
+def start_work_order_upsert(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Log the change stream for the work orders stored at ``path``
+    (:func:`condmon.plans.stored_orders.store_work_orders`)."""
+    return _append(stream, f"{path}_changes", checkpoint, available_now)
 
 
-def start_work_order_upsert(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Keep the stored work orders at ``path`` current with the change stream.
+def current_work_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The stored work orders with all changes that have streamed in."""
+    changes = latest_changes(_read_log(spark, f"{path}_changes", INCREMENT))
+    return merge(table.read(spark, path), changes).drop(APPLIED_SEQ)
 
-    Each micro-batch is reduced to the latest change per (company, order
-    number) and merged with :func:`upsert_by_sequence`; only files holding
-    affected rows are rewritten.
-    """
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = _epoch_marker(checkpoint, epoch_id)
-        current = table.latest_version(spark, path)
-        if marker in current.applied:
-            return
-        changes = (
-            latest_per_key(batch, WORK_ORDER_KEY, ["chg_seq"])
-            .select(*WORK_ORDER_COLUMNS, F.col("chg_seq").alias(APPLIED_SEQ))
-            .withColumn(KEY_BUCKET, key_bucket())
-            .persist()
-        )
-        # At most KEY_BUCKETS values: the buckets this batch touches.
-        touched = [r[0] for r in changes.select(KEY_BUCKET).distinct().collect()]
-        if not touched:
-            changes.unpersist()
-            return
-        stored = table.read(spark, path, with_file=True, partitions={KEY_BUCKET: touched})
-        cols = [f.name for f in current.schema.fields]
-        keys = changes.select(*[F.col(k).alias(f"_k_{k}") for k in WORK_ORDER_KEY])
-        hit = F.lit(True)
-        for k in WORK_ORDER_KEY:
-            hit = hit & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        touchable = (F.col(WORK_ORDER_KEY[0]).isNotNull() & F.col(WORK_ORDER_KEY[1]).isNotNull()) | F.col(
-            APPLIED_SEQ
-        ).isNotNull()
-        affected = {
-            r[0] for r in stored.where(touchable).join(keys, hit, "left_semi").select(table.FILE_COL).distinct().collect()
-        }
-        old_rows = stored.where(F.col(table.FILE_COL).isin(list(affected))).select(*cols)
-        merged = upsert_by_sequence(old_rows, changes.select(*cols), WORK_ORDER_KEY, APPLIED_SEQ)
-        table.rewrite_files(spark, path, current, affected, merged, "stream_upsert", [marker])
-        changes.unpersist()
-
-    return _run(stream, apply, checkpoint, available_now)
+def compact_work_orders(spark: SparkSession, path: str) -> table.Version:
+    """Merge the streamed changes into the stored work orders, so that readers
+    have less to combine. The log stays: its changes have no further effect."""
+    return merge_changes(_read_log(spark, f"{path}_changes", INCREMENT), path)
 
 
 def start_not_ok_alerts(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Append one alert per distinct change recording a not-OK recheck.
+    """Append one alert per change recording a not-OK recheck.
 
-    A change already alerted (same ``chg_seq``) is never alerted again, so
-    re-sent rows and replayed batches add nothing.
+    Alerts already in the table are found by ``chg_seq``; only files with
+    numbers in the range of the batch are read for that.
     """
 
-    def alerts(batch: DataFrame) -> DataFrame:
-        return batch.where(is_not_ok("mncw_status")).dropDuplicates(["chg_seq"]).select(
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.where(is_not_ok("mncw_status")).dropDuplicates(["chg_seq"]).select(
             "chg_seq",
             "chg_at",
             F.col("mncw_comp_code").alias("company_code"),
@@ -160,90 +98,40 @@ def start_not_ok_alerts(stream: DataFrame, path: str, checkpoint: str, available
             F.col("mncw_hth_chk2").alias("post_health"),
             phase_max(POST).alias("post_max"),
         )
+        if table.exists(spark, path):
+            first, last = new.agg(F.min("chg_seq"), F.max("chg_seq")).first()
+            if first is None:
+                return
+            known = table.read(spark, path).where(F.col("chg_seq").between(first, last)).select("chg_seq")
+            new = new.join(known, "chg_seq", "left_anti")
+        table.append(new, path)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = _epoch_marker(checkpoint, epoch_id)
-        new = alerts(batch)
-        current = table.latest_version(spark, path)
-        if current is None:
-            table.replace(new, path, applied=[marker])
-            return
-        if marker in current.applied:
-            return
-        fresh = new.join(table.read(spark, path).select("chg_seq"), "chg_seq", "left_anti")
-        table.append_marked(fresh, path, [marker])
 
-    return _run(stream, apply, checkpoint, available_now)
+COUNTED = "chg_seq long, mncw_done_on timestamp_ntz, mncw_status string"
 
 
-def start_daily_recheck_counts(
-    stream: DataFrame, log_path: str, checkpoint: str, late_seconds: int = 2 * 86400, available_now: bool = True
-):
-    """Maintain per-change counting flags for the daily recheck counts.
+def start_daily_recheck_counts(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
+    """Log what :func:`daily_counts` needs of each change."""
+    return _append(stream.select("chg_seq", "mncw_done_on", "mncw_status"), log_path, checkpoint, available_now)
+
+
+def daily_counts(spark: SparkSession, log_path: str, late_seconds: int = 2 * 86400) -> DataFrame:
+    """Daily OK / not-OK counts of the logged changes.
 
     A change is counted when its done date is set, its status is reported and
     its done date is not more than ``late_seconds`` before the greatest done
-    date of all changes with a smaller sequence number. The log at
-    ``log_path`` holds one row per distinct change with its flags. A batch
-    only recomputes the changes from its smallest new sequence number on
-    (with in-order arrival: just the new ones), taking the greatest earlier
-    done date from one aggregate over the rest.
+    date of all changes with a smaller sequence number.
     """
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = _epoch_marker(checkpoint, epoch_id)
-        changes = batch.dropDuplicates(["chg_seq"]).select("chg_seq", "mncw_done_on", "mncw_status")
-        current = table.latest_version(spark, log_path)
-        if current is not None and marker in current.applied:
-            return
-        if current is None:
-            log = spark.createDataFrame([], "chg_seq long, mncw_done_on timestamp_ntz, mncw_status string")
-        else:
-            log = table.read(spark, log_path).select("chg_seq", "mncw_done_on", "mncw_status")
-        new = changes.join(log.select("chg_seq"), "chg_seq", "left_anti").cache()
-        first = new.agg(F.min("chg_seq")).first()[0]
-        if first is None:
-            new.unpersist()
-            if current is None:
-                table.replace(_flag(log, None, late_seconds), log_path, applied=[marker])
-            return
-        before = log.where(F.col("chg_seq") < first).agg(F.max("mncw_done_on")).first()[0]
-        tail = log.where(F.col("chg_seq") >= first).unionByName(new)
-        flagged = _flag(tail, before, late_seconds)
-        if current is None:
-            table.replace(flagged, log_path, applied=[marker])
-        else:
-            table.replace_where_marked(flagged, log_path, F.col("chg_seq") >= first, [marker])
-        new.unpersist()
-
-    return _run(stream, apply, checkpoint, available_now)
-
-
-def _flag(changes: DataFrame, before, late_seconds: int) -> DataFrame:
+    changes = _read_log(spark, log_path, COUNTED).dropDuplicates(["chg_seq"])
     scanned = max_before(changes, "chg_seq", "mncw_done_on", out="_prev_max")
-    prev = F.col("_prev_max")
-    if before is not None:
-        prev = F.greatest(prev, as_timestamp(before))
-    late = seconds_between(F.col("mncw_done_on"), prev) > F.lit(float(late_seconds))
+    late = seconds_between(F.col("mncw_done_on"), F.col("_prev_max")) > F.lit(float(late_seconds))
     counted = F.col("mncw_done_on").isNotNull() & is_reported("mncw_status") & ~F.coalesce(late, F.lit(False))
-    return scanned.select(
-        "chg_seq",
-        "mncw_done_on",
-        "mncw_status",
-        F.when(counted, F.col("mncw_done_on").cast("date")).alias("counted_day"),
-        F.when(counted, is_ok("mncw_status")).alias("counted_ok"),
-    )
-
-
-def daily_counts(log: DataFrame) -> DataFrame:
-    """Daily OK / not-OK counts from the change log's flags."""
+    ok = is_ok("mncw_status").cast("long")
     return (
-        log.where(F.col("counted_day").isNotNull())
-        .groupBy(F.col("counted_day").alias("done_day"))
-        .agg(
-            F.sum(F.col("counted_ok").cast("long")).alias("ok_changes"),
-            F.sum((~F.col("counted_ok")).cast("long")).alias("not_ok_changes"),
-        )
+        scanned.where(counted)
+        .groupBy(F.col("mncw_done_on").cast("date").alias("done_day"))
+        .agg(F.sum(ok).alias("ok_changes"), F.sum(1 - ok).alias("not_ok_changes"))
     )

@@ -57,21 +57,22 @@ def test_anomalies_against_brute_force(spark):
     points = [("K10", "PRS-1", round(float(x), 2)) for x in rng.normal(3.0, 0.4, 40)]
     points += [("K10", "PRS-1", 19.5), ("K10", "PRS-1", 0.05), ("K10", "PRS-1", None)]
     points += [("K20", "FRG-2", round(float(x), 2)) for x in rng.normal(8.0, 1.0, 30)] + [("K20", "FRG-2", 30.0)]
-    points += [("K30", "TRN-3", 2.0)] * 3 + [("K30", "TRN-3", 9.0)]  # too few points
+    points += [("K30", "TRN-3", 2.0)] * 3 + [("K30", "TRN-3", 9.0)]  # judged by all readings
+    points += [("K30", "PMP-4", 2.0)] * 20 + [("K30", "PMP-4", 50.0)] + [("K30", "PMP-5", 3.0)] * 9
     df = spark.createDataFrame(_rows(points), WORK_ORDERS)
     got = {(r.company_code, r.work_order_no) for r in reading_anomalies(df).collect()}
 
     pdf = pd.DataFrame([(c, e, f"CW{i:09d}", x) for i, (c, e, x) in enumerate(points)], columns=["c", "e", "wo", "x"]).dropna()
+    def median(x):
+        return np.sort(x)[int(np.ceil(0.5 * len(x))) - 1]
+
+    centre = pdf.groupby(["c", "e"])["x"].transform(lambda x: median(x.to_numpy()))
+    pdf["dev"] = (pdf["x"] - centre).abs()
+    usual = median(pdf["dev"].to_numpy())
     want = set()
-    for (c, e), g in pdf.groupby(["c", "e"]):
-        if len(g) < 5:
-            continue
-        xs = np.sort(g["x"].to_numpy())
-        med = xs[int(np.ceil(0.5 * len(xs))) - 1]
-        devs = np.sort(np.abs(xs - med))
-        mad = devs[int(np.ceil(0.5 * len(devs))) - 1]
-        for _, row in g.iterrows():
-            if mad > 0 and abs(0.6745 * (row["x"] - med) / mad) > 3.5:
-                want.add((c, row["wo"]))
+    for (c, _), g in pdf.groupby(["c", "e"]):
+        spread = max(median(g["dev"].to_numpy()), usual if len(g) < 5 else 0, 0.05)
+        want |= {(c, wo) for wo in g["wo"][0.6745 * g["dev"] / spread > 3.5]}
     assert got == want
     assert ("K10", "CW000000040") in got and ("K20", "CW000000073") in got
+    assert {wo for c, wo in got if c == "K30"} == {"CW000000077", "CW000000098"}

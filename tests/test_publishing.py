@@ -151,19 +151,88 @@ def test_reprocess_uses_the_rule_result(spark):
     assert table.read(spark, path).count() == 3
 
 
-def test_change_batch_applies_once(spark, sf0001):
-    from condmon.plans import incremental
+def test_changes_merge_once_in_any_order(spark, sf0001):
+    from condmon.plans import stored_orders
     from condmon.sources import read_table
 
+    path = f"{_scratch()}/work_orders"
+    orders = read_table(spark, sf0001, "mmat_mncw")
+    changes = read_table(spark, sf0001, "mncw_increment")
+    # Made up: a change without an order number, and one order changed twice.
+    row = changes.where("mncw_work_order_no IS NOT NULL").orderBy("chg_seq").limit(1)
+
+    def change(seq, number, remark):
+        cells = {"chg_seq": F.lit(seq).cast("long"), "mncw_work_order_no": F.lit(number).cast("string")}
+        return row.withColumns(cells | {"mncw_remarks": F.lit(remark)})
+
+    old, new, nameless = change(10, "CW-A", "old"), change(11, "CW-A", "new"), change(12, None, "nameless")
+    other = change(10, "CW-B", "other").unionByName(change(12, "CW-C", "third"))
+    stored_orders.store_work_orders(orders, path)
+    # Batches of equal range and size, re-sent copies, and an older change last.
+    for batch in (new.unionByName(nameless), other, nameless.unionByName(nameless).unionByName(new), old):
+        stored_orders.merge_changes(batch, path)
+    stored = stored_orders.stored_work_orders(spark, path)
+    made = stored.where("mncw_remarks IN ('old', 'new', 'other', 'third', 'nameless')")
+    assert sorted((r.mncw_work_order_no or "", r.mncw_remarks) for r in made.collect()) == [
+        ("", "nameless"),
+        ("CW-A", "new"),
+        ("CW-B", "other"),
+        ("CW-C", "third"),
+    ]
+    assert stored.count() == orders.count() + 4
+
+
+def test_names_with_spaces_and_percent_signs(spark):
+    path = f"{_scratch()}/a table"
+    values = ["MECH%", "EL_C", "M\\E", "a b", None]
+    rows = [(i, v, "old", 7) for i, v in enumerate(values)]
+    schema = "k long, g string, v string, n int"
+    table.replace(spark.createDataFrame(rows, schema), path, ["g", "n"])
+    table.upsert(spark.createDataFrame([(0, "MECH%", "new", 7), (3, "a b", "new", 8)], schema), path, ["k"])
+    new_row = spark.createDataFrame([(4, None, "day", 7)], schema)
+    table.replace_where(new_row, path, F.col("k") == 4)
+    stored = table.read(spark, path)
+    assert dict(stored.dtypes)["n"] == "int"
+    assert sorted((r.k, r.g, r.v, r.n) for r in stored.collect()) == [
+        (0, "MECH%", "new", 7),
+        (1, "EL_C", "old", 7),
+        (2, "M\\E", "old", 7),
+        (3, "a b", "new", 8),
+        (4, None, "day", 7),
+    ]
+    listed = table.manifest(spark, path).collect()
+    assert sum(r.rows for r in listed) == 5 and {r.g for r in listed if r.rows} == set(values)
+
+
+def test_stopped_commit_leaves_the_table_readable(spark, monkeypatch):
+    from condmon.sinks import fs
+
+    path = f"{_scratch()}/t"
+    table.replace(_kv(spark, [(1, "a", "x", 1)]), path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(fs, "_rename", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            table.replace(_kv(spark, [(2, "a", "x", 1)]), path)
+    assert [r.k for r in table.read(spark, path).collect()] == [1]
+    table.replace(_kv(spark, [(3, "a", "x", 1)]), path)
+    assert [r.k for r in table.read(spark, path).collect()] == [3]
+    with pytest.raises(FileExistsError):
+        fs.create_new(spark, f"{path}/_commits/{table._commit_name(1)}", "{}")
+
+
+def test_exports_keep_all_lines_when_files_are_split(spark, sf0001):
     out = _scratch()
-    path = f"{out}/work_orders"
-    table.replace(read_table(spark, sf0001, "mmat_mncw"), path)
-    inc = read_table(spark, sf0001, "mncw_increment")
-    bid = incremental.batch_identifier(inc)
-    assert incremental.merge_changes(inc, path, bid)
-    once = table.read(spark, path).count()
-    assert not incremental.merge_changes(inc, path, bid)
-    assert table.read(spark, path).count() == once
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 20)
+    try:
+        lines = J.recheck_ok_export(spark, sf0001, out_dir=out).orderBy("line_no").collect()
+        requests = J.recheck_requests_export(spark, sf0001, out_dir=out).orderBy("req_id", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert len(lines) > 20
+    assert (Path(out) / "recheck_ok_report.xls").read_text().split("\n")[:-1] == [r.line for r in lines]
+    files = set(Path(out).glob("recheck_ok_*.xls")) - {Path(out) / "recheck_ok_report.xls"}
+    written = {int(f.stem.rsplit("_", 1)[1]): f.read_text().split("\n")[:-1] for f in files}
+    assert written == {i: [r.line for r in requests if r.req_id == i] for i in {r.req_id for r in requests}}
 
 
 def test_export_file_shape(spark, sf0001):
