@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from condmon.llm.flat import flat_bytes, ragged_index, row_slices
 from condmon.llm.shipping import ship_package
 
+#: Bytes of text whose different words are encoded together.
+TEXT_TOGETHER = 10 << 20
+
 _NONE = np.int64(1) << 40
 _SPACE = "▁"
 
@@ -196,6 +199,17 @@ def cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def encode_texts(model: PieceModel, texts: pa.Array) -> pa.Array:
     """List of ids of each text, the end id last."""
+    out, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for i, j in row_slices(texts, TEXT_TOGETHER):
+        for ids, n in _encode_together(model, texts[i:j]):
+            out.append(ids)
+            lengths.append(n)
+    offsets = np.concatenate(lengths).cumsum()
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(out), pa.int32()))
+
+
+def _encode_together(model: PieceModel, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of slices of the texts, and each text's number of ids."""
     texts = texts.fill_null("").cast(pa.large_string())
     texts = pc.replace_substring(texts, _SPACE, " ")
     blank = pc.equal(pc.binary_length(texts), 0)
@@ -205,17 +219,12 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.Array:
     ids, at = encode_words(model, parts.dictionary)
     which = parts.indices.to_numpy(zero_copy_only=False)
     counts = np.diff(at)
-    out, lengths = [], []
     for i, j in row_slices(texts):
         own = which[bounds[i] : bounds[j]]
         n = counts[own]
         flat = ids[ragged_index(at[own], n)]
         ends = np.concatenate([[0], np.cumsum(n)])[bounds[i + 1 : j + 1] - bounds[i]]
-        out.append(np.insert(flat, ends, model.end).astype(np.int32, copy=False))
-        lengths.append(np.diff(ends, prepend=0) + 1)
-    flat = np.concatenate(out) if out else np.zeros(0, np.int32)
-    offsets = np.concatenate([[0], *lengths]).cumsum()
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+        yield np.insert(flat, ends, model.end).astype(np.int32, copy=False), np.diff(ends, prepend=0) + 1
 
 
 def decode_ids(model: PieceModel, ids: np.ndarray) -> bytes:
