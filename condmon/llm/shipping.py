@@ -11,9 +11,19 @@ from pyspark.sql import SparkSession
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: set[str] = set()
 
+#: Documents may be long, so fewer rows than usual travel to Python at once.
+ROWS_TOGETHER = 2000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package to all executors, once per application."""
+    """Send the package to all executors, once per application.
+
+    Also lowers the session's rows per Arrow batch to ``ROWS_TOGETHER``, unless
+    it was set to another number than Spark's default.
+    """
+    if spark.conf.get(_ROWS_SETTING) == "10000":
+        spark.conf.set(_ROWS_SETTING, str(ROWS_TOGETHER))
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
