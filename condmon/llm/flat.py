@@ -7,6 +7,7 @@ texts at the same places. NULL counts as an empty text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED_CODES = _BYTE_CODES[FOLD]
 _powers: list[np.ndarray] = []
+#: Of the GNU C library; others give memory back on their own.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -60,13 +63,20 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``size`` bytes of text each, or a single row."""
+    """Ranges of rows with about ``size`` bytes of text each, or a single row.
+
+    After the last range, memory that was freed goes back to the system, so that
+    idle Python workers don't hold it.
+    """
     _, at = flat_bytes(texts)
     i = 0
     while i < len(texts):
         j = max(i + 1, int(np.searchsorted(at, at[i] + size, side="right")) - 1)
         yield i, j
         i = j
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
 
 
 def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
