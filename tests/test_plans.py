@@ -45,7 +45,7 @@ def test_daily_report_pushes_filters_and_prunes_columns(spark, sf0001):
     assert "mncw_analysis" not in scan and "mncw_countermeasure1" not in scan
 
 
-def test_numbering_is_the_only_python_pass(spark, sf0001):
+def test_numbering_runs_without_python(spark, sf0001):
     plan = _plan(reports.recheck_ok_report(spark, sf0001))
-    assert plan.count("MapInPandas") >= 1
+    assert "Pandas" not in plan and "Arrow" not in plan and "Python" not in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
