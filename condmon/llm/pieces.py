@@ -27,9 +27,10 @@ from condmon.llm.flat import flat_bytes, ragged_index, row_slices
 from condmon.llm.shipping import ship_package
 
 #: Bytes of text whose different words are encoded together.
-TEXT_TOGETHER = 10 << 20
+TEXT_TOGETHER = 4 << 20
 
-_NONE = np.int64(1) << 40
+#: Rank of pairs that don't merge.
+_NONE = np.int32(2**31 - 1)
 _SPACE = "▁"
 
 
@@ -56,7 +57,7 @@ class PieceModel:
             raise ValueError("every character of a piece must be a piece")
         self.byte_ids = np.array(byte_ids, np.int64)
         #: Symbol of each character; those without a piece follow after all ids.
-        self.symbol = np.arange(0x110000, dtype=np.int64) + size
+        self.symbol = np.arange(size, size + 0x110000, dtype=np.int32)
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.symbol[ord(piece)] = i
@@ -71,7 +72,9 @@ class PieceModel:
             for k in range(1, len(p))
             if p[:k] in ids and p[k:] in ids
         )
-        self.pair_keys, self.pair_ranks, self.pair_ids = (np.array(x, np.int64) for x in zip(*pairs))
+        keys, ranks, merged = zip(*pairs)
+        self.pair_keys = np.array(keys, np.int64)
+        self.pair_ranks, self.pair_ids = np.array(ranks, np.int32), np.array(merged, np.int32)
         shown = np.empty(size, object)
         digits = np.empty(size, object)
         for i, piece in enumerate(pieces):
@@ -88,7 +91,7 @@ class PieceModel:
 
     def pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged symbol of each pair; pairs that don't merge get no rank."""
-        key = left * self.shift + right
+        key = left * np.int64(self.shift) + right
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         found = self.pair_keys[at] == key
         return np.where(found, self.pair_ranks[at], _NONE), self.pair_ids[at]
@@ -98,7 +101,7 @@ def _merge_all(model: PieceModel, symbols: np.ndarray, word: np.ndarray) -> tupl
     """Merge the symbols of all words until no pair remains; returns symbols and words."""
     done: list[tuple[np.ndarray, np.ndarray]] = []
     rank = np.full(len(symbols), _NONE)
-    merged = np.zeros(len(symbols), np.int64)
+    merged = np.zeros(len(symbols), np.int32)
     inner = np.flatnonzero(word[1:] == word[:-1])
     rank[inner], merged[inner] = model.pair(symbols[inner], symbols[inner + 1])
     while len(symbols):
@@ -171,7 +174,7 @@ def encode_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.nda
     data, at = flat_bytes(words)
     chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[at]
-    word = np.repeat(np.arange(len(words)), np.diff(begins))
+    word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(begins))
     symbols, word = _merge_all(model, model.symbol[chars], word)
     unknown = symbols >= model.size
     if unknown.any():
