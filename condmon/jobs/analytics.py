@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from condmon.jobs import params as P
-from condmon.jobs.reports import recheck_daily_report
+from condmon.jobs.reports import read_inputs, recheck_daily_report
 from condmon.plans import analytics as A
-from condmon.plans import details, models
+from condmon.plans import comparison, details, models, planning
 from condmon.sources import read_table
 
 
@@ -157,3 +157,30 @@ def reading_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_recheck_kpis(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
     """Monthly OK / not-OK orders, OK rate, labour and machines per department."""
     return A.department_recheck_kpis(recheck_daily_report(spark, data_dir, as_of))
+
+
+def checkpoint_recheck_calendar(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """When each planned checkpoint and technique is due for its next recheck."""
+    return planning.recheck_calendar(read_table(spark, data_dir, "mmat_mnef"), _wo(spark, data_dir), as_of)
+
+
+def recheck_workload_plan(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """Rechecks and labour to expect per shop and week of the coming 52 weeks."""
+    calendar = checkpoint_recheck_calendar(spark, data_dir, as_of)
+    return planning.recheck_workload(calendar, _wo(spark, data_dir), as_of)
+
+
+def countermeasure_durability(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """Share of repairs after which the checkpoint held for 90 days, per countermeasure."""
+    return planning.countermeasure_durability(_wo(spark, data_dir), as_of)
+
+
+def section_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments of each shop section over time, as runs of days."""
+    return planning.section_history(read_table(spark, data_dir, "mmat_mndp"))
+
+
+def recheck_report_reconciliation(spark: SparkSession, data_dir: str, as_of=P.AS_OF, run_at=P.RUN_DAY) -> DataFrame:
+    """Work orders on which the daily report and the form report disagree."""
+    daily = recheck_daily_report(spark, data_dir, as_of)
+    return comparison.compare_reports(daily, *read_inputs(spark, data_dir), run_at)

@@ -20,3 +20,5 @@ FILTERED = {"group": "MECH%", "department": "D1", "section": "P%", "technique":
 DONE_DAY = "2024-06-30"
 #: Capture instant for the point-in-time reconstruction of work orders.
 CAPTURE_AT = "2024-07-04 00:00:00"
+#: Instants of the daily runs of the week after the delivered extracts.
+WEEK_OF_RUNS = [f"2024-07-{day:02d} 12:00:00" for day in range(1, 9)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from condmon.jobs import params as P
 from condmon.jobs.reports import read_inputs, form_request
 from condmon.operators.latest import latest_per_key
-from condmon.plans import changes, export, incremental, reports, stored_orders
+from condmon.plans import changes, comparison, export, incremental, reports, stored_orders
 from condmon.sinks import table, text
 from condmon.sinks.refresh import OutputSpec, refresh_output
 from condmon.sinks.refresh import refresh_outputs as refresh_all
@@ -224,6 +224,39 @@ def recheck_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.report_changes(old, new)
 
 
+def recheck_report_history(
+    spark: SparkSession, data_dir: str, run_times=P.WEEK_OF_RUNS, out_dir: str | None = None
+) -> DataFrame:
+    """Publish what the daily report showed on each day of a week of runs, as
+    rows with their first and last day. A rerun publishes the same rows."""
+    path = f"{_folder(spark, 'history', out_dir)}/recheck_report_history"
+    work_orders, *dimensions = read_inputs(spark, data_dir)
+    increment = read_table(spark, data_dir, "mncw_increment")
+    table.replace(comparison.report_history(work_orders, increment, *dimensions, run_times), path)
+    return table.read(spark, path)
+
+
+def change_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write captured changes that can be merged to one table and all others,
+    with the reasons, to another; return those set aside."""
+    folder = _folder(spark, "quarantine", out_dir)
+    checked = changes.checked_changes(
+        read_table(spark, data_dir, "mncw_increment"), read_table(spark, data_dir, "mmat_mncw")
+    )
+    sound = F.size("reasons") == 0
+    table.replace(checked.where(sound).drop("reasons"), f"{folder}/accepted_changes")
+    table.replace(checked.where(~sound), f"{folder}/changes_set_aside")
+    return table.read(spark, f"{folder}/changes_set_aside").select(
+        "chg_seq",
+        "chg_at",
+        "chg_op",
+        F.col("mncw_comp_code").alias("company_code"),
+        F.col("mncw_work_order_no").alias("work_order_no"),
+        F.col("mncw_status").alias("status"),
+        "reasons",
+    )
+
+
 def recheck_ok_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, **request) -> DataFrame:
     """Write the OK form report's tab-separated export file; return its lines."""
     folder = _folder(spark, "export", out_dir)

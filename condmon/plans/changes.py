@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from condmon.functions.columns import as_timestamp
+from condmon.functions.columns import REPORTED_STATUSES, as_timestamp
 from condmon.operators.latest import latest_per_key
 from condmon.operators.upsert import all_present, upsert_rows
 from condmon.sources.schemas import WORK_ORDER_COLUMNS
@@ -15,6 +15,9 @@ from condmon.sources.schemas import WORK_ORDER_COLUMNS
 WORK_ORDER_KEY = ["mncw_comp_code", "mncw_work_order_no"]
 REPORT_KEY = ["COMPANY_CODE", "WORK_ORDER_NO"]
 
+#: All statuses a work order can have: the reported ones, open and cancelled.
+KNOWN_STATUSES = (*REPORTED_STATUSES, "OPEN", "CNCL")
+
 
 def latest_change_per_order(increment: DataFrame) -> DataFrame:
     """The change with the highest capture sequence per (company, order
@@ -69,3 +72,31 @@ def replace_orders_rule(
     )
     kept = stored.join(present, keys, "left_anti").select(*stored.columns)
     return kept.unionByName(batch.select(*stored.columns))
+
+
+def checked_changes(increment: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Each change once, with the ``reasons`` to set it aside (none: an empty array).
+
+    ``no_key``: company or order number is missing. ``unknown_status``: not one
+    of :data:`KNOWN_STATUSES`. ``unknown_order``: an update of an order that is
+    neither stored nor named by an earlier change.
+    """
+    changes = increment.dropDuplicates(["chg_seq"])
+    keyed = all_present(WORK_ORDER_KEY)
+    named = changes.where(keyed).groupBy(*WORK_ORDER_KEY).agg(F.min("chg_seq").alias("_first"))
+    stored = (
+        work_orders.select(*WORK_ORDER_KEY)
+        .join(named, WORK_ORDER_KEY, "left_semi")
+        .distinct()
+        .withColumn("_stored", F.lit(True))
+    )
+    orders = named.join(stored, WORK_ORDER_KEY, "left")
+    unknown = (F.col("chg_op") == "U") & keyed & F.col("_stored").isNull() & (F.col("_first") == F.col("chg_seq"))
+    reasons = F.array_compact(
+        F.array(
+            F.when(~keyed, "no_key"),
+            F.when(unknown, "unknown_order"),
+            F.when(~F.coalesce(F.col("mncw_status").isin(*KNOWN_STATUSES), F.lit(False)), "unknown_status"),
+        )
+    )
+    return changes.join(orders, WORK_ORDER_KEY, "left").select(*increment.columns, reasons.alias("reasons"))

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condmon.functions.columns import (
@@ -111,18 +111,27 @@ def recheck_daily_report(
     dimensions are first reduced to distinct (key, output value) pairs; this
     keeps the joined sides small without changing the result.
     """
+    in_force = active_sections(sections, as_of)
+    return daily_report_rows(work_orders, in_force, equipment, checkpoints).distinct()
+
+
+def daily_report_rows(
+    work_orders: DataFrame, sections: DataFrame, equipment: DataFrame, checkpoints: DataFrame, **more: Column
+) -> DataFrame:
+    """Rows of the daily report for the given sections, repeated rows included.
+
+    ``more`` adds columns computed from further columns of the work orders and
+    sections.
+    """
     wo = work_orders.where(is_reported("mncw_status")).withColumn(
         "_shop", shop_code("mncw_mneq_code")
     )
-    sec = (
-        active_sections(sections, as_of)
-        .select(
-            F.col("mndp_comp_code").alias("_sec_comp"),
-            F.col("mndp_code").alias("_sec_code"),
-            F.col("mndp_dept_code").alias("DEPARTMENT"),
-        )
-        .distinct()
-    )
+    sec = sections.select(
+        F.col("mndp_comp_code").alias("_sec_comp"),
+        F.col("mndp_code").alias("_sec_code"),
+        F.col("mndp_dept_code").alias("DEPARTMENT"),
+        *[c for c in sections.columns if not c.startswith("mndp_")],
+    ).distinct()
     eq = equipment.select(
         F.col("mneq_comp_code").alias("_eq_comp"),
         F.col("mneq_code").alias("_eq_code"),
@@ -177,7 +186,8 @@ def recheck_daily_report(
         F.col("mncw_end_time").alias("ACTION_TAKEN_DATE"),
         F.col("mncw_man_hours").alias("MAN_HOURS"),
         F.col("mncw_remarks").alias("REMARKS"),
-    ).distinct()
+        *[column.alias(name) for name, column in more.items()],
+    )
 
 
 def with_year_month(report: DataFrame) -> DataFrame:
@@ -277,6 +287,22 @@ def ok_report_for_requests(
     parameter matches nothing. The section test never multiplies rows. Names
     come from :func:`unique_name_lookup`.
     """
+    numbered = serial_number(
+        form_report_rows(work_orders, sections, equipment, checkpoints, requests),
+        order_cols=["_done_on", *OK_REPORT_COLUMNS[1:]],
+        partition_cols=["req_id"],
+    )
+    return numbered.select("req_id", *OK_REPORT_COLUMNS)
+
+
+def form_report_rows(
+    work_orders: DataFrame,
+    sections: DataFrame,
+    equipment: DataFrame,
+    checkpoints: DataFrame,
+    requests: DataFrame,
+) -> DataFrame:
+    """Rows of the OK form report of every request, not yet numbered."""
     req = requests.select(*REQUEST_COLUMNS)
     wo = work_orders.where(F.col("mncw_status") == F.lit(OK_STATUS)).select(
         "mncw_comp_code",
@@ -325,7 +351,7 @@ def ok_report_for_requests(
         & (F.col("mncw_mnec_chkpoint_code") == F.col("mnec_chkpoint_code")),
         "left",
     )
-    rows = named.select(
+    return named.select(
         F.col("req_id"),
         F.col("mncw_done_on").alias("_done_on"),
         F.col("mncw_work_order_no").alias("WORK_ORDER_NO"),
@@ -345,10 +371,6 @@ def ok_report_for_requests(
         F.col("mncw_man_hours").alias("MAN_HOURS"),
         F.col("mncw_remarks").alias("REMARKS"),
     )
-    numbered = serial_number(
-        rows, order_cols=["_done_on", *OK_REPORT_COLUMNS[1:]], partition_cols=["req_id"]
-    )
-    return numbered.select("req_id", *OK_REPORT_COLUMNS)
 
 
 def report_request(

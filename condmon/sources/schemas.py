@@ -71,6 +71,15 @@ CHECKPOINTS = _struct(
     ("mnec_chkpoint_desc", _S),
 )
 
+#: Check plan: how often a checkpoint is to be checked by a method.
+CHECK_PLAN = _struct(
+    ("mnef_comp_code", _S),
+    ("mnef_mneq_code", _S),
+    ("mnef_mnec_chkpoint_code", _S),
+    ("mnef_mncm_code", _S),
+    ("mnef_interval_days", LongType()),
+)
+
 #: Captured work order changes: capture order, capture time, operation, then
 #: the work order columns.
 INCREMENT = _struct(
@@ -99,6 +108,7 @@ SCHEMAS: dict[str, StructType] = {
     "mmat_mndp": SECTIONS,
     "mmat_mneq": EQUIPMENT,
     "mmat_mnec": CHECKPOINTS,
+    "mmat_mnef": CHECK_PLAN,
     "mncw_increment": INCREMENT,
     "recheck_requests": REQUESTS,
 }

@@ -20,6 +20,7 @@ TABLES = (
     "mmat_mndp",
     "mmat_mneq",
     "mmat_mnec",
+    "mmat_mnef",
     "mncw_increment",
     "recheck_requests",
 )
