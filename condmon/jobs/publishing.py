@@ -188,14 +188,17 @@ def recheck_report_reprocess(spark: SparkSession, data_dir: str, out_dir: str |
 def recheck_report_for_done_day(
     spark: SparkSession, data_dir: str, day=P.DONE_DAY, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the report, then republish only the rows of work done on ``day``."""
+    """Publish the report by month, then republish only the rows of work done on
+    ``day``; files of other months are not opened."""
     path = f"{_folder(spark, 'done-day', out_dir)}/recheck_daily_report"
-    report = reports.recheck_daily_report(*read_inputs(spark, data_dir), as_of=P.AS_OF)
-    table.replace(report, path)
+    report = _partitioned_report(spark, data_dir)
+    table.replace(report, path, YEAR_MONTH)
     start = F.lit(str(day)).cast("date").cast("timestamp_ntz")
-    on_day = (F.col("DONE_DATE") >= start) & (F.col("DONE_DATE") < start + F.expr("INTERVAL 1 DAY"))
+    year, month, _ = str(day).split("-")
+    in_month = (F.col("YEAR") == year) & (F.col("MONTH") == month)
+    on_day = in_month & (F.col("DONE_DATE") >= start) & (F.col("DONE_DATE") < start + F.expr("INTERVAL 1 DAY"))
     table.replace_where(report.where(on_day), path, on_day)
-    return table.read(spark, path).where(on_day)
+    return table.read(spark, path).where(on_day).drop(*YEAR_MONTH)
 
 
 def recheck_report_upsert_partitioned(
@@ -216,9 +219,13 @@ def recheck_report_upsert_partitioned(
 
 
 def recheck_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the incremental run adds to and removes from the daily report."""
+    """Rows the incremental run adds to and removes from the daily report.
+
+    Report rows carry their order's key, so only changed orders are compared.
+    """
     wo, sec, eq, cp = read_inputs(spark, data_dir)
     increment = read_table(spark, data_dir, "mncw_increment")
+    wo = changes.changed_orders(wo, increment)
     old = reports.recheck_daily_report(wo, sec, eq, cp, P.AS_OF)
     new = reports.recheck_daily_report(changes.merged_work_orders(wo, increment), sec, eq, cp, P.AS_OF)
     return changes.report_changes(old, new)

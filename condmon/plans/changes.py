@@ -40,6 +40,13 @@ def merged_work_orders(work_orders: DataFrame, increment: DataFrame) -> DataFram
     return upsert_rows(work_orders.select(*WORK_ORDER_COLUMNS), upsert_batch(increment), WORK_ORDER_KEY)
 
 
+def changed_orders(work_orders: DataFrame, increment: DataFrame) -> DataFrame:
+    """Work orders that share their key with a change, NULL counting as a value."""
+    keys = increment.select(*[F.col(k).alias(f"_{k}") for k in WORK_ORDER_KEY]).distinct()
+    company, number = (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in WORK_ORDER_KEY)
+    return work_orders.join(keys, company & number, "left_semi")
+
+
 def work_orders_as_of_capture(work_orders: DataFrame, increment: DataFrame, at) -> DataFrame:
     """Work orders as they stood at capture time ``at``."""
     return merged_work_orders(work_orders, changes_captured_by(increment, at))

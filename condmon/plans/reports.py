@@ -210,10 +210,6 @@ REQUEST_COLUMNS = [
     "req_run_at",
 ]
 
-#: Requests are broadcast to the work orders only up to this many rows; more
-#: requests are matched by an equi-join on company and done month instead.
-BROADCAST_REQUESTS = 100_000
-
 
 def _request_shops(requests: DataFrame, sections: DataFrame) -> DataFrame:
     """(req_id, shop) of the sections each request accepts on its run day."""
@@ -233,41 +229,31 @@ def _request_shops(requests: DataFrame, sections: DataFrame) -> DataFrame:
 def _match_requests(wo: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair each OK work order with every request whose filters it passes.
 
-    The company is the only equality; the date range and patterns are
-    per-request predicates. With a bounded number of requests they are
-    broadcast (company skew then costs nothing). Otherwise each request is
-    expanded over the months of its range and joined on (company, month).
+    A request is expanded over the months of its date range and joined on
+    company and month, so an order only meets requests for its own month.
     """
-    filters = (
-        (F.col("mncw_done_on") >= F.col("req_from_date"))
-        & (F.col("mncw_done_on") <= F.col("req_to_date"))
-        & sql_like_or_all(F.col("mncw_group"), F.col("req_group"))
-        & sql_like_or_all(F.col("_tech"), F.col("req_technique"))
+    done_month = F.trunc(F.col("mncw_done_on").cast("date"), "month")
+    months = F.sequence(
+        F.trunc(F.col("req_from_date").cast("date"), "month"),
+        F.trunc(F.col("req_to_date").cast("date"), "month"),
+        F.expr("INTERVAL 1 MONTH"),
     )
-    if requests.count() <= BROADCAST_REQUESTS:
-        return wo.join(
-            F.broadcast(requests), F.col("mncw_comp_code") == F.col("req_comp_code"), "inner"
-        ).where(filters)
-    months = requests.where(F.col("req_from_date") <= F.col("req_to_date")).withColumn(
-        "_req_month",
-        F.explode(
-            F.sequence(
-                F.trunc(F.col("req_from_date").cast("date"), "month"),
-                F.trunc(F.col("req_to_date").cast("date"), "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ),
+    by_month = requests.where(F.col("req_from_date") <= F.col("req_to_date")).withColumn(
+        "_req_month", F.explode(months)
     )
     return (
-        wo.withColumn("_wo_month", F.trunc(F.col("mncw_done_on").cast("date"), "month"))
-        .join(
-            months,
-            (F.col("mncw_comp_code") == F.col("req_comp_code"))
-            & (F.col("_wo_month") == F.col("_req_month")),
+        wo.join(
+            by_month,
+            (F.col("mncw_comp_code") == F.col("req_comp_code")) & (done_month == F.col("_req_month")),
             "inner",
         )
-        .where(filters)
-        .drop("_wo_month", "_req_month")
+        .where(
+            (F.col("mncw_done_on") >= F.col("req_from_date"))
+            & (F.col("mncw_done_on") <= F.col("req_to_date"))
+            & sql_like_or_all(F.col("mncw_group"), F.col("req_group"))
+            & sql_like_or_all(F.col("_tech"), F.col("req_technique"))
+        )
+        .drop("_req_month")
     )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from condmon.jobs import analytics, reports
+from condmon.plans.reports import form_report_rows
 
 
 def _plan(df) -> str:
@@ -49,3 +50,15 @@ def test_numbering_runs_without_python(spark, sf0001):
     plan = _plan(reports.recheck_ok_report(spark, sf0001))
     assert "Pandas" not in plan and "Arrow" not in plan and "Python" not in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_form_report_pushes_company_and_dates(spark, sf0001):
+    work_orders, *dimensions = reports.read_inputs(spark, sf0001)
+    rows = form_report_rows(work_orders, *dimensions, reports.form_request(spark))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        plan = _plan(rows)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for pushed in ("EqualTo(mncw_comp_code,K10)", "GreaterThanOrEqual(mncw_done_on,2023-", "LessThanOrEqual(mncw_done_on,2023-"):
+        assert pushed in plan

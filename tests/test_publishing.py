@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from condmon.jobs import publishing as J
+from condmon.plans import changes
 from condmon.plans.queries_sql import sql_for
 from condmon.sinks import table
 from condmon.sinks.refresh import OutputSpec, refresh_outputs, validate
+from condmon.sources import read_table
 from tests.conftest import assert_same_rows
 
 SQL_CHECKED = [
@@ -282,3 +284,23 @@ def test_sorted_part_files_concatenate_in_order(spark, sf0001):
     parts = write_text_parts(lines.select("line_no", "line"), folder)
     text = "".join(Path(p.replace("file:", "")).read_text() for p in parts).split("\n")[:-1]
     assert text == [r.line for r in lines.orderBy("line_no").collect()]
+
+
+def test_day_republication_keeps_files_of_other_months(spark, sf0001, tmp_path):
+    J.recheck_report_for_done_day(spark, sf0001, out_dir=str(tmp_path))
+    files = table.latest_version(spark, f"{tmp_path}/recheck_daily_report").files
+    written = {}
+    for f in files:
+        written.setdefault(f.split("/")[1], set()).add("YEAR=2024/MONTH=06" in f)
+    # One write holds the republished month alone, the other all other months.
+    assert sorted(map(sorted, written.values())) == [[False], [True]]
+
+
+def test_report_changes_compare_only_changed_orders(spark, sf0001):
+    orders = read_table(spark, sf0001, "mmat_mncw")
+    increment = read_table(spark, sf0001, "mncw_increment")
+    key = lambda r: (r.mncw_comp_code, r.mncw_work_order_no)
+    named = {key(r) for r in increment.select("mncw_comp_code", "mncw_work_order_no").collect()}
+    every = [key(r) for r in orders.collect()]
+    got = [key(r) for r in changes.changed_orders(orders, increment).collect()]
+    assert sorted(map(str, got)) == sorted(str(k) for k in every if k in named)
