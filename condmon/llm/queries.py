@@ -49,8 +49,8 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings(labels: DataFrame) -> DataFrame:
-    """Grades from the two labels of a document: 0 poor, 1 well written but toxic, 2 good."""
-    return labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+    """Grades from the two labels of a document: 0 toxic, 1 poor, 2 good."""
+    return labels.select("doc_id", ((1 - F.col("toxic")) * (1 + F.col("quality"))).alias("grade"))
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:

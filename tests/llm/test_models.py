@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +13,37 @@ from helpers import ODD_TEXTS, documents, words
 from pyspark.sql import functions as F
 
 from condmon.llm import attention_lm, grading, language_id
+from condmon.llm.queries import ratings
 
 
 def test_grades_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    ratings = labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
-    learned = ratings.where("doc_id % 3 != 0")
-    model = grading.learn_grades(docs, learned)
+    model = grading.learn_grades(docs, ratings(labels.where("doc_id % 3 != 0")))
     assert (np.diff(model.thresholds) > 0).all()
-    rest = grading.add_grades(docs, model).join(ratings.where("doc_id % 3 = 0"), "doc_id").collect()
-    good = [r.selected for r in rest if r.grade == 2]
-    poor = [r.selected for r in rest if r.grade == 0]
+    rest = grading.add_grades(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    good = [r.selected for r in rest if r.quality and not r.toxic]
+    poor = [r.selected for r in rest if not r.quality]
     assert sum(good) / len(good) >= 0.95
     assert sum(poor) / len(poor) <= 0.1
 
 
+def test_toxic_documents_are_not_selected(spark, sf001):
+    data = Path(sf001).with_name("sf0.1")
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
+    model = grading.learn_grades(docs, ratings(labels.where("doc_id % 3 != 0")))
+    rows = [(r, set(words(r.text))) for r in grading.add_grades(docs, model).collect()]
+    holders = {toxic: Counter(w for r, found in rows if r.toxic == toxic for w in found) for toxic in (0, 1)}
+    # Only insults are in so many toxic documents and in no other.
+    often = sum(r.toxic for r, _ in rows) / 10
+    insults = {w for w, n in holders[1].items() if n >= often and not holders[0][w]}
+    insulting = [r.selected for r, found in rows if r.doc_id % 3 == 0 and found & insults]
+    clean = [r.selected for r, _ in rows if r.doc_id % 3 == 0 and r.quality and not r.toxic]
+    assert len(insulting) > 50 and sum(insulting) / len(insulting) <= 0.1
+    assert sum(clean) / len(clean) >= 0.95
+
+
 def test_grades_of_odd_documents(spark):
     ratings = spark.createDataFrame([(5, 1), (6, 0), (0, 2), (99, 1), (3, None)], "doc_id long, grade int")
     docs = documents(spark, ODD_TEXTS)
