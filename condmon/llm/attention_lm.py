@@ -9,13 +9,14 @@ One attention layer reads windows of symbols. Windows overlap: each but the
 first of a text scores only its last ``STRIDE`` symbols, with those before as
 context, so every id is scored once. A symbol's probability is that of its class
 times that within the class; both start from how often symbols follow each other
-in all training texts, and attention to the earlier ones corrects them.
+in all training texts, and attention to the earlier ones corrects them. The
+attention weights are learned from all training texts too, in many tasks at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,12 @@ START = SYMBOLS
 WINDOW = 16
 STRIDE = 12
 WIDTH = 16
-#: Training documents from which the symbols are chosen and the attention weights
-#: learned, by a hash of their ids. All frequencies are counted over all
-#: training documents.
-LEARNED_DOCUMENTS = 1500
 WINDOWS_TOGETHER = 4096
+#: Rounds of learning, after each of which the weights of all tasks are averaged.
+#: Each round reads its own share of the training documents, or all of them if
+#: they hold fewer than ``FEW_IDS`` ids.
+ROUNDS = 8
+FEW_IDS = 2_000_000
 
 
 def subwords(texts: pa.Array, tokenizer_path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -161,55 +163,80 @@ def _log_sum(logits: np.ndarray) -> np.ndarray:
 def _errors(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Slope of the mean loss: probabilities less 1 at the target."""
     chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-    chance /= chance.sum(axis=1, keepdims=True)
+    chance /= (chance @ np.ones(chance.shape[1], np.float32))[:, None]
     chance[np.arange(len(target)), target] -= 1
     return chance / np.float32(len(target))
 
 
-def train(model: AttentionModel, texts: list[np.ndarray], steps: int = 600, batch: int = 192, seed: int = 4) -> None:
-    """Fit the weights to windows drawn from lists of ids, by Adam."""
-    texts = [np.concatenate([[START], model.symbol[t]]) for t in texts if len(t) > WINDOW]
-    if not texts:
-        return
+def train(
+    model: AttentionModel, slices: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.02, batch: int = 192, seed: int = 4
+) -> int:
+    """Fit the weights by Adam to every id of the texts, once; returns how many ids.
+
+    Each slice holds the ids of some texts, and how many each text has. Windows
+    of a slice are taken in random order.
+    """
     rng = np.random.default_rng(seed)
-    flat = np.concatenate(texts)
-    ends = np.cumsum([len(t) for t in texts])
-    starts = np.arange(len(flat) - WINDOW)
-    starts = starts[np.searchsorted(ends, starts, side="right") == np.searchsorted(ends, starts + WINDOW, side="right")]
     w = model.weights
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-    for step in range(1, steps + 1):
-        at = rng.choice(starts, batch)[:, None] + np.arange(WINDOW + 1)
-        windows, target = flat[at[:, :-1]], flat[at[:, 1:]].reshape(-1)
-        f = model.forward(windows)
-        hidden, before, of = f["hidden"].reshape(-1, WIDTH), windows.reshape(-1), target // INNER
-        by_class = _errors(hidden @ w["class"] + model.class_base[before], of)
-        back = by_class @ w["class"].T
-        gradients = {"class": hidden.T @ by_class, "inner": np.zeros_like(w["inner"])}
-        for k in np.unique(of):
-            rows = np.flatnonzero(of == k)
-            error = _errors(hidden[rows] @ w["inner"][k] + model.inner_base[before[rows], k], target[rows] % INNER)
-            error *= np.float32(len(rows) / len(of))
-            back[rows] += error @ w["inner"][k].T
-            gradients["inner"][k] = hidden[rows].T @ error
-        back = back.reshape(f["hidden"].shape)
-        value = f["links"].transpose(0, 2, 1) @ back
-        links = back @ f["value"].transpose(0, 2, 1)
-        links = f["links"] * (links - (links * f["links"]).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-        query, key = links @ f["key"], links.transpose(0, 2, 1) @ f["query"]
-        x = back + query @ w["query"].T + key @ w["key"].T + value @ w["value"].T
-        rows = f["x"].reshape(-1, WIDTH)
-        gradients["embed"] = np.zeros_like(w["embed"])
-        np.add.at(gradients["embed"], before, x.reshape(-1, WIDTH))
-        gradients["place"] = x.sum(axis=0)
-        for k, g in (("value", value), ("query", query), ("key", key)):
-            gradients[k] = rows.T @ g.reshape(-1, WIDTH)
-        rate = 0.02 * (1 - step / (steps + 1))
-        for k, g in gradients.items():
-            m, v = moments[k]
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w[k] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    step = learned = 0
+    for ids, counts in slices:
+        learned += len(ids)
+        begins = np.cumsum(counts) - counts
+        inputs = np.insert(model.symbol[ids], begins, START)
+        begins = begins + np.arange(len(counts))
+        windows = -(-counts // WINDOW)
+        text = np.repeat(np.arange(len(counts)), windows)
+        first = begins[text] + ragged_index(np.zeros(len(counts), np.int64), windows) * WINDOW
+        last = (begins + counts)[text]
+        order = rng.permutation(len(first))
+        for i in range(0, len(order), batch):
+            k = order[i : i + batch]
+            at = first[k][:, None] + np.arange(WINDOW)
+            there = at < last[k][:, None]
+            step += 1
+            found = _gradients(model, inputs[np.minimum(at, last[k][:, None])], there, inputs[at[there] + 1])
+            for name, g in found.items():
+                m, v = moments[name]
+                m += 0.1 * (g - m)
+                v += 0.01 * (g * g - v)
+                w[name] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    return learned
+
+
+def _gradients(model: AttentionModel, windows: np.ndarray, there: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    """Slopes of the mean loss over the places of the windows that are ``there``."""
+    w = model.weights
+    f = model.forward(windows)
+    hidden, before, of = f["hidden"][there], windows[there], target // INNER
+    by_class = _errors(hidden @ w["class"] + model.class_base[before], of)
+    errors = by_class @ w["class"].T
+    gradients = {"class": hidden.T @ by_class, "inner": np.zeros_like(w["inner"])}
+    order = np.argsort(of.astype(np.uint8), kind="stable")
+    ends = np.searchsorted(of[order], np.arange(CLASSES + 1))
+    for k in np.flatnonzero(np.diff(ends)):
+        rows = order[ends[k] : ends[k + 1]]
+        error = _errors(hidden[rows] @ w["inner"][k] + model.inner_base[before[rows], k], target[rows] % INNER)
+        error *= np.float32(len(rows) / len(of))
+        errors[rows] += error @ w["inner"][k].T
+        gradients["inner"][k] = hidden[rows].T @ error
+    back = np.zeros_like(f["hidden"])
+    back[there] = errors
+    value = f["links"].transpose(0, 2, 1) @ back
+    links = back @ f["value"].transpose(0, 2, 1)
+    links = f["links"] * (links - (links * f["links"]).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+    query, key = links @ f["key"], links.transpose(0, 2, 1) @ f["query"]
+    x = back + query @ w["query"].T + key @ w["key"].T + value @ w["value"].T
+    rows = f["x"].reshape(-1, WIDTH)
+    symbols = windows.reshape(-1).astype(np.uint16)
+    order = np.argsort(symbols, kind="stable")
+    new = np.flatnonzero(np.diff(symbols[order], prepend=np.uint16(START + 1)))
+    gradients["embed"] = np.zeros_like(w["embed"])
+    gradients["embed"][symbols[order[new]]] = np.add.reduceat(x.reshape(-1, WIDTH)[order], new)
+    gradients["place"] = x.sum(axis=0)
+    for k, g in (("value", value), ("query", query), ("key", key)):
+        gradients[k] = rows.T @ g.reshape(-1, WIDTH)
+    return gradients
 
 
 def add_ids(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "text") -> DataFrame:
@@ -238,36 +265,85 @@ def _together(rows: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         i = j
 
 
-def learn(encoded: DataFrame, id_col: str = "doc_id") -> AttentionModel:
-    """Fit a model to the column ``ids`` of :func:`add_ids`."""
-    chosen = encoded.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(LEARNED_DOCUMENTS)
-    rows = encoded.select(id_col, "ids").join(F.broadcast(chosen), id_col).collect()
-    texts = [np.frombuffer(r["ids"], np.uint32).astype(np.int64) for r in sorted(rows, key=lambda r: r[id_col])]
-    symbol = choose_symbols(np.bincount(np.concatenate([*texts, np.zeros(0, np.int64)]), minlength=1 << 16))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alone = np.zeros(len(symbol), np.int64)
+def _sums(encoded: DataFrame, totals: Callable[[Iterator[tuple[np.ndarray, np.ndarray]]], np.ndarray]) -> np.ndarray:
+    """Sum of the whole numbers that ``totals`` finds for the texts of each task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = totals(s for batch in batches for s in _together(batch.column(0)))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    # One row for each place at most.
+    found = encoded.select("ids").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    place, n = (found[c].to_numpy() for c in ("place", "n"))
+    total = np.zeros(place.max(initial=-1) + 1, np.int64)
+    total[place] = n
+    return total
+
+
+def _padded(values: np.ndarray, size: int) -> np.ndarray:
+    return np.pad(values, (0, max(size - len(values), 0)))
+
+
+def count_ids(encoded: DataFrame) -> np.ndarray:
+    """How often each id occurs."""
+
+    def totals(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        alone = np.zeros(1 << 16, np.int64)
+        for ids, _ in slices:
+            alone += np.bincount(ids, minlength=len(alone))
+        return alone
+
+    return _padded(_sums(encoded, totals), 1 << 16)
+
+
+def count_pairs(encoded: DataFrame, symbol: np.ndarray) -> np.ndarray:
+    """How often each symbol (column) follows each other one or the start (row)."""
+
+    def totals(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         pairs = np.zeros((SYMBOLS + 1) * SYMBOLS, np.int64)
-        for batch in batches:
-            for ids, n in _together(batch.column(0)):
-                alone += np.bincount(ids, minlength=len(alone))
-                found = symbol[ids]
-                before = np.concatenate([[START], found[:-1]])
-                before[np.cumsum(n) - n] = START
-                pairs += np.bincount(before * SYMBOLS + found, minlength=len(pairs))
-        for kind, total in enumerate((alone, pairs)):
-            used = np.flatnonzero(total)
-            columns = [pa.array(np.full(len(used), kind, np.int32)), pa.array(used), pa.array(total[used])]
-            yield pa.RecordBatch.from_arrays(columns, ["kind", "key", "n"])
-
-    # One row for each id and each pair of symbols at most.
-    counted = encoded.select("ids").mapInArrow(count, "kind int, key long, n long")
-    counted = counted.groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
-    kind, key, n = (counted[c].to_numpy() for c in ("kind", "key", "n"))
-    alone = np.bincount(key[kind == 0], n[kind == 0], len(symbol))
-    pairs = np.bincount(key[kind == 1], n[kind == 1], (SYMBOLS + 1) * SYMBOLS).reshape(SYMBOLS + 1, SYMBOLS)
-    model = AttentionModel.start(symbol, alone, pairs)
-    train(model, texts)
+        for ids, n in slices:
+            found = symbol[ids]
+            before = np.concatenate([[START], found[:-1]])
+            before[np.cumsum(n) - n] = START
+            pairs += np.bincount(before * SYMBOLS + found, minlength=len(pairs))
+        return pairs
+
+    return _padded(_sums(encoded, totals), (SYMBOLS + 1) * SYMBOLS).reshape(SYMBOLS + 1, SYMBOLS)
+
+
+def averaged_weights(encoded: DataFrame, model: AttentionModel, rate: float) -> dict[str, np.ndarray]:
+    """Train a copy of the model in each task, on all its texts; the mean of their
+    weights, in which each task counts by its number of ids."""
+    sent = encoded.sparkSession.sparkContext.broadcast(model)
+    # Sums of whole numbers don't depend on the order of the tasks.
+    scale = 1024
+
+    def totals(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        own = replace(sent.value, weights={k: v.copy() for k, v in sent.value.weights.items()})
+        n = train(own, slices, rate)
+        flat = np.concatenate([v.reshape(-1) for v in own.weights.values()]).astype(np.float64)
+        return np.append(n, np.rint(flat * n * scale).astype(np.int64))
+
+    shapes = {k: v.shape for k, v in model.weights.items()}
+    ends = np.cumsum([v.size for v in model.weights.values()])
+    total = _padded(_sums(encoded, totals), ends[-1] + 1)
+    if not total[0]:
+        return model.weights
+    parts = np.split((total[1:] / (total[0] * scale)).astype(np.float32), ends[:-1])
+    return {k: part.reshape(shape) for (k, shape), part in zip(shapes.items(), parts)}
+
+
+def learn(encoded: DataFrame, id_col: str = "doc_id") -> AttentionModel:
+    """Fit a model to the column ``ids`` of :func:`add_ids`, from all rows."""
+    ship_package(encoded.sparkSession)
+    ids = count_ids(encoded)
+    symbol = choose_symbols(ids)
+    model = AttentionModel.start(symbol, ids, count_pairs(encoded, symbol))
+    shares = ROUNDS if ids.sum() >= FEW_IDS else 1
+    for k in range(ROUNDS):
+        share = encoded.where(F.pmod(F.xxhash64(id_col), F.lit(shares)) == k % shares)
+        model.weights = averaged_weights(share, model, 0.02 * (1 - k / ROUNDS))
     return model
 
 

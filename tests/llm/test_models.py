@@ -69,7 +69,7 @@ def _small_model() -> attention_lm.AttentionModel:
     symbol = attention_lm.choose_symbols(rng.integers(0, 50, 600))
     shape = (attention_lm.SYMBOLS + 1, attention_lm.SYMBOLS)
     model = attention_lm.AttentionModel.start(symbol, rng.integers(0, 50, 600), rng.integers(0, 9, shape))
-    attention_lm.train(model, [rng.integers(0, 600, 200) for _ in range(5)], steps=3, batch=8)
+    attention_lm.train(model, [(rng.integers(0, 600, 1000), np.full(5, 200))], batch=22)
     return model
 
 
@@ -112,10 +112,28 @@ def test_attention_beats_frequencies_of_pairs():
     model = attention_lm.AttentionModel.start(symbol, ids, pairs)
     flat, counts = np.concatenate(texts[:5]), np.full(5, 180)
     before = model.score(flat, counts).sum()
-    attention_lm.train(model, texts[5:], steps=300, batch=64)
+    learned = (np.concatenate(texts[5:]), np.full(35, 180))
+    assert attention_lm.train(model, [learned] * 48, batch=64) == 48 * 35 * 180
     assert model.score(flat, counts).sum() > 0.8 * before
 
 
+def test_every_document_is_learned_from(spark):
+    """Ids that only few of many documents hold get symbols and weights of their own."""
+    numbers = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    common, rare = (np.tile(np.array(pair, np.uint32), 20).tobytes() for pair in ([5, 6], [7, 8]))
+    # The documents with rare ids come last by the hash of their number.
+    rows = [(number, rare if place >= 3990 else common) for place, number in enumerate(numbers)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids binary")
+    model = attention_lm.learn(encoded)
+    counts = np.bincount([5, 6, 7, 8], [79800, 79800, 200, 200], len(model.symbol))
+    own = model.symbol[[5, 6, 7, 8]]
+    assert sorted(own) == [0, 1, 2, 3]
+    assert (attention_lm.count_ids(encoded) == counts).all()
+    untrained = attention_lm.AttentionModel.start(model.symbol, counts, np.zeros((attention_lm.SYMBOLS + 1, attention_lm.SYMBOLS)))
+    moved = np.abs(model.weights["embed"] - untrained.weights["embed"]).max(axis=1)
+    assert (moved[own] > 1e-3).all()
+
+
 def test_unigram_scores(spark):
     texts = ODD_TEXTS + ["one two three", "three"]
     found = attention_lm.unigram_scores(documents(spark, texts), F.col("doc_id") % 4 == 1).collect()
