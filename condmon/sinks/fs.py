@@ -72,19 +72,6 @@ def create_new(spark: SparkSession, path: str, text: str) -> None:
         raise
 
 
-def join_files(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Write the bytes of ``parts``, in this order, to ``target``."""
-    copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-    out = filesystem(spark, target).create(_path(spark, target), True)
-    try:
-        for part in parts:
-            source = filesystem(spark, part).open(_path(spark, part))
-            copy(source, out, 1 << 20, False)
-            source.close()
-    finally:
-        out.close()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path``, replacing a previous version of that file."""
     out = filesystem(spark, path).create(_path(spark, path), True)

@@ -1,8 +1,9 @@
 """Plain text files from a DataFrame of numbered lines.
 
-Lines are sorted in parallel into part files in a staging folder made by this
-run. All parts of a file are then joined in order and moved into place, replacing
-an earlier file of the same name, so a rerun overwrites and never appends.
+Lines are put in order in parallel, as pieces of many lines. One task for each
+file then writes its pieces to a staging folder made by this run, and the file is
+moved into place, replacing an earlier file of the same name, so a rerun
+overwrites and never appends.
 """
 
 from __future__ import annotations
@@ -10,11 +11,14 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from condmon.sinks import fs
 
+#: Line numbers that a piece of a file spans.
+LINES_TOGETHER = 10_000
+
 
 def write_text_file(
     lines: DataFrame, target: str, order_col: str = "line_no", text_col: str = "line"
@@ -22,16 +26,27 @@ def write_text_file(
     """Write ``lines`` as one text file at ``target``, in ``order_col`` order."""
     spark = lines.sparkSession
     staging = f"{target}.staging-{uuid.uuid4().hex}"
-    _publish(spark, write_text_parts(lines, staging, order_col, text_col), target)
+    pieces = _pieces(lines.select(F.lit("").alias("_name"), order_col, text_col), order_col, text_col)
+    _write_whole(pieces.repartition(1).sortWithinPartitions("_piece").select("_text").write, staging)
+    (written,) = (f for f in fs.list_files(spark, staging) if fs.is_data_file(f))
+    fs.rename_replacing(spark, written, target)
     fs.delete_own(spark, staging)
     return target
 
 
-def _publish(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Put the joined parts in the place of ``target`` in one step."""
-    joined = f"{target}.joined-{uuid.uuid4().hex}"
-    fs.join_files(spark, parts, joined)
-    fs.rename_replacing(spark, joined, target)
+def _pieces(lines: DataFrame, order_col: str, text_col: str) -> DataFrame:
+    """The lines of each ``_name`` joined in order into numbered pieces."""
+    line = F.struct(F.col(order_col).alias("at"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return (
+        lines.groupBy("_name", F.floor(F.col(order_col) / LINES_TOGETHER).alias("_piece"))
+        .agg(F.array_sort(F.collect_list(line)).alias("_lines"))
+        .select("_name", "_piece", F.array_join("_lines.text", "\n").alias("_text"))
+    )
+
+
+def _write_whole(writer: DataFrameWriter, folder: str) -> None:
+    """Write text without starting a new file after a number of rows."""
+    writer.option("maxRecordsPerFile", 0).text(folder)
 
 
 def safe_name(text: str) -> str:
@@ -54,27 +69,17 @@ def write_text_files(
     """Write one text file per value of ``name_col`` into ``folder``, named by
     that value (letters, digits, ``_``, ``.`` and ``-`` only).
 
-    Lines are sorted by file and number over all tasks, so a large file is
-    written by several. Returns the written file paths.
+    Returns the written file paths.
     """
     spark = lines.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (
-        lines.withColumn("_name", safe_name_column(F.col(name_col)))
-        .repartitionByRange("_name", order_col)
-        .sortWithinPartitions("_name", order_col)
-        .select("_name", text_col)
-        .write.partitionBy("_name")
-        .text(staging)
-    )
-    parts: dict[str, list[str]] = {}
-    for part in (f for f in fs.list_files(spark, staging) if fs.is_data_file(f)):
-        parts.setdefault(re.search(r"/_name=([^/]*)/", part).group(1), []).append(part)
+    pieces = _pieces(lines.withColumn("_name", safe_name_column(F.col(name_col))), order_col, text_col)
+    ordered = pieces.repartition("_name").sortWithinPartitions("_name", "_piece").select("_name", "_text")
+    _write_whole(ordered.write.partitionBy("_name"), staging)
     written = []
-    for name, files in sorted(parts.items()):
-        # Part names start with the task's number and end with the file's.
-        written.append(f"{folder.rstrip('/')}/{name}")
-        _publish(spark, sorted(files), written[-1])
+    for part in sorted(f for f in fs.list_files(spark, staging) if fs.is_data_file(f)):
+        written.append(f"{folder.rstrip('/')}/{re.search(r'/_name=([^/]*)/', part).group(1)}")
+        fs.rename_replacing(spark, part, written[-1])
     fs.delete_own(spark, staging)
     return written
 

@@ -263,6 +263,31 @@ def test_request_export_files(spark, sf0001):
     assert len(files[0].read_text().split("\n")) - 1 == per_req[req_id]
 
 
+def test_tasks_write_whole_export_files(spark, monkeypatch):
+    from condmon.sinks import fs
+    from condmon.sinks.text import write_text_file, write_text_files
+
+    moved = []
+    rename = fs.rename_replacing
+    monkeypatch.setattr(fs, "rename_replacing", lambda spark, src, dst: (moved.append(src), rename(spark, src, dst)))
+    out = _scratch()
+    number = F.col("id") + 1
+    line = F.when(F.col("id") % 1000 != 5, F.concat(F.lit("line "), number.cast("string")))
+    name = F.when(F.col("id") % 50 == 0, "small 1").otherwise("large")
+    lines = spark.range(50_000).select(number.alias("line_no"), line.alias("line"), name.alias("name")).repartition(7)
+    expected = lambda rows: "".join(f"{r.line or ''}\n" for r in sorted(rows, key=lambda r: r.line_no))
+    rows = lines.collect()
+    assert write_text_files(lines, out, "name") == [f"{out}/large", f"{out}/small_1"]
+    assert Path(f"{out}/large").read_text() == expected([r for r in rows if r.name == "large"])
+    assert Path(f"{out}/small_1").read_text() == expected([r for r in rows if r.name == "small 1"])
+    write_text_file(lines, f"{out}/all")
+    assert Path(f"{out}/all").read_text() == expected(rows)
+    write_text_file(lines.limit(0), f"{out}/none")
+    assert Path(f"{out}/none").read_text() == ""
+    # The files of Spark's tasks are moved into place, not copied.
+    assert len(moved) == 4 and all(src.rsplit("/", 1)[1].startswith("part-") for src in moved)
+
+
 def test_publish_named_outputs(spark, sf0001):
     root = _scratch()
     specs = {"recheck_daily_report": OutputSpec(refresh_type="merge", merge_type="add_rows")}
