@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from condmon.llm import attention_lm, exact_dedup, grading, language_id, mixing, ngram_join, pieces, token_store
+from condmon.llm import (
+    attention_lm,
+    exact_dedup,
+    grading,
+    language_id,
+    line_rules,
+    mixing,
+    ngram_join,
+    pieces,
+    token_store,
+)
 from condmon.llm.stored import stored
 from condmon.workspace import new_work_dir
 
@@ -35,6 +45,12 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.link_documents(documents(spark, data_dir))
 
 
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, and whether its lines leave enough text."""
+    found = line_rules.clean_documents(documents(spark, data_dir).select("doc_id", "text"))
+    return found.select("doc_id", F.col("cleaned").dropFields("text").alias("c")).select("doc_id", "c.*")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tokens of all documents and read every document's back."""
     path = new_work_dir(spark, "tokens")
