@@ -48,7 +48,7 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether its lines leave enough text."""
     found = line_rules.clean_documents(documents(spark, data_dir).select("doc_id", "text"))
-    return found.select("doc_id", F.col("cleaned").dropFields("text").alias("c")).select("doc_id", "c.*")
+    return found.select("doc_id", "cleaned.*").drop("text")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
