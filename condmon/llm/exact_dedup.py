@@ -127,14 +127,15 @@ def find_copies(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    out = ("keep_id", "group_size", "kept")
-    others = [c for c in docs.columns if c not in (text_col, *out)]
+    replaced = (text_col.lower(), "keep_id", "group_size", "kept")
+    # Other columns travel in a struct, so that their names can't clash.
+    row = F.struct(*[c for c in docs.columns if c.lower() not in replaced]).alias("_row")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    marked = stored(docs.select(*others, fingerprint(F.col(text_col)).alias("_print")), "fingerprints")
-    groups = marked.groupBy("_print").agg(F.max(id_col).alias("_keep"), F.count(F.lit(1)).alias("_size"))
+    marked = stored(docs.select(row, F.col(id_col).alias("_id"), fingerprint(F.col(text_col)).alias("_print")), "fingerprints")
+    groups = marked.groupBy("_print").agg(F.max("_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
     groups = stored(groups.where("_size > 1"), "copies")
 
-    repeated = docs.select(F.col(id_col), text.alias("_text"), fingerprint(F.col(text_col)).alias("_print")).join(
+    repeated = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), fingerprint(F.col(text_col)).alias("_print")).join(
         groups.select("_print"), "_print", "left_semi"
     )
     compared = repeated.select("_print", F.posexplode(_pieces(F.col("_text"))).alias("_part", "_bytes")).distinct()
@@ -145,17 +146,17 @@ def find_copies(
     else:
         # Different texts with one fingerprint: group these by the text itself.
         apart = repeated.join(clashes, "_print", "left_semi")
-        by_text = apart.groupBy("_text").agg(F.max(id_col).alias("_keep"), F.count(F.lit(1)).alias("_size"))
-        told = apart.join(by_text, "_text").select(id_col, "_keep", "_size")
+        by_text = apart.groupBy("_text").agg(F.max("_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
+        told = apart.join(by_text, "_text").select("_id", "_keep", "_size")
         found = marked.join(clashes, "_print", "left_anti").join(groups, "_print", "left").unionByName(
-            marked.join(told, id_col)
+            marked.join(told, "_id")
         )
-    keep = F.coalesce("_keep", F.col(id_col))
+    keep = F.coalesce("_keep", "_id")
     return found.select(
-        *others,
+        "_row.*",
         keep.alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col(id_col)).alias("kept"),
+        (keep == F.col("_id")).alias("kept"),
     )
 
 

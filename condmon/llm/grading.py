@@ -125,11 +125,11 @@ def _packed_features(text: Column) -> Column:
 def learn_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
     """Learn from ``ratings`` (id and integer ``grade`` from 0).
 
-    At most ``RATED_DOCUMENTS`` are used. Ratings without a grade or a document
-    don't count; without any ratings all texts get the highest grade.
+    At most ``RATED_DOCUMENTS`` are used. Ratings without a document, without a
+    grade or with a negative one don't count; without any ratings all texts get the highest grade.
     """
     ship_package(docs.sparkSession)
-    chosen = ratings.where("grade IS NOT NULL").select(id_col, "grade").orderBy(F.xxhash64(id_col), id_col).limit(RATED_DOCUMENTS)
+    chosen = ratings.where("grade >= 0").select(id_col, "grade").orderBy(F.xxhash64(id_col), id_col).limit(RATED_DOCUMENTS)
     rated = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
     rows = rated.select(id_col, "grade", _packed_features(F.col(text_col)).alias("f")).collect()
     rows.sort(key=lambda r: r[0])

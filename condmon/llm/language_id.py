@@ -78,6 +78,8 @@ class LanguageModel:
 
     def predict(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of the likeliest language, its probability, and that of the second."""
+        if not self.languages:
+            return np.zeros(len(shares), np.int64), np.zeros(len(shares)), np.zeros(len(shares))
         margins = shares @ self.weights + self.bias
         loss = np.logaddexp(0, -margins[:, None, :] * self.code).sum(axis=2)
         chance = np.exp(loss.min(axis=1, keepdims=True) - loss)
@@ -116,7 +118,9 @@ def _packed(text: Column) -> Column:
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn the languages of ``docs``; rows without text or language don't count.
 
-    There must be at least one language, and their number must be small.
+    Up to ``DOCUMENTS_PER_LANGUAGE`` documents of each language are learned from,
+    about, chosen by a hash of their ids. The number of languages must be small.
+    Without any, every text is undetermined.
     """
     ship_package(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -131,7 +135,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .collect()
     )
     if not rows:
-        raise ValueError("no document has a text and a language")
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
     rows.sort(key=lambda r: r[0])
     languages = sorted({r["_lang"] for r in rows})
     shares = np.stack([np.frombuffer(r["shares"], np.float16) for r in rows]).astype(np.float32)

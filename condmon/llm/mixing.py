@@ -37,8 +37,11 @@ def word_count(text: Column) -> Column:
 
 
 def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take so that their words come closest
-    to ``budget`` from below: exactly, unless no such choice exists."""
+    """How many documents of each size to take for ``budget`` words, never more.
+
+    All sizes first give their share of the budget, rounded down. The documents
+    that are left then fill the rest as closely as possible.
+    """
     total = int((sizes * counts).sum())
     if total <= budget or total == 0:
         return counts.copy()
@@ -183,5 +186,6 @@ def mix(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """``docs`` with each row as often as :func:`mix` takes it, other rows left out."""
     plan = mix(docs, id_col=id_col, **settings).select(id_col, F.col("copies").alias("_copies"))
-    rows = docs.join(stored(plan.where("_copies > 0"), "copies"), id_col)
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    plan = stored(plan.where("_copies > 0").withColumnRenamed(id_col, "_id"), "copies")
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id")).join(plan, "_id")
+    return rows.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("_row.*")

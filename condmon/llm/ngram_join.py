@@ -30,8 +30,9 @@ from condmon.llm.flat import mix, ragged_index, row_slices, shingle_hashes, word
 from condmon.llm.shipping import ship_package
 from condmon.llm.stored import stored
 
-#: Sets compared in one tile; larger blocks are cut.
+#: Sets, and shingles in them, in each half of a tile; larger blocks are cut.
 TILE_ROWS = 2000
+TILE_SHINGLES = 500_000
 BITMAP_BITS = 8192
 
 
@@ -171,10 +172,13 @@ def _links(percent: int):
 def _blocks(rows: DataFrame, sets: DataFrame, same: DataFrame, size: int, percent: int) -> DataFrame:
     """``(id, block)`` of the sets that may have a link."""
     first = rows.select("id", F.explode(_first_shingles(F.col("text"), size, percent)).alias("shingle"))
-    shared = first.groupBy("shingle").count().where("count > 1").select("shingle")
+    # Each aggregate is written before it is joined: a frequent shingle is then
+    # split over several tasks.
+    shared = stored(first.groupBy("shingle").count().where("count > 1").select("shingle"), "repeated-shingles")
     found = first.join(shared, "shingle").join(same, "id", "left").select(F.coalesce("one", "id").alias("id"), "shingle")
     found = stored(found.distinct(), "shared-shingles")
     counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
+    counts = stored(counts, "shingle-counts")
     own = Window.partitionBy("id")
     need = F.lit(1) + F.floor(F.ceil(F.col("n") * percent / 100) / 10)
     kept = (
@@ -186,14 +190,16 @@ def _blocks(rows: DataFrame, sets: DataFrame, same: DataFrame, size: int, percen
         .select("id", "shingle")
     )
     kept = stored(kept, "rare-shingles")
-    stars = kept.join(kept.groupBy("shingle").agg(F.min("id").alias("first")), "shingle").select("id", "first")
+    firsts = stored(kept.groupBy("shingle").agg(F.min("id").alias("first")), "first-sets")
+    stars = kept.join(firsts, "shingle").select("id", "first")
     return components(stars.where("id != first")).select(F.col("node").alias("id"), F.col("component").alias("block"))
 
 
 def _tiles(candidates: DataFrame, percent: int) -> DataFrame:
     """Send each set to the tiles in which it meets all sets of similar size."""
-    sizes = candidates.groupBy("block").agg(F.count(F.lit(1)).alias("rows"))
-    large = F.col("rows") > TILE_ROWS
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int")
+    sizes = candidates.groupBy("block").agg(parts.alias("parts"))
+    large = F.col("parts") > 1
     # Sizes of linked sets differ by less than one band.
     band = F.when(large, F.floor(F.log("n") / float(np.log(100.0 / percent * 1.001)))).otherwise(0).cast("int")
     homes = F.when(large, F.array("home", F.col("home") + 1)).otherwise(F.array("home"))
@@ -203,7 +209,7 @@ def _tiles(candidates: DataFrame, percent: int) -> DataFrame:
         .withColumn("band", F.explode(homes))
         .withColumn("guest", F.col("band") != F.col("home"))
     )
-    counts = banded.groupBy("block", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("chunks"))
+    counts = banded.groupBy("block", "band").agg(parts.alias("chunks"))
     return (
         banded.join(counts, ["block", "band"])
         .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))

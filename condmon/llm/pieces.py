@@ -27,7 +27,7 @@ from condmon.llm.flat import flat_bytes, ragged_index, row_slices
 from condmon.llm.shipping import ship_package
 
 #: Bytes of text whose different words are encoded together.
-TEXT_TOGETHER = 4 << 20
+TEXT_TOGETHER = 1 << 20
 
 #: Rank of pairs that don't merge.
 _NONE = np.int32(2**31 - 1)

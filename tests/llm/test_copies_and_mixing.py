@@ -86,20 +86,32 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert ngram_join.one_of_each_group(documents(spark, texts)).count() == len(groups)
 
 
-def test_budget_is_met_exactly_when_possible():
+def test_rest_of_the_budget_is_filled_as_closely_as_possible():
     rng = np.random.default_rng(2)
-    for _ in range(200):
+    for _ in range(300):
         sizes = np.unique(rng.integers(0, 40, 6))
         counts = rng.integers(1, 4, len(sizes))
-        reachable = {0}
-        for size, n in zip(sizes.tolist(), counts.tolist()):
-            reachable = {r + k * size for r in reachable for k in range(n + 1)}
         budget = int(rng.integers(0, sum(sizes * counts) + 5))
         taken = mixing.fill_budget(sizes, counts, budget)
-        assert (taken >= 0).all() and (taken <= counts).all()
-        assert (taken * sizes).sum() <= budget
-        if len(sizes) > 4 and budget in reachable and 1 in sizes:
-            assert budget - (taken * sizes).sum() <= 40
+        share = np.minimum(counts, counts * budget // max(1, int((sizes * counts).sum())))
+        assert (taken >= share).all() and (taken <= counts).all()
+        reachable = {int((share * sizes).sum())}
+        for size, n in zip(sizes.tolist(), (counts - share).tolist()):
+            reachable = {r + k * size for r in reachable for k in range(n + 1)}
+        assert (taken * sizes).sum() == max(r for r in reachable if r <= budget)
+
+
+def test_columns_with_clashing_names_stay(spark):
+    names = ["doc_id", "text", "source", "Kept", "_size", "_copies", "_copy", "_row", "_id", "_print"]
+    rows = [(i, "same text" if i % 2 else f"text {i}", "s", *range(i, i + 7)) for i in range(6)]
+    docs = spark.createDataFrame(rows, names)
+    assert sorted(exact_dedup.drop_copies(docs).collect()) == sorted(r for r in rows if r[0] in (0, 2, 4, 5))
+    found = exact_dedup.find_copies(docs)
+    assert found.columns == ["doc_id", "source", *names[4:], "keep_id", "group_size", "kept"]
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found.collect()} == {
+        (i, 5 if i % 2 else i, 3 if i % 2 else 1) for i in range(6)
+    }
+    assert set(map(tuple, mixing.mixed_documents(docs).collect())) == set(rows)
 
 
 def test_mix_meets_targets(spark):

@@ -146,3 +146,52 @@ def test_unigram_scores(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
+
+
+def test_fitted_grades_are_the_most_likely():
+    # Made-up texts of three features each, graded by how many low features they hold.
+    rng = np.random.default_rng(7)
+    lists = [np.sort(rng.choice(12, 3, replace=False)) for _ in range(400)]
+    grades = np.array([min(2, int((x < 5).sum() + rng.integers(0, 2))) for x in lists])
+    at = np.arange(0, 1201, 3)
+    model = grading.fit(np.concatenate(lists), at, grades, steps=1500)
+
+    def likelihood(weights, thresholds):
+        total = 0.0
+        for x, grade in zip(lists, grades):
+            above = [1.0, *(1 / (1 + math.exp(t - sum(weights[x]))) for t in thresholds), 0.0]
+            total += math.log(above[grade] - above[grade + 1])
+        return total / len(lists) - 1e-3 / 2 * sum(w * w for w in weights)
+
+    weights, thresholds = np.array(model.weights[:12], float), np.array(model.thresholds, float)
+    best = likelihood(weights, thresholds)
+    for values in (weights, thresholds):
+        for i in range(len(values)):
+            for step in (-0.3, 0.3):
+                values[i] += step
+                assert likelihood(weights, thresholds) < best
+                values[i] -= step
+
+
+def test_nearest_codeword_is_chosen():
+    rng = np.random.default_rng(8)
+    code = language_id.codewords(5)
+    model = language_id.LanguageModel(list("abcde"), code, rng.normal(size=(9, code.shape[1])), rng.normal(size=code.shape[1]))
+    shares = rng.normal(size=(40, 9))
+    best, chance, second = model.predict(shares)
+    for row, found, p, q in zip(shares, best, chance, second):
+        bits = [sum(row * model.weights[:, b]) + model.bias[b] for b in range(code.shape[1])]
+        loss = [sum(math.log1p(math.exp(-c * bit)) for c, bit in zip(word, bits)) for word in code]
+        likely = sorted((math.exp(-x) / sum(math.exp(-y) for y in loss) for x in loss), reverse=True)
+        assert found == loss.index(min(loss))
+        assert math.isclose(p, likely[0], rel_tol=1e-6) and math.isclose(q, likely[1], rel_tol=1e-6)
+
+
+def test_nothing_to_learn_from(spark):
+    docs = documents(spark, ODD_TEXTS)
+    nothing = language_id.learn_languages(docs.limit(0), lang_col="source")
+    assert {tuple(r) for r in language_id.identify(docs, nothing).select("lang_pred", "score").collect()} == {("und", 0.0)}
+    assert language_id.identify(docs.limit(0), nothing).count() == 0
+    bad = spark.createDataFrame([(3, -1), (4, 1), (5, 0)], "doc_id long, grade int")
+    model = grading.learn_grades(docs, bad)
+    assert grading.add_grades(docs.limit(0), model).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import xxhash
 from helpers import ODD_TEXTS
 from pyspark.sql import functions as F
 
@@ -77,3 +78,20 @@ def test_fingerprints_follow_texts(spark):
     apart = lambda a, b: ((found[a] ^ found[b]) & ((1 << 64) - 1)).bit_count()
     assert apart(0, 3) == 0 and apart(0, 1) < 12 < apart(0, 2)
     assert found[4] == found[5] == found[6]
+
+
+def test_fingerprint_bits_equal_plain_python(spark):
+    def fingerprint(text):
+        votes = [0] * 64
+        for word in set((text or "").lower().split()):
+            bits = xxhash.xxh64_intdigest(word.encode(), seed=42)
+            for i in range(64):
+                votes[i] += min(len(word), simhash.MOST_WEIGHT) * (1 if bits >> i & 1 else -1)
+        value = sum(1 << i for i in range(64) if votes[i] > 0)
+        return value - (1 << 64) if value >> 63 else value
+
+    texts = ["one two three", "Two TWO one", "é 日本語 " + "long" * 9, "", None, "a b c d e f g h"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.fingerprint for r in simhash.add_fingerprints(rows).collect()} == {
+        i: fingerprint(t) for i, t in enumerate(texts)
+    }
