@@ -86,7 +86,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     model = language_id.learn_languages(docs.where(~held_out(4)))
     found = language_id.identify(docs.select("doc_id", "text"), model).drop("text")
-    return found.withColumn("held_out", held_out(4))
+    return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +96,5 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = stored(attention_lm.add_ids(docs).withColumn("held_out", held_out(7)), "subwords")
     model = spark.sparkContext.broadcast(attention_lm.learn(encoded.where("NOT held_out")))
     scored = encoded.select("doc_id", "held_out", attention_lm.score(F.col("ids"), model).alias("score"))
-    return scored.join(attention_lm.unigram_scores(docs, held_out(7)), "doc_id")
+    counted = scored.join(attention_lm.unigram_scores(docs, held_out(7)), "doc_id")
+    return counted.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
