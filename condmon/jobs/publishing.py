@@ -154,7 +154,7 @@ def recheck_report_restart(spark: SparkSession, data_dir: str, out_dir: str | No
     except RunStopped:
         pass
     live = table.latest_version(spark, report_path)
-    if live.number != first.number or live.files != first.files:
+    if live != first:
         raise RuntimeError("a stopped run changed the published report")
     _run_incremental(spark, data_dir, folder)
     return table.read(spark, report_path)

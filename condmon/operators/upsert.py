@@ -37,10 +37,23 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     stored_unkeyed = stored.where(~has_key)
 
     b = batch.select(F.lit(True).alias("_b"), *[F.col(c).alias(f"_b_{c}") for c in cols])
-    joined = stored_keyed.join(b, _all([F.col(k) == F.col(f"_b_{k}") for k in keys]), "full")
+    match = _all([F.col(k) == F.col(f"_b_{k}") for k in keys])
     hit = F.col("_b").isNotNull()
-    merged = joined.select(*[F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
-    return stored_unkeyed.unionByName(merged)
+    merged = stored_keyed.join(b, match, "left").select(
+        *[F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    )
+    return stored_unkeyed.unionByName(merged).unionByName(_unmatched(stored_keyed, b, match, keys, cols))
+
+
+def _unmatched(stored: DataFrame, batch: DataFrame, match, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` (columns named ``_b_...``) whose key no stored row has.
+
+    Only keys of ``stored`` are read, and reduced to those of the batch first. So
+    a small batch is sent to the stored rows, which are neither sorted nor moved.
+    """
+    batch_keys = batch.select(*[f"_b_{k}" for k in keys])
+    found = stored.select(*keys).join(batch_keys, match, "left_semi").distinct()
+    return batch.join(found, match, "left_anti").select(*[F.col(f"_b_{c}").alias(c) for c in cols])
 
 
 def upsert_by_sequence(
@@ -69,9 +82,8 @@ def upsert_by_sequence(
 
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
     match = _all([F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
-    joined = candidates.withColumn("_c", F.lit(True)).join(b, match, "full")
-    newer = F.col(f"_b_{seq}").isNotNull() & (
-        F.col("_c").isNull() | F.col(seq).isNull() | (F.col(f"_b_{seq}") > F.col(seq))
+    newer = F.col(f"_b_{seq}").isNotNull() & (F.col(seq).isNull() | (F.col(f"_b_{seq}") > F.col(seq)))
+    merged = candidates.join(b, match, "left").select(
+        *[F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
     )
-    merged = joined.select(*[F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
-    return fixed.unionByName(merged)
+    return fixed.unionByName(merged).unionByName(_unmatched(candidates, b, match, keys, cols))

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -54,22 +53,12 @@ def is_data_file(path: str) -> bool:
     return not name.startswith(("_", ".")) and not name.endswith(".crc")
 
 
-def create_new(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to a file that must not exist yet.
-
-    The text is written under another name first, so the file appears complete
-    or not at all. Raises ``FileExistsError`` if the file exists.
-    """
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to ``path`` so that the file appears complete or not at all."""
     folder, name = path.rsplit("/", 1)
     written = f"{folder}/.{name}-{uuid.uuid4().hex}"
     write_text(spark, written, text)
-    try:
-        _rename(spark, written, path, "NONE")
-    except Py4JJavaError as exc:
-        if exists(spark, path):
-            delete_own(spark, written)
-            raise FileExistsError(path) from exc
-        raise
+    rename_replacing(spark, written, path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

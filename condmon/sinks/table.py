@@ -2,36 +2,36 @@
 
 A table at ``path`` is laid out as::
 
-    data/write_id=<id>/[<partition>=<value>/...]part-*.parquet   immutable files
-    _commits/<version>.json    one file per version, created once, never rewritten
-    _symlink_format_manifest/manifest   the current version's files, for outside readers
-
-Every write puts new files into a fresh ``write_id`` folder and then
-publishes a new version by creating the next commit file, which lists the
-files that make up the table from then on. Readers read exactly the files of
-the latest commit, so a run that stops while writing leaves the live table
-complete; a rerun starts over with a new folder. Nothing is ever deleted:
-files of replaced versions stay until an operator removes them.
-
-Creating the commit file fails if another writer created the same version
-first, so two writers cannot both publish on top of the same version. On
-object stores without atomic create-if-absent only one writer may run.
+    data/write_id=<id>/[<partition>=<value>/...]part-*.parquet   immutable data files
+    files/part-*.parquet       table ``(version, file)``: the files each version adds
+    _commits/<version>.json    one small file per version, created once
+    _symlink_format_manifest/manifest   a version's files, for outside readers
+
+Every write puts new data files into a fresh ``write_id`` folder, adds their names
+to ``files``, and then publishes a new version by creating its commit file. An
+append only adds names; other writes list all files of the new version, which
+starts over with them (its ``base``). So the cost of an append doesn't grow with
+the table. Readers read exactly the files of the latest version, so a run that
+stops while writing leaves the live table complete; a rerun starts over. Nothing
+is ever deleted: files of replaced versions stay until an operator removes them.
+One writer at a time may write a table.
 
 Operations mirror the refresh modes of the reports: replace (optionally
-partitioned), append, upsert by key and replace-where rewrite only what they
-must; upsert and replace-where rewrite only the files holding affected rows.
+partitioned), append, upsert by key and replace-where. Upsert and replace-where
+rewrite only the files holding affected rows.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +44,20 @@ WRITE_ID = "write_id"
 FILE_COL = "_file"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published the same version first."""
+FILE_LIST = "version long, file string"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published version of a table."""
+    """One published version of a table.
+
+    Its files are those that the versions from ``base`` on have added, but for the
+    numbers in ``stopped``, whose runs ended before they were published.
+    """
 
     number: int
-    files: tuple[str, ...]
+    base: int
+    stopped: tuple[int, ...]
     partition_columns: tuple[str, ...]
     schema: StructType
     operation: str = ""
@@ -73,7 +77,8 @@ def latest_version(spark: SparkSession, path: str) -> Version | None:
     doc = json.loads(fs.read_text(spark, f"{path}/_commits/{last}"))
     return Version(
         number=doc["version"],
-        files=tuple(doc["files"]),
+        base=doc["base"],
+        stopped=tuple(doc["stopped"]),
         partition_columns=tuple(doc["partition_columns"]),
         schema=StructType.fromJson(doc["schema"]),
         operation=doc.get("operation", ""),
@@ -86,8 +91,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return latest_version(spark, path) is not None
 
 
-def _absolute(path: str, rel: str) -> str:
-    return f"{path}/{rel}"
+def file_list(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    """The data files of a version, relative to the table, in a column ``file``."""
+    listed = spark.read.schema(FILE_LIST).parquet(f"{path}/files")
+    own = F.col("version").between(version.base, version.number) & ~F.col("version").isin(*version.stopped)
+    return listed.where(own).select("file")
+
+
+def _names(files: DataFrame) -> list[str]:
+    # Spark's reader takes the files to open as a list of paths.
+    return [r.file for r in files.collect()]
 
 
 def current_files(spark: SparkSession, path: str) -> list[str]:
@@ -96,7 +109,7 @@ def current_files(spark: SparkSession, path: str) -> list[str]:
     if v is None:
         return []
     root = fs.qualify(spark, path)
-    return [_absolute(root, f) for f in v.files]
+    return [f"{root}/{name}" for name in _names(file_list(spark, path, v))]
 
 
 def _read_schema(v: Version) -> StructType:
@@ -122,28 +135,30 @@ def read(
     v = latest_version(spark, path)
     if v is None:
         raise FileNotFoundError(f"no published table at {path}")
+    names = _names(file_list(spark, path, v))
+    if partitions:
+        names = [name for name in names if _in_partitions(name, partitions)]
+    return _read_files(spark, path, v, names, with_file)
+
+
+def _read_files(spark: SparkSession, path: str, v: Version, names: Sequence[str], with_file: bool = False) -> DataFrame:
     root = fs.qualify(spark, path)
     cols = [f.name for f in v.schema.fields]
-    if partitions:
-        v = Version(
-            v.number,
-            tuple(f for f in v.files if _in_partitions(f, partitions)),
-            v.partition_columns,
-            v.schema,
-            v.operation,
-            v.extra,
-        )
-    if not v.files:
+    if not names:
         empty = spark.createDataFrame([], v.schema)
         return empty.withColumn(FILE_COL, F.lit(None).cast("string")) if with_file else empty
     df = (
         spark.read.schema(_read_schema(v))
         .option("basePath", f"{root}/data")
-        .parquet(*[_absolute(root, f) for f in v.files])
+        .parquet(*[f"{root}/{name}" for name in names])
     )
-    if with_file:
-        return df.select(*cols, F.col("_metadata.file_path").alias(FILE_COL))
-    return df.select(*cols)
+    return df.select(*cols, _relative().alias(FILE_COL)) if with_file else df.select(*cols)
+
+
+def _relative() -> Column:
+    """Each row's data file, relative to the table; Spark gives it in URL encoding."""
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.concat(F.lit(f"data/{WRITE_ID}="), F.substring_index(F.url_decode(encoded), f"/data/{WRITE_ID}=", -1))
 
 
 def _in_partitions(rel_file: str, partitions: dict[str, Sequence[str]]) -> bool:
@@ -151,8 +166,8 @@ def _in_partitions(rel_file: str, partitions: dict[str, Sequence[str]]) -> bool:
     return all(parts.get(c) in {str(x) for x in values} for c, values in partitions.items())
 
 
-def _write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> list[str]:
-    """Write ``df`` into a fresh write folder; return file paths relative to the table."""
+def _write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Write ``df`` into a fresh write folder; return its ``file`` names relative to the table."""
     spark = df.sparkSession
     root = fs.qualify(spark, path)
     write_id = uuid.uuid4().hex
@@ -167,40 +182,49 @@ def _write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> list[
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     files = [f for f in fs.list_files(spark, target) if fs.is_data_file(f)]
-    return [f[len(root) + 1 :] for f in files]
+    return spark.createDataFrame([(f[len(root) + 1 :],) for f in files], "file string").coalesce(1)
 
 
 def _commit(
     spark: SparkSession,
     path: str,
     previous: Version | None,
-    files: Sequence[str],
+    files: DataFrame,
     partition_by: Sequence[str],
     schema: StructType,
     operation: str,
     extra: dict | None = None,
+    adds: bool = False,
 ) -> Version:
-    number = 0 if previous is None else previous.number + 1
+    """Publish a version with ``files``; with ``adds``, besides those of ``previous``."""
+    last = -1 if previous is None else previous.number
+    # A run that stopped before its commit may have listed files under these numbers.
+    listed = fs.exists(spark, f"{path}/files/_SUCCESS")
+    left = spark.read.schema(FILE_LIST).parquet(f"{path}/files").where(F.col("version") > last) if listed else None
+    stopped = sorted(r.version for r in left.select("version").distinct().collect()) if left is not None else []
+    number = max([last, *stopped]) + 1
+    files.select(F.lit(number).cast("long").alias("version"), "file").write.mode("append").parquet(f"{path}/files")
     doc = {
         "version": number,
+        "base": previous.base if adds else number,
+        "stopped": [*previous.stopped, *stopped] if adds else [],
         "operation": operation,
         "committed_at": time.time(),
-        "files": list(files),
         "partition_columns": list(partition_by),
         "schema": json.loads(schema.json()),
         "extra": extra or {},
     }
     fs.mkdirs(spark, f"{path}/_commits")
-    try:
-        fs.create_new(spark, f"{path}/_commits/{_commit_name(number)}", json.dumps(doc))
-    except FileExistsError as exc:
-        raise ConcurrentWriteError(f"version {number} of {path} was published by another writer") from exc
-    write_manifest(spark, path)
+    fs.write_whole(spark, f"{path}/_commits/{_commit_name(number)}", json.dumps(doc))
     return latest_version(spark, path)
 
 
 def write_manifest(spark: SparkSession, path: str) -> str:
-    """Write the current version's data files, one qualified path per line."""
+    """Write the current version's data files, one qualified path per line.
+
+    Readers other than this library find the table by it. Every write but an
+    append with ``manifest=False`` does this on its own.
+    """
     target = f"{path}/_symlink_format_manifest/manifest"
     fs.write_text(spark, target, "\n".join(current_files(spark, path)) + "\n")
     return target
@@ -234,11 +258,17 @@ def replace(
     files = _write_files(df, path, partition_by)
     if before_commit is not None:
         before_commit()
-    return _commit(spark, path, previous, files, partition_by, df.schema, "replace", extra)
+    version = _commit(spark, path, previous, files, partition_by, df.schema, "replace", extra)
+    write_manifest(spark, path)
+    return version
+
 
+def append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, manifest: bool = True) -> Version:
+    """Add the rows of ``df`` as new files; existing files stay as they are.
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> Version:
-    """Add the rows of ``df`` as new files; existing files stay as they are."""
+    The manifest for outside readers names all files again. Where many small
+    appends follow each other, leave it out and call :func:`write_manifest` once.
+    """
     spark = df.sparkSession
     previous = latest_version(spark, path)
     if previous is None:
@@ -248,34 +278,25 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] | None = None)
         raise ValueError(f"table is partitioned by {previous.partition_columns}, not {parts}")
     df = df.select(*[f.name for f in previous.schema.fields])
     files = _write_files(df, path, parts)
-    return _commit(spark, path, previous, [*previous.files, *files], parts, previous.schema, "append")
+    version = _commit(spark, path, previous, files, parts, previous.schema, "append", adds=True)
+    if manifest:
+        write_manifest(spark, path)
+    return version
 
 
-def rewrite_files(
-    spark: SparkSession,
-    path: str,
-    previous: Version,
-    affected: set[str],
-    new_rows: DataFrame,
-    operation: str,
-    extra: dict | None = None,
-) -> Version:
+def _rewrite_files(path: str, previous: Version, affected: DataFrame, new_rows: DataFrame, operation: str) -> Version:
     """Publish a version in which the ``affected`` files of ``previous`` are
     replaced by new files holding ``new_rows``; all other files are kept."""
-    root = fs.qualify(spark, path)
-    # Spark names the files of rows in URL encoding.
-    plain = {unquote(f) for f in affected}
-    kept = [f for f in previous.files if _absolute(root, f) not in plain]
-    files = _write_files(new_rows, path, previous.partition_columns)
-    return _commit(
-        spark, path, previous, [*kept, *files], previous.partition_columns, previous.schema,
-        operation, extra,
-    )
+    spark = new_rows.sparkSession
+    kept = file_list(spark, path, previous).join(affected, "file", "left_anti")
+    files = kept.unionByName(_write_files(new_rows, path, previous.partition_columns)).coalesce(1)
+    version = _commit(spark, path, previous, files, previous.partition_columns, previous.schema, operation)
+    write_manifest(spark, path)
+    return version
 
 
-def _files_of(rows: DataFrame) -> set[str]:
-    # One row per data file at most: bounded by the table's file count.
-    return {r[0] for r in rows.select(FILE_COL).distinct().collect()}
+def _files_of(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(FILE_COL).alias("file")).distinct()
 
 
 def upsert(
@@ -311,10 +332,10 @@ def upsert(
         findable = all_present(keys)
         if null_keys_match is not None:
             findable |= null_keys_match
-        affected = _files_of(stored.where(findable).join(batch_keys, same, "left_semi"))
-        old_rows = stored.where(F.col(FILE_COL).isin(list(affected))).select(*cols)
+        affected = _files_of(stored.where(findable).join(batch_keys, same, "left_semi")).persist()
+        old_rows = _read_files(spark, path, previous, _names(affected))
         merged = merge(old_rows, batch, keys)
-        return rewrite_files(spark, path, previous, affected, merged, "upsert")
+        return _rewrite_files(path, previous, affected, merged, "upsert")
     finally:
         batch.unpersist()
 
@@ -328,12 +349,9 @@ def replace_where(new_rows: DataFrame, path: str, condition) -> Version:
     previous = latest_version(spark, path)
     cols = [f.name for f in previous.schema.fields]
     stored = read(spark, path, with_file=True)
-    affected = _files_of(stored.where(condition))
-    cond = F.coalesce(condition, F.lit(False))
-    rest = stored.where(F.col(FILE_COL).isin(list(affected)) & ~cond).select(*cols)
-    return rewrite_files(
-        spark, path, previous, affected, rest.unionByName(new_rows.select(*cols)), "replace_where"
-    )
+    affected = _files_of(stored.where(condition)).persist()
+    rest = _read_files(spark, path, previous, _names(affected)).where(~F.coalesce(condition, F.lit(False)))
+    return _rewrite_files(path, previous, affected, rest.unionByName(new_rows.select(*cols)), "replace_where")
 
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str]], DataFrame]
@@ -364,12 +382,20 @@ def manifest(spark: SparkSession, path: str) -> DataFrame:
     v = latest_version(spark, path)
     if v is None:
         raise FileNotFoundError(f"no published table at {path}")
-    counted = read(spark, path, with_file=True).groupBy(FILE_COL).count().collect()
-    counts = {unquote(r[0]): r[1] for r in counted}
-    rows = []
-    for file in current_files(spark, path):
-        values = dict(seg.split("=", 1) for seg in file.split("/") if "=" in seg)
-        shown = [None if values[c] == "__HIVE_DEFAULT_PARTITION__" else unquote(values[c]) for c in v.partition_columns]
-        rows.append((file, *shown, counts.get(file, 0)))
-    columns = ["file_path string", *[f"`{c}` string" for c in v.partition_columns], "rows long"]
-    return spark.createDataFrame(rows, ", ".join(columns))
+    root = fs.qualify(spark, path)
+    counted = read(spark, path, with_file=True).groupBy(F.col(FILE_COL).alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+
+    def value(column: str) -> Column:
+        part = F.regexp_extract("file", f"/{re.escape(quote(column))}=([^/]*)/", 1)
+        plain = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+        return F.when(part != "__HIVE_DEFAULT_PARTITION__", plain).alias(column)
+
+    return (
+        file_list(spark, path, v)
+        .join(counted, "file", "left")
+        .select(
+            F.concat(F.lit(f"{root}/"), "file").alias("file_path"),
+            *[value(c) for c in v.partition_columns],
+            F.coalesce("rows", F.lit(0)).alias("rows"),
+        )
+    )

@@ -50,7 +50,7 @@ def _append(stream: DataFrame, path: str, checkpoint: str, available_now: bool):
     """Append each micro-batch to the table at ``path``."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        table.append(batch, path)
+        table.append(batch, path, manifest=False)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -104,7 +104,7 @@ def start_not_ok_alerts(stream: DataFrame, path: str, checkpoint: str, available
                 return
             known = table.read(spark, path).where(F.col("chg_seq").between(first, last)).select("chg_seq")
             new = new.join(known, "chg_seq", "left_anti")
-        table.append(new, path)
+        table.append(new, path, manifest=False)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from condmon.jobs import publishing as J
+from condmon.operators.upsert import upsert_rows
 from condmon.plans import changes
 from condmon.plans.queries_sql import sql_for
 from condmon.sinks import table
@@ -218,8 +219,41 @@ def test_stopped_commit_leaves_the_table_readable(spark, monkeypatch):
     assert [r.k for r in table.read(spark, path).collect()] == [1]
     table.replace(_kv(spark, [(3, "a", "x", 1)]), path)
     assert [r.k for r in table.read(spark, path).collect()] == [3]
-    with pytest.raises(FileExistsError):
-        fs.create_new(spark, f"{path}/_commits/{table._commit_name(1)}", "{}")
+    # Files listed by a stopped append don't come back with a later one.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(fs, "_rename", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            table.append(_kv(spark, [(4, "a", "x", 1)]), path)
+    table.append(_kv(spark, [(5, "a", "x", 1)]), path)
+    table.append(_kv(spark, [(6, "a", "x", 1)]), path)
+    assert sorted(r.k for r in table.read(spark, path).collect()) == [3, 5, 6]
+
+
+def test_appends_list_only_their_own_files(spark):
+    path = f"{_scratch()}/t"
+    for k in range(4):
+        table.append(_kv(spark, [(k, "a", "x", 1)]), path)
+    listed = spark.read.parquet(f"{path}/files").groupBy("version").count().collect()
+    assert {r.version for r in listed} == {0, 1, 2, 3} and len({r["count"] for r in listed}) == 1
+    assert table.read(spark, path).count() == 4
+
+
+def test_small_upserts_broadcast_and_name_no_files(spark):
+    path = f"{_scratch()}/t"
+    stored = spark.range(5000).selectExpr("id AS k", "'a' AS p", "'x' AS v", "1L AS seq").repartition(4)
+    table.replace(stored, path)
+    plans = []
+
+    def merge(old, batch, keys):
+        merged = upsert_rows(old, batch, keys)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    table.upsert(_kv(spark, [(7, "b", "new", 2), (9999, "b", "new", 2)]), path, ["k"], merge)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert "_metadata" not in plans[0] and "INSET" not in plans[0]
+    found = table.read(spark, path)
+    assert found.count() == 5001 and found.where("v = 'new'").count() == 2
 
 
 def test_exports_keep_all_lines_when_files_are_split(spark, sf0001):
@@ -313,7 +347,8 @@ def test_sorted_part_files_concatenate_in_order(spark, sf0001):
 
 def test_day_republication_keeps_files_of_other_months(spark, sf0001, tmp_path):
     J.recheck_report_for_done_day(spark, sf0001, out_dir=str(tmp_path))
-    files = table.latest_version(spark, f"{tmp_path}/recheck_daily_report").files
+    path = f"{tmp_path}/recheck_daily_report"
+    files = [r.file for r in table.file_list(spark, path, table.latest_version(spark, path)).collect()]
     written = {}
     for f in files:
         written.setdefault(f.split("/")[1], set()).add("YEAR=2024/MONTH=06" in f)
