@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from condmon.jobs import params as P
 from condmon.jobs.reports import read_inputs, recheck_daily_report
-from condmon.plans import analytics as A
+from condmon.plans import analytics as A, survival
 from condmon.plans import comparison, details, models, planning
 from condmon.sources import read_table
 
@@ -175,6 +175,16 @@ def countermeasure_durability(spark: SparkSession, data_dir: str, as_of=P.AS_OF)
     return planning.countermeasure_durability(_wo(spark, data_dir), as_of)
 
 
+def repair_survival_by_technique(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """Share of repairs that hold for each number of days, per technique."""
+    return survival.repair_survival(_wo(spark, data_dir), as_of)
+
+
+def vibration_oil_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad vibration findings with the oil check of the machine nearest in time."""
+    return survival.oil_confirmation(_wo(spark, data_dir))
+
+
 def section_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments of each shop section over time, as runs of days."""
     return planning.section_history(read_table(spark, data_dir, "mmat_mndp"))

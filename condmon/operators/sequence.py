@@ -99,6 +99,37 @@ def count_before_in_key(
     return joined.withColumn(out, F.col("_cb_offset") + F.col("_cb_local")).select(*df.columns, out)
 
 
+def events_around_in_key(
+    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], event: Column, bucket: Column
+) -> DataFrame:
+    """Add ``before`` and ``after``: the nearest events of the same key up to and
+    from each row on, in the order of ``order_cols``.
+
+    ``event`` is a struct, NULL for rows without one, that begins with the first of
+    ``order_cols``. ``bucket`` must not decrease along the order. Keys aren't NULL.
+    """
+    keys = list(keys)
+    data = df.withColumn("_ea_event", event).withColumn("_ea_bucket", bucket)
+    within = Window.partitionBy(*keys, "_ea_bucket").orderBy(*order_cols)
+    every = Window.partitionBy(*keys).orderBy("_ea_bucket")
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    local = data.withColumn(
+        "_ea_last", F.last("_ea_event", ignorenulls=True).over(within.rowsBetween(first, 0))
+    ).withColumn("_ea_next", F.first("_ea_event", ignorenulls=True).over(within.rowsBetween(0, last)))
+    ends = data.groupBy(*keys, "_ea_bucket").agg(F.min("_ea_event").alias("low"), F.max("_ea_event").alias("high"))
+    ends = ends.select(
+        *keys,
+        "_ea_bucket",
+        F.last("high", ignorenulls=True).over(every.rowsBetween(first, -1)).alias("_ea_earlier"),
+        F.first("low", ignorenulls=True).over(every.rowsBetween(1, last)).alias("_ea_later"),
+    )
+    return local.join(ends, [*keys, "_ea_bucket"]).select(
+        *df.columns,
+        F.coalesce("_ea_last", "_ea_earlier").alias("before"),
+        F.coalesce("_ea_next", "_ea_later").alias("after"),
+    )
+
+
 def max_before(
     df: DataFrame,
     order_col: str,
