@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from condmon.jobs import params as P
 from condmon.jobs.reports import read_inputs, recheck_daily_report
-from condmon.plans import analytics as A, survival
-from condmon.plans import comparison, details, models, planning
+from condmon.plans import analytics as A
+from condmon.plans import comparison, details, models, planning, survival
 from condmon.sources import read_table
 
 
