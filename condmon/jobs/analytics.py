@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from condmon.jobs import params as P
 from condmon.jobs.reports import read_inputs, recheck_daily_report
 from condmon.plans import analytics as A
-from condmon.plans import comparison, details, models, planning, survival
+from condmon.plans import causes, comparison, details, models, planning, survival
 from condmon.sources import read_table
 
 
@@ -170,6 +170,11 @@ def recheck_workload_plan(spark: SparkSession, data_dir: str, as_of=P.AS_OF) ->
     return planning.recheck_workload(calendar, _wo(spark, data_dir), as_of)
 
 
+def recheck_crew_schedule(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """A day for every planned recheck on which its shop's crew has room."""
+    return planning.crew_schedule(checkpoint_recheck_calendar(spark, data_dir, as_of), _wo(spark, data_dir), as_of)
+
+
 def countermeasure_durability(spark: SparkSession, data_dir: str, as_of=P.AS_OF) -> DataFrame:
     """Share of repairs after which the checkpoint held for 90 days, per countermeasure."""
     return planning.countermeasure_durability(_wo(spark, data_dir), as_of)
@@ -185,6 +190,16 @@ def vibration_oil_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.oil_confirmation(_wo(spark, data_dir))
 
 
+def elements_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of checkpoints that fail on a machine in the same month, with their lift."""
+    return causes.elements_failing_together(_wo(spark, data_dir), read_table(spark, data_dir, "mmat_mnec"))
+
+
+def reading_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from which each checkpoint's vibration ran at a new level."""
+    return causes.level_shifts(_wo(spark, data_dir))
+
+
 def section_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments of each shop section over time, as runs of days."""
     return planning.section_history(read_table(spark, data_dir, "mmat_mndp"))

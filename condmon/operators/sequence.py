@@ -167,3 +167,32 @@ def max_before(
     )
     joined = local.join(F.broadcast(offsets), F.col("_mb_bucket") == F.col("_mb_r_bucket"), "inner")
     return joined.withColumn(out, F.greatest("_mb_local", "_mb_before")).select(*df.columns, out)
+
+
+def sums_in_key(
+    df: DataFrame, keys: Sequence[str], order_col: str, values: Sequence[str], bucket: Column
+) -> DataFrame:
+    """Add ``<value>_before`` and ``<value>_total`` for each of ``values``: its sum
+    over the earlier rows of the same key, and over all of them.
+
+    ``df`` must hold at most one row per (key, ``order_col``) value, and ``bucket``
+    must not decrease as ``order_col`` increases. Keys aren't NULL.
+    """
+    keys = list(keys)
+    data = df.withColumn("_sk_bucket", bucket)
+    within = Window.partitionBy(*keys, "_sk_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = data.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_sk_local_{v}") for v in values])
+    every = Window.partitionBy(*keys)
+    earlier = every.orderBy("_sk_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = data.groupBy(*keys, "_sk_bucket").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = buckets.select(
+        *keys,
+        "_sk_bucket",
+        *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_sk_offset_{v}") for v in values],
+        *[F.sum(v).over(every).alias(f"{v}_total") for v in values],
+    )
+    return local.join(offsets, [*keys, "_sk_bucket"]).select(
+        *df.columns,
+        *[(F.col(f"_sk_local_{v}") + F.col(f"_sk_offset_{v}")).alias(f"{v}_before") for v in values],
+        *[f"{v}_total" for v in values],
+    )

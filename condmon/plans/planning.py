@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from condmon.functions.columns import OK_STATUS, as_timestamp, is_not_ok, is_reported, shop_code, technique_letter
 from condmon.operators.sections import midnight
+from condmon.operators.serial import serial_number
 from condmon.plans.analytics import CHECKPOINT_KEY, reported_rows
 
 #: Longest interval of a plan line that counts, in days.
@@ -97,6 +98,71 @@ def recheck_workload(calendar: DataFrame, work_orders: DataFrame, as_of, weeks:
     )
 
 
+def crew_schedule(calendar: DataFrame, work_orders: DataFrame, as_of) -> DataFrame:
+    """A day for every planned recheck on which the crew of its shop has room.
+
+    A crew makes as many visits a day as its shop had rechecks closed on a day of
+    the past year, rounded up. Visits take turns by the day from which they are
+    possible, then by due date; each gets the first day with room.
+
+    The visits of a shop fill places in a row, ``capacity`` to a day. Those
+    possible from one day on begin at its first place or behind the earlier ones,
+    so a scan over days, not visits, finds where they begin.
+    """
+    first = as_timestamp(as_of).cast("date")
+    year_ago = F.add_months(first, -12)
+    crew = ["company_code", "shop"]
+    closed = F.col("mncw_close_date").cast("date")
+    capacity = (
+        reported_rows(work_orders)
+        .where((closed >= year_ago) & (closed < first))
+        .select(
+            F.col("mncw_comp_code").alias("company_code"),
+            shop_code("mncw_mneq_code").alias("shop"),
+            "mncw_work_order_no",
+            "mncw_close_date",
+        )
+        .distinct()
+        .groupBy(*crew)
+        .agg(F.ceil(F.count(F.lit(1)) / F.datediff(first, year_ago)).alias("capacity"))
+    )
+    visits = calendar.select(
+        "company_code",
+        shop_code("equipment_code").alias("shop"),
+        "equipment_code",
+        "element_code",
+        "technique",
+        "due_date",
+        F.greatest("due_date", first).alias("_ready"),
+    )
+    turns = serial_number(visits, ["due_date", "equipment_code", "element_code", "technique"], [*crew, "_ready"], "_turn")
+    days = Window.partitionBy(*crew).orderBy("_ready")
+    begins = (
+        turns.groupBy(*crew, "_ready")
+        .agg(F.count(F.lit(1)).alias("_visits"))
+        .join(capacity, crew, "left")
+        .fillna(1, ["capacity"])
+        .withColumn("_earlier", F.sum("_visits").over(days) - F.col("_visits"))
+        .withColumn("_idle", F.max(F.datediff("_ready", first) * F.col("capacity") - F.col("_earlier")).over(days))
+        .select(*crew, "_ready", "capacity", (F.col("_earlier") + F.col("_idle")).alias("_begin"))
+    )
+    day = F.floor((F.col("_begin") + F.col("_turn") - 1) / F.col("capacity")).cast("int")
+    return (
+        turns.join(begins, [*crew, "_ready"])
+        .withColumn("planned_date", F.date_add(first, day))
+        .select(
+            *crew,
+            "equipment_code",
+            "element_code",
+            "technique",
+            "due_date",
+            "planned_date",
+            F.datediff("planned_date", "due_date").cast("long").alias("days_late"),
+            "capacity",
+        )
+    )
+
+
 def _named_measures(text: Column) -> Column:
     """The different countermeasures of a free text, in lower case and single spaces."""
     pieces = F.split(F.lower(text), r"[,;.\t\n\r]")
