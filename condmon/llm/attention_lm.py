@@ -28,7 +28,7 @@ from condmon.llm.shipping import ship_package
 from condmon.llm.stored import stored
 from condmon.llm.token_store import default_tokenizer, encode_texts, load
 
-CLASSES, INNER = 16, 32
+CLASSES, INNER = 48, 48
 #: The last symbol stands for all ids without one of their own.
 SYMBOLS = CLASSES * INNER
 START = SYMBOLS
@@ -37,10 +37,8 @@ STRIDE = 12
 WIDTH = 16
 WINDOWS_TOGETHER = 4096
 #: Rounds of learning, after each of which the weights of all tasks are averaged.
-#: Each round reads its own share of the training documents, or all of them if
-#: they hold fewer than ``FEW_IDS`` ids.
+#: Each round reads its own share of the training documents.
 ROUNDS = 8
-FEW_IDS = 2_000_000
 
 
 def subwords(texts: pa.Array, tokenizer_path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -169,7 +167,7 @@ def _errors(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def train(
-    model: AttentionModel, slices: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.02, batch: int = 192, seed: int = 4
+    model: AttentionModel, slices: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.02, batch: int = 768, seed: int = 4
 ) -> int:
     """Fit the weights by Adam to every id of the texts, once; returns how many ids.
 
@@ -340,9 +338,8 @@ def learn(encoded: DataFrame, id_col: str = "doc_id") -> AttentionModel:
     ids = count_ids(encoded)
     symbol = choose_symbols(ids)
     model = AttentionModel.start(symbol, ids, count_pairs(encoded, symbol))
-    shares = ROUNDS if ids.sum() >= FEW_IDS else 1
     for k in range(ROUNDS):
-        share = encoded.where(F.pmod(F.xxhash64(id_col), F.lit(shares)) == k % shares)
+        share = encoded.where(F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == k)
         model.weights = averaged_weights(share, model, 0.02 * (1 - k / ROUNDS))
     return model
 

@@ -64,21 +64,25 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in odd.values()) and odd[3].lang_pred != "und"
 
 
+#: More than there are symbols, so that some ids share one.
+IDS = attention_lm.SYMBOLS + 88
+
+
 def _small_model() -> attention_lm.AttentionModel:
     rng = np.random.default_rng(1)
-    symbol = attention_lm.choose_symbols(rng.integers(0, 50, 600))
+    symbol = attention_lm.choose_symbols(rng.integers(0, 50, IDS))
     shape = (attention_lm.SYMBOLS + 1, attention_lm.SYMBOLS)
-    model = attention_lm.AttentionModel.start(symbol, rng.integers(0, 50, 600), rng.integers(0, 9, shape))
-    attention_lm.train(model, [(rng.integers(0, 600, 1000), np.full(5, 200))], batch=22)
+    model = attention_lm.AttentionModel.start(symbol, rng.integers(0, 50, IDS), rng.integers(0, 9, shape))
+    attention_lm.train(model, [(rng.integers(0, IDS, 1000), np.full(5, 200))], batch=22)
     return model
 
 
 def test_probabilities_sum_to_one():
     model = _small_model()
     start = np.array([3, 500, 17])
-    ids = np.concatenate([np.append(start, last) for last in range(600)])
+    ids = np.concatenate([np.append(start, last) for last in range(IDS)])
     prefix = model.score(start, np.array([3]))[0]
-    logs = model.score(ids, np.full(600, 4)) - prefix
+    logs = model.score(ids, np.full(IDS, 4)) - prefix
     assert math.isclose((10**logs).sum(), 1, rel_tol=1e-3)
 
 
@@ -88,7 +92,7 @@ def test_each_id_is_scored_once():
     model.weights["class"][:] = 0
     model.weights["inner"][:] = 0
     rng = np.random.default_rng(2)
-    texts = [rng.integers(0, 600, n) for n in (1, 15, 16, 17, 28, 29, 100)]
+    texts = [rng.integers(0, IDS, n) for n in (1, 15, 16, 17, 28, 29, 100)]
     found = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
     for text, score in zip(texts, found):
         expected, before = 0.0, attention_lm.START
