@@ -20,6 +20,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -310,15 +311,26 @@ def count_pairs(encoded: DataFrame, symbol: np.ndarray) -> np.ndarray:
     return _padded(_sums(encoded, totals), (SYMBOLS + 1) * SYMBOLS).reshape(SYMBOLS + 1, SYMBOLS)
 
 
-def averaged_weights(encoded: DataFrame, model: AttentionModel, rate: float) -> dict[str, np.ndarray]:
+@dataclass
+class SentModel:
+    """A model for tasks: its large tables travel once, and each new set of weights alone."""
+
+    tables: Broadcast
+    weights: dict[str, np.ndarray]
+
+    @property
+    def value(self) -> AttentionModel:
+        return replace(self.tables.value, weights=self.weights)
+
+
+def averaged_weights(encoded: DataFrame, model: SentModel, rate: float) -> dict[str, np.ndarray]:
     """Train a copy of the model in each task, on all its texts; the mean of their
     weights, in which each task counts by its number of ids."""
-    sent = encoded.sparkSession.sparkContext.broadcast(model)
     # Sums of whole numbers don't depend on the order of the tasks.
     scale = 1024
 
     def totals(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        own = replace(sent.value, weights={k: v.copy() for k, v in sent.value.weights.items()})
+        own = replace(model.value, weights={k: v.copy() for k, v in model.weights.items()})
         n = train(own, slices, rate)
         flat = np.concatenate([v.reshape(-1) for v in own.weights.values()]).astype(np.float64)
         return np.append(n, np.rint(flat * n * scale).astype(np.int64))
@@ -332,25 +344,27 @@ def averaged_weights(encoded: DataFrame, model: AttentionModel, rate: float) ->
     return {k: part.reshape(shape) for (k, shape), part in zip(shapes.items(), parts)}
 
 
-def learn(encoded: DataFrame, id_col: str = "doc_id") -> AttentionModel:
+def learn(encoded: DataFrame, id_col: str = "doc_id") -> SentModel:
     """Fit a model to the column ``ids`` of :func:`add_ids`, from all rows."""
     ship_package(encoded.sparkSession)
     ids = count_ids(encoded)
     symbol = choose_symbols(ids)
-    model = AttentionModel.start(symbol, ids, count_pairs(encoded, symbol))
+    start = AttentionModel.start(symbol, ids, count_pairs(encoded, symbol))
+    model = SentModel(encoded.sparkSession.sparkContext.broadcast(start), start.weights)
     for k in range(ROUNDS):
         share = encoded.where(F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == k)
-        model.weights = averaged_weights(share, model, 0.02 * (1 - k / ROUNDS))
+        model = replace(model, weights=averaged_weights(share, model, 0.02 * (1 - k / ROUNDS)))
     return model
 
 
-def score(ids: Column, model) -> Column:
-    """Log10 probability of a text from its ids; ``model`` is a broadcast model."""
+def score(ids: Column, model: SentModel) -> Column:
+    """Log10 probability of a text from its ids."""
 
     @F.arrow_udf("double")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            parts = [model.value.score(found, n) for found, n in _together(rows)]
+            own = model.value
+            parts = [own.score(found, n) for found, n in _together(rows)]
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return run(ids)

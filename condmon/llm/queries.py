@@ -94,7 +94,7 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     counts; a seventh of the documents is held out of learning."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     encoded = stored(attention_lm.add_ids(docs).withColumn("held_out", held_out(7)), "subwords")
-    model = spark.sparkContext.broadcast(attention_lm.learn(encoded.where("NOT held_out")))
+    model = attention_lm.learn(encoded.where("NOT held_out"))
     scored = encoded.select("doc_id", "held_out", attention_lm.score(F.col("ids"), model).alias("score"))
     counted = scored.join(attention_lm.unigram_scores(docs, held_out(7)), "doc_id")
     return counted.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -128,7 +128,7 @@ def test_every_document_is_learned_from(spark):
     # The documents with rare ids come last by the hash of their number.
     rows = [(number, rare if place >= 3990 else common) for place, number in enumerate(numbers)]
     encoded = spark.createDataFrame(rows, "doc_id long, ids binary")
-    model = attention_lm.learn(encoded)
+    model = attention_lm.learn(encoded).value
     counts = np.bincount([5, 6, 7, 8], [79800, 79800, 200, 200], len(model.symbol))
     own = model.symbol[[5, 6, 7, 8]]
     assert sorted(own) == [0, 1, 2, 3]
