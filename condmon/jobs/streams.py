@@ -13,6 +13,7 @@ from condmon.plans.stored_orders import store_work_orders
 from condmon.sinks import fs, table
 from condmon.sources import read_table
 from condmon.streaming import changes as S
+from condmon.streaming.escalation import ESCALATION, start_escalation
 from condmon.workspace import new_work_dir
 
 CHANGE_FILE = "mncw_increment.parquet"
@@ -60,3 +61,17 @@ def stream_not_ok_alerts(
     stream = _changes(spark, source_dir or data_dir, file_glob, max_files)
     S.start_not_ok_alerts(stream, f"{folder}/alerts", f"{folder}/_checkpoint").awaitTermination()
     return table.read(spark, f"{folder}/alerts")
+
+
+def stream_unresolved_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    source_dir: str | None = None, file_glob: str | None = CHANGE_FILE, max_files: int | None = None,
+) -> DataFrame:
+    """Not-OK rechecks that no OK recheck of the checkpoint followed within 48 hours.
+
+    Unlike for the other streams, files must arrive in order of ``chg_seq``.
+    """
+    folder = out_dir or new_work_dir(spark, "stream-escalations")
+    stream = _changes(spark, source_dir or data_dir, file_glob, max_files)
+    start_escalation(stream, f"{folder}/escalated", f"{folder}/_checkpoint").awaitTermination()
+    return S.read_log(spark, f"{folder}/escalated", ESCALATION)

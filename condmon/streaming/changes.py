@@ -56,7 +56,7 @@ def _append(stream: DataFrame, path: str, checkpoint: str, available_now: bool):
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _read_log(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The appended rows; none before the first batch."""
     return table.read(spark, path) if table.exists(spark, path) else spark.createDataFrame([], schema)
 
@@ -69,14 +69,14 @@ def start_work_order_upsert(stream: DataFrame, path: str, checkpoint: str, avail
 
 def current_work_orders(spark: SparkSession, path: str) -> DataFrame:
     """The stored work orders with all changes that have streamed in."""
-    changes = latest_changes(_read_log(spark, f"{path}_changes", INCREMENT))
+    changes = latest_changes(read_log(spark, f"{path}_changes", INCREMENT))
     return merge(table.read(spark, path), changes).drop(APPLIED_SEQ)
 
 
 def compact_work_orders(spark: SparkSession, path: str) -> table.Version:
     """Merge the streamed changes into the stored work orders, so that readers
     have less to combine. The log stays: its changes have no further effect."""
-    return merge_changes(_read_log(spark, f"{path}_changes", INCREMENT), path)
+    return merge_changes(read_log(spark, f"{path}_changes", INCREMENT), path)
 
 
 def start_not_ok_alerts(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
@@ -125,7 +125,7 @@ def daily_counts(spark: SparkSession, log_path: str, late_seconds: int = 2 * 864
     its done date is not more than ``late_seconds`` before the greatest done
     date of all changes with a smaller sequence number.
     """
-    changes = _read_log(spark, log_path, COUNTED).dropDuplicates(["chg_seq"])
+    changes = read_log(spark, log_path, COUNTED).dropDuplicates(["chg_seq"])
     scanned = max_before(changes, "chg_seq", "mncw_done_on", out="_prev_max")
     late = seconds_between(F.col("mncw_done_on"), F.col("_prev_max")) > F.lit(float(late_seconds))
     counted = F.col("mncw_done_on").isNotNull() & is_reported("mncw_status") & ~F.coalesce(late, F.lit(False))
