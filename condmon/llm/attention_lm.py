@@ -36,7 +36,7 @@ START = SYMBOLS
 WINDOW = 16
 STRIDE = 12
 WIDTH = 16
-WINDOWS_TOGETHER = 4096
+WINDOWS_TOGETHER = 1024
 #: Rounds of learning, after each of which the weights of all tasks are averaged.
 #: Each round reads its own share of the training documents.
 ROUNDS = 8
@@ -98,7 +98,7 @@ class AttentionModel:
         """Attention over windows of symbols; each place sees itself and what is before."""
         w = self.weights
         x = w["embed"][windows] + w["place"]
-        query, key, value = (x @ w[k] for k in ("query", "key", "value"))
+        query, key, value = (_times(x, w[k]) for k in ("query", "key", "value"))
         links = query @ key.transpose(0, 2, 1)
         links *= np.float32(WIDTH**-0.5)
         np.minimum(links, 60, out=links)
@@ -109,21 +109,27 @@ class AttentionModel:
 
     def log_chances(self, hidden: np.ndarray, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target symbol."""
-        of, place = target // INNER, target % INNER
+        order, ends = _by_class(target)
+        hidden, before, target = hidden[order], before[order], target[order]
+        rows, of = np.arange(len(target)), target // INNER
         logits = hidden @ self.weights["class"]
         logits += self.class_base[before]
-        total = logits[np.arange(len(of)), of]
-        total -= _log_sum(logits)
-        order = np.argsort(of.astype(np.uint8), kind="stable")
-        ends = np.searchsorted(of[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            rows = order[ends[k] : ends[k + 1]]
-            logits = hidden[rows] @ self.weights["inner"][k]
-            logits += self.inner_base[before[rows], k]
-            own = logits[np.arange(len(rows)), place[rows]]
-            total[rows] += own - _log_sum(logits)
+        found = logits[rows, of]
+        found -= _log_sum(logits)
+        logits = self.inner_logits(hidden, before, of, ends)
+        found += logits[rows, target % INNER]
+        found -= _log_sum(logits)
+        total = np.empty_like(found)
+        total[order] = found
         return total
 
+    def inner_logits(self, hidden: np.ndarray, before: np.ndarray, of: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Logits of the symbols in each row's class ``of``, by which rows are sorted."""
+        logits = self.inner_base[before, of]
+        for k in np.flatnonzero(np.diff(ends)):
+            logits[ends[k] : ends[k + 1]] += hidden[ends[k] : ends[k + 1]] @ self.weights["inner"][k]
+        return logits
+
     def score(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, given all ids and how many each text has."""
         # The start symbol stands before each text.
@@ -152,6 +158,17 @@ class AttentionModel:
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
+def _times(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """``x @ weight`` as one product instead of one for each window."""
+    return (x.reshape(-1, WIDTH) @ weight).reshape(x.shape)
+
+
+def _by_class(target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of symbols by class, and where each class begins and ends in it."""
+    of = (target // INNER).astype(np.uint8)
+    return np.argsort(of, kind="stable"), np.append(0, np.cumsum(np.bincount(of, minlength=CLASSES)))
+
+
 def _log_sum(logits: np.ndarray) -> np.ndarray:
     """Logarithm of the summed exponentials of each row; overwrites ``logits``."""
     most = logits.max(initial=-100)
@@ -160,11 +177,12 @@ def _log_sum(logits: np.ndarray) -> np.ndarray:
 
 
 def _errors(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Slope of the mean loss: probabilities less 1 at the target."""
-    chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-    chance /= (chance @ np.ones(chance.shape[1], np.float32))[:, None]
-    chance[np.arange(len(target)), target] -= 1
-    return chance / np.float32(len(target))
+    """Slope of each row's loss: probabilities less 1 at the target. Overwrites ``logits``."""
+    logits -= logits.max(initial=-100)
+    np.exp(logits, out=logits)
+    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
+    logits[np.arange(len(target)), target] -= 1
+    return logits
 
 
 def train(
@@ -207,25 +225,29 @@ def _gradients(model: AttentionModel, windows: np.ndarray, there: np.ndarray, ta
     """Slopes of the mean loss over the places of the windows that are ``there``."""
     w = model.weights
     f = model.forward(windows)
-    hidden, before, of = f["hidden"][there], windows[there], target // INNER
-    by_class = _errors(hidden @ w["class"] + model.class_base[before], of)
+    order, ends = _by_class(target)
+    places, target = np.flatnonzero(there)[order], target[order]
+    hidden, before, of = f["hidden"].reshape(-1, WIDTH)[places], windows.reshape(-1)[places], target // INNER
+    logits = hidden @ w["class"]
+    logits += model.class_base[before]
+    by_class = _errors(logits, of)
+    within = _errors(model.inner_logits(hidden, before, of, ends), target % INNER)
     errors = by_class @ w["class"].T
+    share = np.float32(1 / len(target))
+    hidden *= share
     gradients = {"class": hidden.T @ by_class, "inner": np.zeros_like(w["inner"])}
-    order = np.argsort(of.astype(np.uint8), kind="stable")
-    ends = np.searchsorted(of[order], np.arange(CLASSES + 1))
     for k in np.flatnonzero(np.diff(ends)):
-        rows = order[ends[k] : ends[k + 1]]
-        error = _errors(hidden[rows] @ w["inner"][k] + model.inner_base[before[rows], k], target[rows] % INNER)
-        error *= np.float32(len(rows) / len(of))
-        errors[rows] += error @ w["inner"][k].T
-        gradients["inner"][k] = hidden[rows].T @ error
+        rows = slice(ends[k], ends[k + 1])
+        errors[rows] += within[rows] @ w["inner"][k].T
+        gradients["inner"][k] = hidden[rows].T @ within[rows]
+    errors *= share
     back = np.zeros_like(f["hidden"])
-    back[there] = errors
+    back.reshape(-1, WIDTH)[places] = errors
     value = f["links"].transpose(0, 2, 1) @ back
     links = back @ f["value"].transpose(0, 2, 1)
     links = f["links"] * (links - (links * f["links"]).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
     query, key = links @ f["key"], links.transpose(0, 2, 1) @ f["query"]
-    x = back + query @ w["query"].T + key @ w["key"].T + value @ w["value"].T
+    x = back + _times(query, w["query"].T) + _times(key, w["key"].T) + _times(value, w["value"].T)
     rows = f["x"].reshape(-1, WIDTH)
     symbols = windows.reshape(-1).astype(np.uint16)
     order = np.argsort(symbols, kind="stable")
