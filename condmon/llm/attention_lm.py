@@ -39,7 +39,7 @@ WIDTH = 16
 WINDOWS_TOGETHER = 1024
 #: Rounds of learning, after each of which the weights of all tasks are averaged.
 #: Each round reads its own share of the training documents.
-ROUNDS = 8
+ROUNDS = 4
 
 
 def subwords(texts: pa.Array, tokenizer_path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
