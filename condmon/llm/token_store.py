@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from condmon.llm.flat import SPACE, flat_bytes, ragged_index, range_hashes, row_slices
@@ -330,3 +330,44 @@ def read_documents(spark, path: str) -> DataFrame:
     return found.join(starts, ["part", "block"]).select(
         "doc_id", (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield Block.read(batch.slice(k, 1).to_pylist()[0])
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """How often each of a few ``tokens`` occurs in token files: ``token`` and ``n``.
+
+    Tokens that don't occur have no row. Only ranks are read; no text is unpacked.
+    """
+    ship_package(spark)
+    wanted = sorted(set(tokens))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            found = [(t, block.matrix.count(code)) for t in wanted if (code := block.code(t)) is not None]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["token", "n"])
+
+    files = spark.read.schema(BLOCK_TYPE).parquet(path)
+    return files.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def find_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """Each occurrence of a few ``tokens`` in token files: ``token``, ``doc_id`` and
+    ``place``, the number of tokens before it in the document."""
+    ship_package(spark)
+    wanted = sorted(set(tokens))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            ends = np.cumsum(block.lengths)
+            for token in wanted:
+                at = block.positions(token)
+                doc = np.searchsorted(ends, at, side="right")
+                columns = [np.full(len(at), token), block.doc_ids[doc], at - (ends - block.lengths)[doc]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["token", "doc_id", "place"])
+
+    return spark.read.schema(BLOCK_TYPE).parquet(path).mapInArrow(run, "token long, doc_id long, place long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -72,3 +73,21 @@ def test_blocks_find_tokens():
     block = token_store.Block.read(row)
     assert (block.tokens() == tokens).all()
     assert block.positions(5).tolist() == [0, 2] and block.positions(6).tolist() == []
+
+
+def test_tokens_are_found_in_the_files(spark):
+    texts = ["the cat and the dog", None, "", "dog " * 300, "the", *ODD_TEXTS]
+    path = f"{new_work_dir(spark, 'test')}/tokens"
+    token_store.write_tokens(documents(spark, texts), path)
+    tokenizer = token_store.load(token_store.default_tokenizer()).tokenizer
+    ids = {
+        r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2]
+        for r in documents(spark, texts).select("doc_id", "text").collect()
+    }
+    frequent = tokenizer.encode(" dog").ids[0]
+    missing = next(t for t in range(1000, 50000) if not any(t in x for x in ids.values()))
+    wanted = [frequent, 2, missing, ids[min(ids)][0], 2]
+    places = sorted((t, d, i) for t in set(wanted) for d, x in ids.items() for i, found in enumerate(x) if found == t)
+    assert sorted(map(tuple, token_store.find_tokens(spark, path, wanted).collect())) == places
+    counts = Counter(t for t, _, _ in places)
+    assert {r.token: r.n for r in token_store.count_tokens(spark, path, wanted).collect()} == counts
