@@ -16,7 +16,7 @@ from condmon.plans.changes import WORK_ORDER_KEY
 from condmon.plans.reports import DAILY_REPORT_COLUMNS, OK_REPORT_COLUMNS, daily_report_rows, form_report_rows
 from condmon.sources.schemas import WORK_ORDER_COLUMNS
 
-#: Days are bits of a long.
+#: Days built together: they are bits of a long.
 MOST_DAYS = 63
 
 
@@ -103,11 +103,30 @@ def report_history(work_orders, increment, sections, equipment, checkpoints, run
     ``run_times`` are the instants of the daily runs, one a day. Every run sees
     the work orders as changed by then. Instead of one report per day, each
     version of a work order and each section carries the days on which it was
-    in force, so that all reports are built together.
+    in force, so that the reports of up to ``MOST_DAYS`` days are built together.
+    Longer periods are built in parts, whose runs are then joined where they touch.
     """
+    if not run_times:
+        raise ValueError("a history needs at least one run")
+    tables = (work_orders, increment, sections, equipment, checkpoints)
+    parts = [_runs_of_days(*tables, run_times[i : i + MOST_DAYS]) for i in range(0, len(run_times), MOST_DAYS)]
+    if len(parts) == 1:
+        return parts[0]
+    row = Window.partitionBy(*DAILY_REPORT_COLUMNS).orderBy("first_day")
+    begins = F.coalesce(F.date_add(F.lag("last_day").over(row), 1) != F.col("first_day"), F.lit(True))
+    return (
+        reduce(DataFrame.unionAll, parts)
+        .withColumn("_begins", begins.cast("int"))
+        .withColumn("_run", F.sum("_begins").over(row))
+        .groupBy(*DAILY_REPORT_COLUMNS, "_run")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .select("first_day", "last_day", *DAILY_REPORT_COLUMNS)
+    )
+
+
+def _runs_of_days(work_orders, increment, sections, equipment, checkpoints, run_times: Sequence[str]) -> DataFrame:
+    """The history of at most ``MOST_DAYS`` days."""
     n = len(run_times)
-    if not 0 < n <= MOST_DAYS:
-        raise ValueError(f"between 1 and {MOST_DAYS} days can be built together, not {n}")
     times = [as_timestamp(t) for t in run_times]
     seen = F.coalesce(*[F.when(F.col("chg_at") <= t, F.lit(i)) for i, t in enumerate(times)])
     # Of the changes first seen on one day only the newest can ever count, so a

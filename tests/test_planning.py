@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from condmon.jobs import analytics, params, publishing, reports
-from condmon.plans import changes, planning
+from condmon.plans import changes, comparison, planning
 from condmon.plans.queries_sql import sql_for
 from condmon.plans.reports import DAILY_REPORT_COLUMNS, OK_REPORT_COLUMNS, recheck_daily_report
 from condmon.sinks import table
@@ -59,7 +59,9 @@ def test_repair_fails_only_within_ninety_days(spark):
     assert got == {("oil", 2, 1, 0.5), ("new belt", 2, 2, 1.0)}
 
 
-def test_history_gives_back_every_days_report(spark, sf0001):
+@pytest.mark.parametrize("days_together", [comparison.MOST_DAYS, 3])
+def test_history_gives_back_every_days_report(spark, sf0001, monkeypatch, days_together):
+    monkeypatch.setattr(comparison, "MOST_DAYS", days_together)
     history = publishing.recheck_report_history(spark, sf0001).collect()
     work_orders, *dimensions = reports.read_inputs(spark, sf0001)
     increment = read_table(spark, sf0001, "mncw_increment")
