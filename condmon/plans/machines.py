@@ -49,10 +49,12 @@ def code_corrections(work_orders: DataFrame, equipment: DataFrame) -> DataFrame:
         .join(known, MACHINE, "left_anti")
     )
     targets = known.select("company_code", F.col("equipment_code").alias("candidate"), _plain("equipment_code").alias("_target"))
+    # A code has more shortened forms than the table's size tells, so neither side is sent whole.
+    parts = targets.withColumn("_part", F.explode(_shortened("_target"))).hint("merge")
     found = (
         unknown.select(*MACHINE, _plain("equipment_code").alias("_code"))
         .withColumn("_part", F.explode(_shortened("_code")))
-        .join(targets.withColumn("_part", F.explode(_shortened("_target"))), ["company_code", "_part"])
+        .join(parts, ["company_code", "_part"])
         .withColumn("distance", F.levenshtein("_code", "_target").cast("long"))
         .where("distance <= 1")
         .groupBy(*MACHINE, "distance")

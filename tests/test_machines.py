@@ -58,6 +58,15 @@ def test_nearest_codes(spark):
     assert {r.orders for r in found.values()} == {2}
 
 
+def test_shortened_codes_are_not_sent_whole(spark):
+    equipment = spark.createDataFrame([("K", "AB-1", None)], "mneq_comp_code string, mneq_code string, mneq_desc string")
+    orders = spark.createDataFrame([("K", "AB-2", "1")], "mncw_comp_code string, mncw_mneq_code string, mncw_work_order_no string")
+    found = machines.code_corrections(orders, equipment)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line and "_part" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+    assert found.first().suggested_code == "AB-1"
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_dossier(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
