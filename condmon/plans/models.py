@@ -34,6 +34,8 @@ POST = [f"mncw_chk2_freq{i}" for i in range(1, 7)]
 CATEGORICAL = ["company", "group_code", "technique", "pre_health", "post_health", "shop"]
 #: The overall not-OK rate counts as much as this many rows of a category's value.
 RATE_WEIGHT = 20
+#: Training rows that one task holds in memory.
+PART_ROWS = 250_000
 
 
 def _hours(start, end):
@@ -72,25 +74,38 @@ def outcome_features(work_orders: DataFrame) -> DataFrame:
     )
 
 
-def outcome_rates(train: DataFrame) -> tuple[DataFrame, float]:
+def outcome_rates(train: DataFrame) -> tuple[DataFrame, float, int]:
     """``(name, value, rate)``: the not-OK rate of each value of each category
-    among training rows, drawn towards the overall rate for rare values; and the
-    overall rate."""
-    overall = train.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    among training rows, drawn towards the overall rate for rare values; the
+    overall rate; and the number of training rows."""
+    overall, rows = train.agg(F.coalesce(F.avg("label"), F.lit(0.5)), F.count(F.lit(1))).first()
     pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in CATEGORICAL])
     rate = (F.sum("label") + RATE_WEIGHT * overall) / (F.count("label") + RATE_WEIGHT)
     rated = train.select("label", F.explode(pairs).alias("p")).groupBy("p.name", "p.value").agg(rate.alias("rate"))
-    return rated, overall
+    return rated, overall, rows
 
 
 def rate_categories(df: DataFrame, rates: DataFrame, overall: float) -> DataFrame:
-    """Replace each category by the rate of its value; unseen values get the overall rate."""
+    """Replace each category by the rate of its value; unseen values get the overall rate.
+
+    Categories have few values, each with many rows. So the rates are sent to the
+    rows; rows grouped by value would meet in a few tasks.
+    """
     for c in CATEGORICAL:
         own = rates.where(F.col("name") == c).select(F.col("value").alias(c), F.col("rate").alias(f"{c}_rate"))
-        df = df.join(own, c, "left").withColumn(f"{c}_rate", F.coalesce(f"{c}_rate", F.lit(overall)))
+        df = df.join(F.broadcast(own), c, "left").withColumn(f"{c}_rate", F.coalesce(f"{c}_rate", F.lit(overall)))
     return df.drop(*CATEGORICAL)
 
 
+def in_parts(train: DataFrame, inputs, rows: int) -> DataFrame:
+    """Training rows in parts of about ``PART_ROWS``, the same in every run.
+
+    Boosting keeps each part in the memory of one task.
+    """
+    parts = -(-rows // PART_ROWS)
+    return train if parts <= 1 else train.repartition(parts, *inputs).sortWithinPartitions(*inputs, "label")
+
+
 def outcome_pipeline(inputs, seed: int = 42) -> Pipeline:
     """Assemble features, boost trees."""
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
@@ -105,9 +120,10 @@ def recheck_outcome_classifier(work_orders: DataFrame, cutoff="2024-01-01 00:00:
     t = as_timestamp(cutoff)
     train = features.where(F.col("done_on") < t)
     score = features.where(F.col("done_on") >= t)
-    rates, overall = outcome_rates(train)
-    train, score = (rate_categories(rows, rates, overall) for rows in (train, score))
-    model = outcome_pipeline([*numeric, *[f"{c}_rate" for c in CATEGORICAL]], seed).fit(train)
+    rates, overall, rows = outcome_rates(train)
+    train, score = (rate_categories(part, rates, overall) for part in (train, score))
+    inputs = [*numeric, *[f"{c}_rate" for c in CATEGORICAL]]
+    model = outcome_pipeline(inputs, seed).fit(in_parts(train.select(*inputs, "label"), inputs, rows))
     scored = model.transform(score)
     return scored.select(
         "company_code",

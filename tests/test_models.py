@@ -8,8 +8,10 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from condmon.plans import models
 from condmon.plans.models import reading_anomalies, recheck_outcome_classifier
 from condmon.sources import WORK_ORDERS, read_table
 
@@ -36,6 +38,33 @@ def test_classifier_held_out_auc_and_determinism(spark, sf001):
     assert first.sort_values(key)[key].reset_index(drop=True).equals(second.sort_values(key)[key].reset_index(drop=True))
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for tables too large to be sent to every task."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_rows_do_not_meet_by_category(spark, no_small_tables):
+    train = spark.createDataFrame([(1.0, *"abcdef"), (0.0, *"abcdeg")], ["label", *models.CATEGORICAL])
+    rates, overall, rows = models.outcome_rates(train)
+    rated = models.rate_categories(train, rates, overall)
+    assert rows == 2 and "SortMergeJoin" not in rated._jdf.queryExecution().executedPlan().toString()
+    shops = sorted(r.shop_rate for r in rated.collect())
+    assert shops == pytest.approx([10 / 21, 11 / 21])
+
+
+def test_training_rows_come_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "PART_ROWS", 100)
+    train = spark.range(1000).selectExpr("double(id) AS x", "double(id % 2) AS label").coalesce(1)
+    parts = models.in_parts(train, ["x"], 1000).rdd.glom().collect()
+    assert len(parts) == 10 and max(map(len, parts)) < 200
+    assert sorted(r for part in parts for r in part) == sorted(train.collect())
+
+
 def _rows(points):
     # Made-up work orders for the test: one checkpoint per (company, equipment).
     base = {f.name: None for f in WORK_ORDERS.fields}
