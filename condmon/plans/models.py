@@ -172,7 +172,7 @@ def reading_anomalies(work_orders: DataFrame, threshold: float = 3.5, min_points
     short = F.when(F.col("points") < min_points, F.col("_usual"))
     scored = (
         dev.join(spread, key)
-        .join(usual, "_technique")
+        .join(F.broadcast(usual), "_technique")  # few techniques, each with many readings
         .withColumn("mad", F.greatest("_own", short, F.lit(SMALLEST_SPREAD)))
         .withColumn("robust_z", F.lit(0.6745) * (F.col("pre_max") - F.col("median_pre_max")) / F.col("mad"))
     )

@@ -81,6 +81,13 @@ def _rows(points):
     return out
 
 
+def test_readings_do_not_meet_by_technique(spark, no_small_tables):
+    found = reading_anomalies(spark.createDataFrame([], WORK_ORDERS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(company_code" in plan
+    assert not [line for line in plan.splitlines() if "SortMergeJoin [_technique" in line]
+
+
 def test_anomalies_against_brute_force(spark):
     rng = np.random.default_rng(3)
     points = [("K10", "PRS-1", round(float(x), 2)) for x in rng.normal(3.0, 0.4, 40)]
