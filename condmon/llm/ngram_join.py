@@ -14,6 +14,9 @@ Every link is found, without comparing all pairs:
 4. Blocks are cut into tiles of similar sizes. Within a tile, hashed parity
    bitmaps bound the overlap of two sets from above; the pairs that remain are
    intersected exactly.
+
+Tables that grow with the documents are joined by ``merge``: they are small when
+written, but sent whole to every task they would fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -175,23 +178,23 @@ def _blocks(rows: DataFrame, sets: DataFrame, same: DataFrame, size: int, percen
     # Each aggregate is written before it is joined: a frequent shingle is then
     # split over several tasks.
     shared = stored(first.groupBy("shingle").count().where("count > 1").select("shingle"), "repeated-shingles")
-    found = first.join(shared, "shingle").join(same, "id", "left").select(F.coalesce("one", "id").alias("id"), "shingle")
+    found = first.join(shared.hint("merge"), "shingle").join(same.hint("merge"), "id", "left").select(F.coalesce("one", "id").alias("id"), "shingle")
     found = stored(found.distinct(), "shared-shingles")
     counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
     counts = stored(counts, "shingle-counts")
     own = Window.partitionBy("id")
     need = F.lit(1) + F.floor(F.ceil(F.col("n") * percent / 100) / 10)
     kept = (
-        found.join(counts, "shingle")
+        found.join(counts.hint("merge"), "shingle")
         .withColumn("all", F.count(F.lit(1)).over(own))
         .withColumn("place", F.row_number().over(own.orderBy(F.desc("count"), "shingle")))
-        .join(sets.select("id", "n"), "id")
+        .join(sets.select("id", "n").hint("merge"), "id")
         .where((F.col("all") >= need) & (F.col("place") >= need))
         .select("id", "shingle")
     )
     kept = stored(kept, "rare-shingles")
     firsts = stored(kept.groupBy("shingle").agg(F.min("id").alias("first")), "first-sets")
-    stars = kept.join(firsts, "shingle").select("id", "first")
+    stars = kept.join(firsts.hint("merge"), "shingle").select("id", "first")
     return components(stars.where("id != first")).select(F.col("node").alias("id"), F.col("component").alias("block"))
 
 
@@ -204,14 +207,14 @@ def _tiles(candidates: DataFrame, percent: int) -> DataFrame:
     band = F.when(large, F.floor(F.log("n") / float(np.log(100.0 / percent * 1.001)))).otherwise(0).cast("int")
     homes = F.when(large, F.array("home", F.col("home") + 1)).otherwise(F.array("home"))
     banded = (
-        candidates.join(sizes, "block")
+        candidates.join(sizes.hint("merge"), "block")
         .withColumn("home", band)
         .withColumn("band", F.explode(homes))
         .withColumn("guest", F.col("band") != F.col("home"))
     )
     counts = banded.groupBy("block", "band").agg(parts.alias("chunks"))
     return (
-        banded.join(counts, ["block", "band"])
+        banded.join(counts.hint("merge"), ["block", "band"])
         .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .withColumn("first", F.least("chunk", "other"))
@@ -240,29 +243,29 @@ def link_documents(
     )
     sets = stored(sets, "distinct-sets")
     repeated = sets.where("copies > 1").select("key", "one", "copies")
-    same = stored(every.where("n > 0").join(repeated, "key").select("id", "one", "copies"), "equal-sets")
+    same = stored(every.where("n > 0").join(repeated.hint("merge"), "key").select("id", "one", "copies"), "equal-sets")
     single = sets.select(F.col("one").alias("id"), "n", "copies")
 
     blocks = stored(_blocks(rows, single, same.select("id", "one"), size, percent), "blocks")
-    candidates = stored(single.join(blocks, "id"), "candidates")
+    candidates = stored(single.join(blocks.hint("merge"), "id"), "candidates")
     shingles = stored(
         rows.join(candidates.select("id"), "id").select("id", _whole_set(F.col("text"), size).alias("shingles")), "shingles"
     )
     links = stored(
         _tiles(candidates, percent)
-        .join(shingles, "id")
+        .join(shingles.hint("merge"), "id")
         .groupBy("block", "band", "first", "second")
         .applyInArrow(_links(percent), "a long, b long, links long"),
         "links",
     )
     joined = components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    found = stored(joined.join(counts, "node", "left"), "components")
+    found = stored(joined.join(counts.hint("merge"), "node", "left"), "components")
     return (
         every.select("id", "n")
-        .join(same, "id", "left")
+        .join(same.hint("merge"), "id", "left")
         .withColumn("node", F.coalesce("one", "id"))
-        .join(found, "node", "left")
+        .join(found.hint("merge"), "node", "left")
         .select(
             F.col("id").alias(id_col),
             F.col("n").alias("n_shingles"),

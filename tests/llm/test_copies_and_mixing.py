@@ -137,3 +137,11 @@ def test_empty_table(spark):
     assert exact_dedup.find_copies(empty).count() == 0
     assert ngram_join.link_documents(empty).count() == 0
     assert mixing.mix(empty).count() == 0
+
+
+def test_links_send_no_table_of_documents_whole(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five {i // 2}") for i in range(6)], "doc_id long, text string")
+    found = ngram_join.link_documents(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(r.component_id for r in found.collect()) == [0, 0, 2, 2, 4, 4]
