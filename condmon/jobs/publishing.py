@@ -222,10 +222,13 @@ def recheck_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the incremental run adds to and removes from the daily report.
 
     Report rows carry their order's key, so only changed orders are compared.
+    They are found once and stored for both reports.
     """
     wo, sec, eq, cp = read_inputs(spark, data_dir)
     increment = read_table(spark, data_dir, "mncw_increment")
-    wo = changes.changed_orders(wo, increment)
+    path = f"{new_work_dir(spark, 'changes')}/changed_orders"
+    table.replace(changes.changed_orders(wo, increment), path)
+    wo = table.read(spark, path)
     old = reports.recheck_daily_report(wo, sec, eq, cp, P.AS_OF)
     new = reports.recheck_daily_report(changes.merged_work_orders(wo, increment), sec, eq, cp, P.AS_OF)
     return changes.report_changes(old, new)

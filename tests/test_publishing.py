@@ -364,3 +364,8 @@ def test_report_changes_compare_only_changed_orders(spark, sf0001):
     every = [key(r) for r in orders.collect()]
     got = [key(r) for r in changes.changed_orders(orders, increment).collect()]
     assert sorted(map(str, got)) == sorted(str(k) for k in every if k in named)
+
+
+def test_report_changes_read_changed_orders_once(spark, sf0001):
+    found = J.recheck_report_changes(spark, sf0001)
+    assert not [f for f in found.inputFiles() if "mmat_mncw" in f]
