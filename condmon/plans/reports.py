@@ -115,6 +115,28 @@ def recheck_daily_report(
     return daily_report_rows(work_orders, in_force, equipment, checkpoints).distinct()
 
 
+def _names_by_machine(equipment: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Each machine's different names, and those of its checkpoints with their codes.
+
+    Work orders find both in one join, so their long rows are moved once.
+    """
+    name, element = scrub_breaks("mneq_desc"), scrub_breaks("mnec_chkpoint_desc")
+    machines = equipment.select(
+        F.col("mneq_comp_code").alias("_comp"), F.col("mneq_code").alias("_machine"), F.struct(name.alias("name")).alias("_equipment")
+    )
+    elements = checkpoints.select(
+        F.col("mnec_comp_code").alias("_comp"),
+        F.col("mnec_mneq_code").alias("_machine"),
+        F.struct(F.col("mnec_chkpoint_code").alias("code"), element.alias("name")).alias("_elements"),
+    )
+    return (
+        machines.unionByName(elements, allowMissingColumns=True)
+        .dropna(subset=["_comp", "_machine"])
+        .groupBy("_comp", "_machine")
+        .agg(F.collect_set("_equipment").alias("_equipment"), F.collect_set("_elements").alias("_elements"))
+    )
+
+
 def daily_report_rows(
     work_orders: DataFrame, sections: DataFrame, equipment: DataFrame, checkpoints: DataFrame, **more: Column
 ) -> DataFrame:
@@ -132,18 +154,6 @@ def daily_report_rows(
         F.col("mndp_dept_code").alias("DEPARTMENT"),
         *[c for c in sections.columns if not c.startswith("mndp_")],
     ).distinct()
-    eq = equipment.select(
-        F.col("mneq_comp_code").alias("_eq_comp"),
-        F.col("mneq_code").alias("_eq_code"),
-        scrub_breaks("mneq_desc").alias("EQUIPMENT_NAME"),
-    ).distinct()
-    cp = checkpoints.select(
-        F.col("mnec_comp_code").alias("_cp_comp"),
-        F.col("mnec_mneq_code").alias("_cp_eq"),
-        F.col("mnec_chkpoint_code").alias("_cp_code"),
-        scrub_breaks("mnec_chkpoint_desc").alias("ELEMENT_NAME"),
-    ).distinct()
-
     joined = (
         wo.join(
             sec,
@@ -151,18 +161,14 @@ def daily_report_rows(
             "inner",
         )
         .join(
-            eq,
-            (F.col("mncw_comp_code") == F.col("_eq_comp"))
-            & (F.col("mncw_mneq_code") == F.col("_eq_code")),
-            "left",
-        )
-        .join(
-            cp,
-            (F.col("mncw_comp_code") == F.col("_cp_comp"))
-            & (F.col("mncw_mneq_code") == F.col("_cp_eq"))
-            & (F.col("mncw_mnec_chkpoint_code") == F.col("_cp_code")),
+            _names_by_machine(equipment, checkpoints),
+            (F.col("mncw_comp_code") == F.col("_comp")) & (F.col("mncw_mneq_code") == F.col("_machine")),
             "left",
         )
+        .withColumn("_own", F.filter("_elements", lambda e: e["code"] == F.col("mncw_mnec_chkpoint_code")))
+        .withColumn("_equipment", F.explode_outer("_equipment"))
+        .withColumn("_own", F.explode_outer("_own"))
+        .withColumns({"EQUIPMENT_NAME": F.col("_equipment.name"), "ELEMENT_NAME": F.col("_own.name")})
     )
     return joined.select(
         F.col("mncw_comp_code").alias("COMPANY_CODE"),

@@ -69,3 +69,14 @@ def test_numbering_runs_where_workers_cannot_import_the_package(sf0001, tmp_path
     )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "numbered" in out.stdout
+
+
+def test_work_orders_find_all_names_in_one_join(spark, sf0001):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables too large to be sent to every task
+    try:
+        plan = J.recheck_daily_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("SortMergeJoin") == 2  # shop sections, names
