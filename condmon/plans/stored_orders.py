@@ -41,14 +41,25 @@ def merge(stored: DataFrame, changes: DataFrame, keys=WORK_ORDER_KEY) -> DataFra
     return upsert_by_sequence(stored, changes, keys, APPLIED_SEQ)
 
 
+def _not_applied(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Changes whose order isn't stored as they, or a later change, left it."""
+    keys = {k: f"_stored_{k}" for k in WORK_ORDER_KEY}
+    applied = stored.where(F.col(APPLIED_SEQ).isNotNull()).select(
+        *[F.col(k).alias(name) for k, name in keys.items()], F.col(APPLIED_SEQ).alias("_stored_seq")
+    )
+    same = [F.col(k).eqNullSafe(F.col(name)) for k, name in keys.items()]
+    return changes.join(applied, [*same, F.col(APPLIED_SEQ) <= F.col("_stored_seq")], "left_anti")
+
+
 def merge_changes(changes: DataFrame, path: str) -> table.Version:
     """Merge captured changes into the stored work orders at ``path``; only
-    files with changed orders are rewritten."""
+    files with orders that really change are rewritten, so a rerun rewrites none."""
     spark = changes.sparkSession
     if not table.exists(spark, path):
         raise FileNotFoundError(f"no stored work orders at {path}")
     by_change = F.col(APPLIED_SEQ).isNotNull()
-    return table.upsert(latest_changes(changes), path, WORK_ORDER_KEY, merge, null_keys_match=by_change)
+    pending = _not_applied(latest_changes(changes), table.read(spark, path))
+    return table.upsert(pending, path, WORK_ORDER_KEY, merge, null_keys_match=by_change)
 
 
 def stored_work_orders(spark: SparkSession, path: str) -> DataFrame:

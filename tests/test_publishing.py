@@ -185,6 +185,19 @@ def test_changes_merge_once_in_any_order(spark, sf0001):
     assert stored.count() == orders.count() + 4
 
 
+def test_changes_merged_again_rewrite_no_stored_orders(spark, sf0001):
+    from condmon.plans import stored_orders
+    from condmon.sources import read_table
+
+    path = f"{_scratch()}/work_orders"
+    stored_orders.store_work_orders(read_table(spark, sf0001, "mmat_mncw"), path)
+    changes = read_table(spark, sf0001, "mncw_increment")
+    stored_orders.merge_changes(changes, path)
+    merged = {r.file_path for r in table.manifest(spark, path).where("rows > 0").collect()}
+    stored_orders.merge_changes(changes, path)
+    assert {r.file_path for r in table.manifest(spark, path).where("rows > 0").collect()} == merged
+
+
 def test_names_with_spaces_and_percent_signs(spark):
     path = f"{_scratch()}/a table"
     values = ["MECH%", "EL_C", "M\\E", "a b", None]
