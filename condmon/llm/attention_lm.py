@@ -94,41 +94,51 @@ class AttentionModel:
         inner = np.log(chance / of_class[:, :, None])
         return cls(symbol, inside, np.log(of_class).astype(np.float32), inner.astype(np.float32), weights)
 
-    def forward(self, windows: np.ndarray) -> dict[str, np.ndarray]:
-        """Attention over windows of symbols; each place sees itself and what is before."""
-        w = self.weights
-        x = w["embed"][windows] + w["place"]
-        query, key, value = (_times(x, w[k]) for k in ("query", "key", "value"))
+    def projections(self) -> np.ndarray:
+        """Weights of queries, keys and values side by side, so that one product gives all three."""
+        return np.concatenate([self.weights["query"] * _SCALE, self.weights["key"], self.weights["value"]], axis=1)
+
+    def forward(self, windows: np.ndarray, skip: int = 0) -> dict[str, np.ndarray]:
+        """Attention over windows of symbols; each place sees itself and what is before.
+
+        The first ``skip`` places are seen by the others, but have no result themselves.
+        """
+        x = _rows(self.weights["embed"], windows)
+        x += self.weights["place"]
+        found = (x.reshape(-1, WIDTH) @ self.projections()).reshape(*windows.shape, 3 * WIDTH)
+        query, key, value = found[:, skip:, :WIDTH], found[..., WIDTH : 2 * WIDTH], found[..., 2 * WIDTH :]
         links = query @ key.transpose(0, 2, 1)
-        links *= np.float32(WIDTH**-0.5)
         np.minimum(links, 60, out=links)
         np.exp(links, out=links)
-        links *= _CAUSAL
-        links /= links.sum(axis=2, keepdims=True)
-        return {"x": x, "query": query, "key": key, "value": value, "links": links, "hidden": x + links @ value}
+        links *= _CAUSAL[skip:]
+        links /= (links @ _ONES[:WINDOW])[..., None]
+        hidden = links @ value
+        hidden += x[:, skip:]
+        return {"x": x, "query": query, "key": key, "value": value, "links": links, "hidden": hidden}
 
     def log_chances(self, hidden: np.ndarray, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target symbol."""
         order, ends = _by_class(target)
-        hidden, before, target = hidden[order], before[order], target[order]
-        rows, of = np.arange(len(target)), target // INNER
-        logits = hidden @ self.weights["class"]
-        logits += self.class_base[before]
-        found = logits[rows, of]
-        found -= _log_sum(logits)
-        logits = self.inner_logits(hidden, before, of, ends)
-        found += logits[rows, target % INNER]
-        found -= _log_sum(logits)
-        total = np.empty_like(found)
-        total[order] = found
+        hidden, before, target = _rows(hidden, order), before[order], target[order]
+        of = target // INNER
+        total = np.empty(len(target), np.float32)
+        total[order] = _log_share(self.class_logits(hidden, before), of) + _log_share(
+            self.inner_logits(hidden, before, of, ends), target - of * INNER
+        )
         return total
 
+    def class_logits(self, hidden: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Logits of the classes, none far above 0."""
+        logits = _rows(self.class_base, before)
+        logits += hidden @ self.weights["class"]
+        return _lowered(logits, hidden, self.weights["class"])
+
     def inner_logits(self, hidden: np.ndarray, before: np.ndarray, of: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Logits of the symbols in each row's class ``of``, by which rows are sorted."""
-        logits = self.inner_base[before, of]
+        """Logits of the symbols in each row's class ``of``, by which rows are sorted; none far above 0."""
+        logits = _rows(self.inner_base.reshape(-1, INNER), before * CLASSES + of)
         for k in np.flatnonzero(np.diff(ends)):
             logits[ends[k] : ends[k + 1]] += hidden[ends[k] : ends[k + 1]] @ self.weights["inner"][k]
-        return logits
+        return _lowered(logits, hidden, self.weights["inner"])
 
     def score(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, given all ids and how many each text has."""
@@ -146,7 +156,7 @@ class AttentionModel:
                 k = group[i : i + WINDOWS_TOGETHER]
                 at = (begins[text[k]] + number[k] * STRIDE)[:, None] + np.arange(WINDOW)
                 last = (begins + counts)[text[k]][:, None]
-                hidden = self.forward(inputs[np.minimum(at, last)])["hidden"][:, skip:]
+                hidden = self.forward(inputs[np.minimum(at, last)], skip)["hidden"]
                 there = at[:, skip:] < last
                 place = at[:, skip:][there]
                 found = self.log_chances(hidden[there], inputs[place], inputs[place + 1])
@@ -156,11 +166,14 @@ class AttentionModel:
 
 
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+_SCALE = np.float32(WIDTH**-0.5)
+#: Sums of rows are products with ones, which is faster than adding up short rows.
+_ONES = np.ones(max(WINDOW, CLASSES, INNER), np.float32)
 
 
-def _times(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """``x @ weight`` as one product instead of one for each window."""
-    return (x.reshape(-1, WIDTH) @ weight).reshape(x.shape)
+def _rows(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``table[at]`` for places that surely exist, which is faster unchecked."""
+    return table.take(at, axis=0, mode="clip")
 
 
 def _by_class(target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,22 +182,45 @@ def _by_class(target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(of, kind="stable"), np.append(0, np.cumsum(np.bincount(of, minlength=CLASSES)))
 
 
-def _log_sum(logits: np.ndarray) -> np.ndarray:
-    """Logarithm of the summed exponentials of each row; overwrites ``logits``."""
-    most = logits.max(initial=-100)
-    logits -= most
-    return most + np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
+def _summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` for many rows, in blocks that stay in the processor's cache."""
+    whole = len(a) // 256 * 256
+    total = a[whole:].T @ b[whole:]
+    total += (a[:whole].reshape(-1, 256, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, 256, b.shape[1])).sum(axis=0)
+    return total
 
 
-def _errors(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Slope of each row's loss: probabilities less 1 at the target. Overwrites ``logits``."""
-    logits -= logits.max(initial=-100)
-    np.exp(logits, out=logits)
-    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
-    logits[np.arange(len(target)), target] -= 1
+def _lowered(logits: np.ndarray, hidden: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The logits, lowered row by row if their exponentials could be too large or all too small.
+
+    They are log probabilities plus products of ``hidden`` and ``weight``, which
+    can't exceed the product of both lengths.
+    """
+    longest = np.einsum("ij,ij->i", hidden, hidden).max(initial=0) * np.einsum("...ij,...ij->...j", weight, weight).max()
+    if not longest < 60**2:
+        logits -= logits.max(axis=1, keepdims=True)
     return logits
 
 
+def _places(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return np.arange(0, logits.size, logits.shape[1]) + target
+
+
+def _log_share(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log probability of each row's target. Overwrites ``logits``."""
+    found = logits.reshape(-1).take(_places(logits, target), mode="clip")
+    return found - np.log(np.exp(logits, out=logits) @ _ONES[: logits.shape[1]])
+
+
+def _errors(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of each row's loss (probabilities less 1 at the target) times a number
+    of the row, and that number. Overwrites ``logits``."""
+    np.exp(logits, out=logits)
+    total = logits @ _ONES[: logits.shape[1]]
+    logits.reshape(-1)[_places(logits, target)] -= total
+    return logits, total
+
+
 def train(
     model: AttentionModel, slices: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.02, batch: int = 768, seed: int = 4
 ) -> int:
@@ -227,36 +263,43 @@ def _gradients(model: AttentionModel, windows: np.ndarray, there: np.ndarray, ta
     f = model.forward(windows)
     order, ends = _by_class(target)
     places, target = np.flatnonzero(there)[order], target[order]
-    hidden, before, of = f["hidden"].reshape(-1, WIDTH)[places], windows.reshape(-1)[places], target // INNER
-    logits = hidden @ w["class"]
-    logits += model.class_base[before]
-    by_class = _errors(logits, of)
-    within = _errors(model.inner_logits(hidden, before, of, ends), target % INNER)
+    hidden, before, of = _rows(f["hidden"].reshape(-1, WIDTH), places), windows.reshape(-1)[places], target // INNER
+    by_class, total = _errors(model.class_logits(hidden, before), of)
+    within, inner_total = _errors(model.inner_logits(hidden, before, of, ends), target - of * INNER)
+    # Rows are divided by their totals here, where they are short.
+    share, inner_share = (1 / (len(target) * x[:, None]) for x in (total, inner_total))
     errors = by_class @ w["class"].T
-    share = np.float32(1 / len(target))
-    hidden *= share
-    gradients = {"class": hidden.T @ by_class, "inner": np.zeros_like(w["inner"])}
+    errors *= share
+    gradients = {"class": _summed(hidden * share, by_class), "inner": np.zeros_like(w["inner"])}
+    hidden *= inner_share
+    inner_errors = np.empty_like(errors)
     for k in np.flatnonzero(np.diff(ends)):
         rows = slice(ends[k], ends[k + 1])
-        errors[rows] += within[rows] @ w["inner"][k].T
-        gradients["inner"][k] = hidden[rows].T @ within[rows]
-    errors *= share
+        np.matmul(within[rows], w["inner"][k].T, out=inner_errors[rows])
+        np.matmul(hidden[rows].T, within[rows], out=gradients["inner"][k])
+    inner_errors *= inner_share
+    errors += inner_errors
     back = np.zeros_like(f["hidden"])
     back.reshape(-1, WIDTH)[places] = errors
-    value = f["links"].transpose(0, 2, 1) @ back
     links = back @ f["value"].transpose(0, 2, 1)
-    links = f["links"] * (links - (links * f["links"]).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-    query, key = links @ f["key"], links.transpose(0, 2, 1) @ f["query"]
-    x = back + _times(query, w["query"].T) + _times(key, w["key"].T) + _times(value, w["value"].T)
-    rows = f["x"].reshape(-1, WIDTH)
+    links -= np.einsum("ijk,ijk->ij", links, f["links"])[..., None]
+    links *= f["links"]
+    # Slopes of queries, keys and values side by side, as their weights are.
+    slopes = np.empty((*windows.shape, 3 * WIDTH), np.float32)
+    np.matmul(links, f["key"], out=slopes[..., :WIDTH])
+    np.matmul(links.transpose(0, 2, 1), f["query"], out=slopes[..., WIDTH : 2 * WIDTH])
+    np.matmul(f["links"].transpose(0, 2, 1), back, out=slopes[..., 2 * WIDTH :])
+    slopes = slopes.reshape(-1, 3 * WIDTH)
+    x = slopes @ model.projections().T
+    x += back.reshape(-1, WIDTH)
     symbols = windows.reshape(-1).astype(np.uint16)
     order = np.argsort(symbols, kind="stable")
     new = np.flatnonzero(np.diff(symbols[order], prepend=np.uint16(START + 1)))
     gradients["embed"] = np.zeros_like(w["embed"])
-    gradients["embed"][symbols[order[new]]] = np.add.reduceat(x.reshape(-1, WIDTH)[order], new)
-    gradients["place"] = x.sum(axis=0)
-    for k, g in (("value", value), ("query", query), ("key", key)):
-        gradients[k] = rows.T @ g.reshape(-1, WIDTH)
+    gradients["embed"][symbols[order[new]]] = np.add.reduceat(_rows(x, order), new)
+    gradients["place"] = (_ONES[:1].repeat(len(windows)) @ x.reshape(len(windows), -1)).reshape(WINDOW, WIDTH)
+    of_query, gradients["key"], gradients["value"] = np.split(_summed(f["x"].reshape(-1, WIDTH), slopes), 3, axis=1)
+    gradients["query"] = of_query * _SCALE
     return gradients
 
 
@@ -392,55 +435,98 @@ def score(ids: Column, model: SentModel) -> Column:
     return run(ids)
 
 
+#: Stands for the end of a text among hashes of words.
+END = 0
+#: Words whose probabilities travel to all tasks; the others are joined.
+COMMON_WORDS = 1 << 16
+_SLOT_BITS = 20
+
+
+class CommonWords:
+    """Log probabilities of the most frequent words, found by the first bits of their hashes.
+
+    Of words with the same first bits only the most frequent one is held.
+    """
+
+    def __init__(self, hashes: np.ndarray, logs: np.ndarray):
+        """Words come with the most frequent one first."""
+        self.hashes, self.logs = np.zeros(1 << _SLOT_BITS, np.uint64), np.full(1 << _SLOT_BITS, np.nan)
+        slots, first = np.unique(self._slots(hashes), return_index=True)
+        self.hashes[slots], self.logs[slots] = hashes[first], logs[first]
+
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Log probability of each word, or NaN for words that aren't held."""
+        slots = self._slots(hashes)
+        return np.where(self.hashes.take(slots) == hashes, self.logs.take(slots), np.nan)
+
+
+def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """How often (``c``) each ``word`` (its hash) occurs, with one end for each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0)
+            hashes = [words(texts[i:j]).hashes for i, j in row_slices(texts)]
+            hashes.append(np.full(len(texts), END, np.uint64))
+            found = pa.array(np.concatenate(hashes).view(np.int64)).value_counts()
+            yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "c"])
+
+    return docs.select(text_col).mapInArrow(run, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
+
+
 def unigram_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add-one unigram log10 probabilities, from the rows that aren't ``held_out``.
 
     A text is its lower-cased words and one end. Returns the id, ``n_tokens``,
     ``n_known`` (tokens that occur in training), ``train_tokens`` and
-    ``base_score``. The words of many documents travel together: one row for
-    each different word of a batch lists the documents that hold it.
+    ``base_score``. Tasks add up the most frequent words of each text on their
+    own; only rarer ones travel, to be joined with their counts.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+    counts = stored(_word_counts(docs.where(~held_out), text_col), "word-counts")
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("N"), F.count("c").alias("V")).first()
+    tokens, different = total["N"], total["V"]
+    log = F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(tokens + different + 1)))
+    most = counts.orderBy(F.desc("c"), "word").limit(COMMON_WORDS).select("word", log.alias("log")).toArrow()
+    common = spark.sparkContext.broadcast(
+        CommonWords(most["word"].to_numpy().astype(np.int64).view(np.uint64), most["log"].to_numpy().astype(np.float64))
+    )
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, trained = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            hashes, rows = [], []
-            for i, j in row_slices(batch.column(1)):
-                found = words(batch.column(1)[i:j])
-                hashes.append(found.hashes)
-                rows.append((found.rows + i).astype(np.int32))
-            rows.append(np.arange(len(ids), dtype=np.int32))
-            hashes.append(np.zeros(len(ids), np.uint64))  # the end
-            h, r = np.concatenate(hashes), np.concatenate(rows)
-            order = np.argsort(h, kind="stable")
-            h, r = h[order], r[order]
-            new = np.concatenate([[True], (h[1:] != h[:-1]) | (r[1:] != r[:-1])])
-            at = np.flatnonzero(new)
-            n = np.diff(np.append(at, len(h)))
-            h, r = h[at], r[at]
-            first = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
-            offsets = pa.array(np.append(first, len(h)), pa.int32())
-            learned = np.add.reduceat(n * trained[r], first)
-            columns = [pa.array(h[first].view(np.int64)), pa.array(learned)]
-            columns += [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids[r], n.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "learned", "docs", "times"])
-
-    source = docs.select(F.col(id_col).cast("long"), text_col, ~held_out)
-    lists = source.mapInArrow(listed, "word long, learned long, docs array<long>, times array<int>")
-    counts = stored(lists.groupBy("word").agg(F.sum("learned").alias("c")), "word-counts")
-    total = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)).alias("N"), F.count("c").alias("V")).first()
-    tokens, different = total["N"], total["V"]
-    log = F.log10((F.col("c") + 1) / F.lit(float(tokens + different + 1)))
+            ids, texts = batch.column(0).to_numpy(), batch.column(1)
+            for i, j in row_slices(texts):
+                found = words(texts[i:j])
+                n = j - i
+                hashes = np.append(found.hashes, np.full(n, END, np.uint64))
+                rows = np.append(found.rows, np.arange(n))
+                logs = common.value.find(hashes)
+                rare = np.isnan(logs)
+                known = np.bincount(rows[~rare], minlength=n)
+                score = np.bincount(rows, np.where(rare, 0, logs), n)
+                word = pa.array(np.append(np.zeros(n, np.int64), hashes[rare].view(np.int64)), mask=np.arange(n + rare.sum()) < n)
+                columns = [pa.array(np.append(ids[i:j], ids[i:j][rows[rare]])), word]
+                columns += [pa.array(np.append(x, np.zeros(rare.sum(), x.dtype))) for x in (known, score)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "word", "known", "score"])
+
+    # One row for each text's common words together, without a word, and one for each rarer word in it.
+    found = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "doc long, word long, known long, score double")
+    rarer = F.col("word").isNotNull()
+    counts = counts.withColumnRenamed("word", "_word")
+    # Rows without a word match nothing; dealt by their text, they don't meet in one task.
+    same = (F.coalesce("word", F.xxhash64("doc")) == F.col("_word")) & rarer
     return (
-        lists.select("word", "docs", "times")
-        .join(counts, "word")
-        .select(log.alias("log"), (F.col("c") > 0).cast("long").alias("known"), F.inline(F.arrays_zip("docs", "times")))
-        .groupBy(F.col("docs").alias(id_col))
+        found.join(counts, same, "left")
+        .groupBy(F.col("doc").alias(id_col))
         .agg(
-            F.sum(F.col("times").cast("long")).alias("n_tokens"),
-            F.sum(F.col("times") * F.col("known")).alias("n_known"),
+            F.sum(F.when(rarer, 1).otherwise(F.col("known"))).alias("n_tokens"),
+            F.sum(F.when(rarer, F.col("c").isNotNull().cast("long")).otherwise(F.col("known"))).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
-            F.sum(F.col("times") * F.col("log")).alias("base_score"),
+            F.sum(F.when(rarer, log).otherwise(F.col("score"))).alias("base_score"),
         )
     )

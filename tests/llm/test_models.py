@@ -152,6 +152,26 @@ def test_unigram_scores(spark):
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
 
 
+def test_common_words_keep_the_most_frequent_of_a_slot():
+    first, second, other = (np.uint64(x) for x in (5 << 50, (5 << 50) + 1, 9 << 50))
+    common = attention_lm.CommonWords(np.array([first, second]), np.array([-1.0, -2.0]))
+    np.testing.assert_array_equal(common.find(np.array([second, first, other])), [np.nan, -1, np.nan])
+
+
+def test_unigram_scores_of_rare_words(spark, monkeypatch):
+    """Scores don't depend on how many words travel to the tasks."""
+    docs = documents(spark, ODD_TEXTS + ["one two three", "three"])
+
+    def scores():
+        found = attention_lm.unigram_scores(docs, F.col("doc_id") % 4 == 1).orderBy("doc_id").collect()
+        return [tuple(r)[:-1] for r in found], [r.base_score for r in found]
+
+    counts, logs = scores()
+    monkeypatch.setattr(attention_lm, "COMMON_WORDS", 1)
+    assert scores()[0] == counts
+    np.testing.assert_allclose(scores()[1], logs, rtol=1e-9)
+
+
 def test_fitted_grades_are_the_most_likely():
     # Made-up texts of three features each, graded by how many low features they hold.
     rng = np.random.default_rng(7)
