@@ -67,6 +67,23 @@ def test_token_files(spark, texts, monkeypatch):
     assert token_store.read_documents(spark, empty).count() == 0
 
 
+def test_new_words_are_encoded_many_at_once(texts, monkeypatch):
+    library = token_store.load(token_store.default_tokenizer()).tokenizer
+    # So few slots that most words take the place of others.
+    monkeypatch.setattr(token_store.WordCache, "SLOT_BITS", 6)
+    monkeypatch.setattr(token_store.WordCache, "TOKENS", 5000)
+    cache = token_store.WordCache(library)
+    handed, encode = [], token_store._encode
+    monkeypatch.setattr(token_store, "_encode", lambda t, rows: handed.extend(rows) or encode(t, rows))
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aehnrstüßдж", k=9)) for _ in range(5000)]
+    for rows in ([" ".join(words)], texts, [" ".join(words[::-1]), None]):
+        handed.clear()
+        found = [x.tolist() for ids, n in token_store.encode_texts(cache, pa.array(rows, pa.string()), 2) for x in np.split(ids, np.cumsum(n)[:-1])]
+        assert found == [[*library.encode(t or "", add_special_tokens=False).ids, 2] for t in rows]
+        assert rows is texts or len(handed) < 50
+
+
 def test_blocks_find_tokens():
     tokens = np.array([5, 70_000, 5, 2, 9, 2], np.uint32)
     row = token_store.Block.build(np.array([1, 2]), np.array([4, 2]), tokens).row(0, 0)
