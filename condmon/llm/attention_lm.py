@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from condmon.llm.shipping import ship_package
 from condmon.llm.stored import stored
 from condmon.llm.token_store import default_tokenizer, encode_texts, load
 
+#: Classes, and symbols in each. They are equally many, so that both levels lie in one array.
 CLASSES, INNER = 48, 48
 #: The last symbol stands for all ids without one of their own.
 SYMBOLS = CLASSES * INNER
@@ -37,6 +40,8 @@ WINDOW = 16
 STRIDE = 12
 WIDTH = 16
 WINDOWS_TOGETHER = 1024
+#: Places worked on at once, so that all their numbers stay in the processor's cache.
+BLOCK = 1024
 #: Rounds of learning, after each of which the weights of all tasks are averaged.
 #: Each round reads its own share of the training documents.
 ROUNDS = 4
@@ -64,15 +69,15 @@ def choose_symbols(counts: np.ndarray) -> np.ndarray:
 class AttentionModel:
     """Symbols and their order in texts, ids within symbols, and attention weights.
 
-    ``class_base`` and ``inner_base`` hold log probabilities of a class, and of
-    a symbol in its class, after each symbol; ``inside`` holds the log10
-    probability of an id in its symbol.
+    ``class_bits`` and ``inner_bits`` hold base-2 log probabilities of a class, and
+    of a symbol in its class, after each symbol. The latter come class by class, as
+    they are read. ``inside`` holds the log10 probability of an id in its symbol.
     """
 
     symbol: np.ndarray
     inside: np.ndarray
-    class_base: np.ndarray
-    inner_base: np.ndarray
+    class_bits: np.ndarray
+    inner_bits: np.ndarray
     weights: dict[str, np.ndarray] = field(default_factory=dict)
 
     @classmethod
@@ -91,12 +96,23 @@ class AttentionModel:
         weights = {k: (rng.normal(size=s) * 0.3).astype(np.float32) for k, s in shapes.items()}
         weights["class"] = np.zeros((WIDTH, CLASSES), np.float32)
         weights["inner"] = np.zeros((CLASSES, WIDTH, INNER), np.float32)
-        inner = np.log(chance / of_class[:, :, None])
-        return cls(symbol, inside, np.log(of_class).astype(np.float32), inner.astype(np.float32), weights)
+        inner = np.log2(chance / of_class[:, :, None]).astype(np.float32)
+        inner = np.ascontiguousarray(inner.transpose(1, 0, 2))
+        return cls(symbol, inside, np.log2(of_class).astype(np.float32), inner, weights)
 
-    def projections(self) -> np.ndarray:
-        """Weights of queries, keys and values side by side, so that one product gives all three."""
-        return np.concatenate([self.weights["query"] * _SCALE, self.weights["key"], self.weights["value"]], axis=1)
+    @cached_property
+    def class_base(self) -> np.ndarray:
+        """Natural log probability of each class (column) after each symbol."""
+        return self.class_bits / _BITS
+
+    @cached_property
+    def inner_base(self) -> np.ndarray:
+        """Natural log probability of each symbol in its class, by the symbol before and the class."""
+        return self.inner_bits.transpose(1, 0, 2) / _BITS
+
+    def linking(self) -> np.ndarray:
+        """The matrix between two places in their link: queries times keys."""
+        return self.weights["query"] @ self.weights["key"].T * _SCALE
 
     def forward(self, windows: np.ndarray, skip: int = 0) -> dict[str, np.ndarray]:
         """Attention over windows of symbols; each place sees itself and what is before.
@@ -105,46 +121,75 @@ class AttentionModel:
         """
         x = _rows(self.weights["embed"], windows)
         x += self.weights["place"]
-        found = (x.reshape(-1, WIDTH) @ self.projections()).reshape(*windows.shape, 3 * WIDTH)
-        query, key, value = found[:, skip:, :WIDTH], found[..., WIDTH : 2 * WIDTH], found[..., 2 * WIDTH :]
-        links = query @ key.transpose(0, 2, 1)
-        np.minimum(links, 60, out=links)
+        turned = np.ascontiguousarray(x.transpose(0, 2, 1))  # products with small transposed views are slow
+        asking = (x.reshape(-1, WIDTH) @ self.linking()).reshape(x.shape)
+        links = asking[:, skip:] @ turned
+        np.minimum(links, _HIGHEST[skip:], out=links)
         np.exp(links, out=links)
-        links *= _CAUSAL[skip:]
-        links /= (links @ _ONES[:WINDOW])[..., None]
-        hidden = links @ value
+        links /= _spread_sums(links)
+        # Values are weighted sums of places, so the sums come first.
+        seen = links @ x
+        hidden = (seen.reshape(-1, WIDTH) @ self.weights["value"]).reshape(seen.shape)
         hidden += x[:, skip:]
-        return {"x": x, "query": query, "key": key, "value": value, "links": links, "hidden": hidden}
+        return {"x": x, "turned": turned, "asking": asking, "links": links, "seen": seen, "hidden": hidden}
+
+    def attend(self, windows: np.ndarray, skip: int = 0) -> list[dict[str, np.ndarray]]:
+        """Results of :meth:`forward` for any number of windows, block by block."""
+        return [self.forward(part, skip) for part in _parts(windows)]
 
     def log_chances(self, hidden: np.ndarray, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target symbol."""
-        order, ends = _by_class(target)
-        hidden, before, target = _rows(hidden, order), before[order], target[order]
+        order = _by_class(before, target)
+        total = np.empty((2, len(target)), np.float32)
+        for rows, _, bits, places in self.logits(_rows(hidden, order), before[order], target[order]):
+            found = total[:, rows]
+            found[:] = bits.reshape(-1).take(places, mode="clip")
+            found -= np.log2(_raised(bits))
+        result = np.empty(len(target), np.float32)
+        result[order] = (total[0] + total[1]) / _BITS
+        return result
+
+    def logits(
+        self, hidden: np.ndarray, before: np.ndarray, target: np.ndarray
+    ) -> Iterator[tuple[slice, list[tuple[int, slice]], np.ndarray, np.ndarray]]:
+        """Base-2 logits of all classes and of the symbols in the target's class, for blocks of rows.
+
+        Rows must be sorted by the target's class. Comes with each block's rows, its
+        classes with their rows in it, and where the targets are in the logits.
+        No logit is far above 0.
+        """
         of = target // INNER
-        total = np.empty(len(target), np.float32)
-        total[order] = _log_share(self.class_logits(hidden, before), of) + _log_share(
-            self.inner_logits(hidden, before, of, ends), target - of * INNER
-        )
-        return total
-
-    def class_logits(self, hidden: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Logits of the classes, none far above 0."""
-        logits = _rows(self.class_base, before)
-        logits += hidden @ self.weights["class"]
-        return _lowered(logits, hidden, self.weights["class"])
-
-    def inner_logits(self, hidden: np.ndarray, before: np.ndarray, of: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Logits of the symbols in each row's class ``of``, by which rows are sorted; none far above 0."""
-        logits = _rows(self.inner_base.reshape(-1, INNER), before * CLASSES + of)
-        for k in np.flatnonzero(np.diff(ends)):
-            logits[ends[k] : ends[k + 1]] += hidden[ends[k] : ends[k + 1]] @ self.weights["inner"][k]
-        return _lowered(logits, hidden, self.weights["inner"])
+        after, inner = of * (SYMBOLS + 1) + before, target - of * INNER
+        ends = [0, *np.cumsum(np.bincount(of, minlength=CLASSES)).tolist()]
+        by_class, by_symbol = self.weights["class"], self.weights["inner"]
+        table = self.inner_bits.reshape(-1, INNER)
+        # Logits are log probabilities plus products, which can't exceed the product of both lengths.
+        longest = max(np.einsum("...ij,...ij->...j", w, w).max() for w in (by_class, by_symbol))
+        by_class, by_symbol = by_class * _BITS, by_symbol * _BITS
+        for i in range(0, len(target), BLOCK):
+            rows = slice(i, min(i + BLOCK, len(target)))
+            n = rows.stop - i
+            classes = range(int(of[i]), int(of[rows.stop - 1]) + 1)
+            spans = [(k, slice(max(ends[k] - i, 0), min(ends[k + 1] - i, n))) for k in classes if ends[k] < ends[k + 1]]
+            near = hidden[rows]
+            bits = np.empty((2, n, INNER), np.float32)
+            np.matmul(near, by_class, out=bits[0])
+            for k, span in spans:
+                np.matmul(near[span], by_symbol[k], out=bits[1, span])
+            bits[0] += _rows(self.class_bits, before[rows])
+            bits[1] += _rows(table, after[rows])
+            if not longest * ((near * near) @ _ONES[:WIDTH]).max() < 60**2:
+                bits -= bits.max(axis=2, keepdims=True)
+            places = np.arange(0, bits.size, INNER).reshape(2, n)
+            places[0] += of[rows]
+            places[1] += inner[rows]
+            yield rows, spans, bits, places
 
     def score(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, given all ids and how many each text has."""
         # The start symbol stands before each text.
         begins = np.cumsum(counts) - counts
-        inputs = np.insert(self.symbol[ids], begins, START)
+        inputs, targets = _windows(self.symbol[ids], begins)
         begins = begins + np.arange(len(counts))
         windows = 1 + np.maximum(-(-(counts - WINDOW) // STRIDE), 0)
         text = np.repeat(np.arange(len(counts)), windows)
@@ -154,21 +199,25 @@ class AttentionModel:
         for group, skip in ((np.flatnonzero(number == 0), 0), (np.flatnonzero(number > 0), WINDOW - STRIDE)):
             for i in range(0, len(group), WINDOWS_TOGETHER):
                 k = group[i : i + WINDOWS_TOGETHER]
-                at = (begins[text[k]] + number[k] * STRIDE)[:, None] + np.arange(WINDOW)
-                last = (begins + counts)[text[k]][:, None]
-                hidden = self.forward(inputs[np.minimum(at, last)], skip)["hidden"]
-                there = at[:, skip:] < last
-                place = at[:, skip:][there]
-                found = self.log_chances(hidden[there], inputs[place], inputs[place + 1])
+                at = number[k] * STRIDE
+                there = np.arange(skip, WINDOW) < (counts[text[k]] - at)[:, None]
+                at += begins[text[k]]
+                seen = inputs[at]
+                hidden = np.concatenate([f["hidden"] for f in self.attend(seen, skip)])
+                found = self.log_chances(hidden[there], seen[:, skip:][there], targets[at][:, skip:][there])
                 logs[k] = np.bincount(np.repeat(np.arange(len(k)), there.sum(axis=1)), found, len(k))
         total = np.bincount(text, logs, len(counts)) / np.log(10)
         return total + np.bincount(np.repeat(np.arange(len(counts)), counts), self.inside[ids], len(counts))
 
 
-_CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+#: No place sees a later one; the others' links are kept from growing too large.
+_HIGHEST = np.where(np.tri(WINDOW, dtype=bool), 60, -np.inf).astype(np.float32)
 _SCALE = np.float32(WIDTH**-0.5)
+#: Base-2 logarithms, whose powers are faster, per natural one.
+_BITS = np.float32(np.log2(np.e))
 #: Sums of rows are products with ones, which is faster than adding up short rows.
-_ONES = np.ones(max(WINDOW, CLASSES, INNER), np.float32)
+_ONES = np.ones(max(WINDOW, WIDTH, INNER), np.float32)
+_SQUARE = np.ones((WINDOW, WINDOW), np.float32)
 
 
 def _rows(table: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -176,49 +225,35 @@ def _rows(table: np.ndarray, at: np.ndarray) -> np.ndarray:
     return table.take(at, axis=0, mode="clip")
 
 
-def _by_class(target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order of symbols by class, and where each class begins and ends in it."""
-    of = (target // INNER).astype(np.uint8)
-    return np.argsort(of, kind="stable"), np.append(0, np.cumsum(np.bincount(of, minlength=CLASSES)))
-
-
-def _summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a.T @ b`` for many rows, in blocks that stay in the processor's cache."""
-    whole = len(a) // 256 * 256
-    total = a[whole:].T @ b[whole:]
-    total += (a[:whole].reshape(-1, 256, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, 256, b.shape[1])).sum(axis=0)
-    return total
+def _windows(symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows from every place of some texts, with a start before each text, and the symbols that follow each place.
 
+    Windows at the end of a text go on in the next one; no place sees what is after it.
+    """
+    inputs = np.append(np.insert(symbols, begins, START), np.zeros(WINDOW, np.int64))
+    return sliding_window_view(inputs[:-1], WINDOW), sliding_window_view(inputs[1:], WINDOW)
 
-def _lowered(logits: np.ndarray, hidden: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The logits, lowered row by row if their exponentials could be too large or all too small.
 
-    They are log probabilities plus products of ``hidden`` and ``weight``, which
-    can't exceed the product of both lengths.
-    """
-    longest = np.einsum("ij,ij->i", hidden, hidden).max(initial=0) * np.einsum("...ij,...ij->...j", weight, weight).max()
-    if not longest < 60**2:
-        logits -= logits.max(axis=1, keepdims=True)
-    return logits
+def _parts(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """The windows in blocks of about ``BLOCK`` places."""
+    for i in range(0, len(windows), BLOCK // WINDOW):
+        yield windows[i : i + BLOCK // WINDOW]
 
 
-def _places(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.arange(0, logits.size, logits.shape[1]) + target
+def _spread_sums(links: np.ndarray) -> np.ndarray:
+    """The sum of each row, at all places of the row."""
+    return (links.reshape(-1, WINDOW) @ _SQUARE).reshape(links.shape)
 
 
-def _log_share(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log probability of each row's target. Overwrites ``logits``."""
-    found = logits.reshape(-1).take(_places(logits, target), mode="clip")
-    return found - np.log(np.exp(logits, out=logits) @ _ONES[: logits.shape[1]])
+def _by_class(before: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """An order by the target's class, and roughly by the symbol before, so that tables are read in order."""
+    return np.argsort((target // INNER * 1024 + (before >> 2)).astype(np.uint16), kind="stable")
 
 
-def _errors(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slopes of each row's loss (probabilities less 1 at the target) times a number
-    of the row, and that number. Overwrites ``logits``."""
-    np.exp(logits, out=logits)
-    total = logits @ _ONES[: logits.shape[1]]
-    logits.reshape(-1)[_places(logits, target)] -= total
-    return logits, total
+def _raised(bits: np.ndarray) -> np.ndarray:
+    """Turn logits into powers of 2; returns the sum of each row."""
+    np.exp2(bits, out=bits)
+    return (bits.reshape(-1, INNER) @ _ONES[:INNER]).reshape(bits.shape[:2])
 
 
 def train(
@@ -230,13 +265,17 @@ def train(
     of a slice are taken in random order.
     """
     rng = np.random.default_rng(seed)
-    w = model.weights
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
+    # All weights lie in one array, so that a step is a few operations on it.
+    w = np.concatenate([v.reshape(-1) for v in model.weights.values()])
+    ends = np.cumsum([v.size for v in model.weights.values()])
+    parts = zip(model.weights.items(), np.split(w, ends[:-1]))
+    model.weights = {k: part.reshape(v.shape) for (k, v), part in parts}
+    mean, square = np.zeros_like(w), np.zeros_like(w)
     step = learned = 0
     for ids, counts in slices:
         learned += len(ids)
         begins = np.cumsum(counts) - counts
-        inputs = np.insert(model.symbol[ids], begins, START)
+        inputs, targets = _windows(model.symbol[ids], begins)
         begins = begins + np.arange(len(counts))
         windows = -(-counts // WINDOW)
         text = np.repeat(np.arange(len(counts)), windows)
@@ -245,61 +284,72 @@ def train(
         order = rng.permutation(len(first))
         for i in range(0, len(order), batch):
             k = order[i : i + batch]
-            at = first[k][:, None] + np.arange(WINDOW)
-            there = at < last[k][:, None]
+            there = np.arange(WINDOW) < (last[k] - first[k])[:, None]
             step += 1
-            found = _gradients(model, inputs[np.minimum(at, last[k][:, None])], there, inputs[at[there] + 1])
-            for name, g in found.items():
-                m, v = moments[name]
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w[name] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            found = _gradients(model, inputs[first[k]], there, targets[first[k]][there])
+            g = np.concatenate([found[k].reshape(-1) for k in model.weights])
+            mean *= 0.9
+            mean += 0.1 * g
+            g *= g
+            g *= 0.01
+            square *= 0.99
+            square += g
+            change = np.sqrt(square, out=g)
+            change *= (1 - 0.99**step) ** -0.5
+            change += 1e-8
+            np.divide(mean, change, out=change)
+            change *= rate / (1 - 0.9**step)
+            w -= change
     return learned
 
 
 def _gradients(model: AttentionModel, windows: np.ndarray, there: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean loss over the places of the windows that are ``there``."""
     w = model.weights
-    f = model.forward(windows)
-    order, ends = _by_class(target)
-    places, target = np.flatnonzero(there)[order], target[order]
-    hidden, before, of = _rows(f["hidden"].reshape(-1, WIDTH), places), windows.reshape(-1)[places], target // INNER
-    by_class, total = _errors(model.class_logits(hidden, before), of)
-    within, inner_total = _errors(model.inner_logits(hidden, before, of, ends), target - of * INNER)
-    # Rows are divided by their totals here, where they are short.
-    share, inner_share = (1 / (len(target) * x[:, None]) for x in (total, inner_total))
-    errors = by_class @ w["class"].T
-    errors *= share
-    gradients = {"class": _summed(hidden * share, by_class), "inner": np.zeros_like(w["inner"])}
-    hidden *= inner_share
-    inner_errors = np.empty_like(errors)
-    for k in np.flatnonzero(np.diff(ends)):
-        rows = slice(ends[k], ends[k + 1])
-        np.matmul(within[rows], w["inner"][k].T, out=inner_errors[rows])
-        np.matmul(hidden[rows].T, within[rows], out=gradients["inner"][k])
-    inner_errors *= inner_share
-    errors += inner_errors
-    back = np.zeros_like(f["hidden"])
-    back.reshape(-1, WIDTH)[places] = errors
-    links = back @ f["value"].transpose(0, 2, 1)
-    links -= np.einsum("ijk,ijk->ij", links, f["links"])[..., None]
-    links *= f["links"]
-    # Slopes of queries, keys and values side by side, as their weights are.
-    slopes = np.empty((*windows.shape, 3 * WIDTH), np.float32)
-    np.matmul(links, f["key"], out=slopes[..., :WIDTH])
-    np.matmul(links.transpose(0, 2, 1), f["query"], out=slopes[..., WIDTH : 2 * WIDTH])
-    np.matmul(f["links"].transpose(0, 2, 1), back, out=slopes[..., 2 * WIDTH :])
-    slopes = slopes.reshape(-1, 3 * WIDTH)
-    x = slopes @ model.projections().T
-    x += back.reshape(-1, WIDTH)
+    gradients = {k: np.zeros_like(v) for k, v in w.items()}
+    attended = model.attend(windows)
+    places = np.flatnonzero(there)
+    before = windows.reshape(-1)[places]
+    order = _by_class(before, target)
+    places = places[order]
+    hidden = _rows(np.concatenate([f["hidden"] for f in attended]).reshape(-1, WIDTH), places)
+    # One row more, of zeros, for places that aren't there.
+    errors = np.zeros((len(places) + 1, WIDTH), np.float32)
+    for rows, spans, bits, at in model.logits(hidden, before[order], target[order]):
+        # Probabilities less 1 at the target, over the number of places.
+        bits *= (1 / (len(places) * _raised(bits)))[..., None]
+        bits.reshape(-1)[at] -= np.float32(1 / len(places))
+        of_class, within = bits
+        near, own = hidden[rows], errors[rows]
+        gradients["class"] += near.T @ of_class
+        for k, span in spans:
+            np.matmul(within[span], w["inner"][k].T, out=own[span])
+            gradients["inner"][k] += near[span].T @ within[span]
+        own += of_class @ w["class"].T
+    row = np.full(windows.size, len(places))
+    row[places] = np.arange(len(places))
+    back = _rows(errors, row.reshape(windows.shape))
+    of_linking = np.zeros((WIDTH, WIDTH), np.float32)
+    linking, value = model.linking().T.copy(), w["value"].T.copy()
+    for f, own in zip(attended, _parts(back)):
+        flat = own.reshape(-1, WIDTH)
+        gradients["value"] += f["seen"].reshape(-1, WIDTH).T @ flat
+        seen = (flat @ value).reshape(own.shape)
+        links = seen @ f["turned"]
+        links *= f["links"]
+        links -= f["links"] * _spread_sums(links)
+        asking = (links @ f["x"]).reshape(-1, WIDTH)
+        of_linking += f["x"].reshape(-1, WIDTH).T @ asking
+        own += (asking @ linking).reshape(own.shape)
+        own += links.transpose(0, 2, 1) @ f["asking"]
+        own += f["links"].transpose(0, 2, 1) @ seen
+    gradients["query"] = of_linking @ w["key"] * _SCALE
+    gradients["key"] = of_linking.T @ w["query"] * _SCALE
     symbols = windows.reshape(-1).astype(np.uint16)
     order = np.argsort(symbols, kind="stable")
     new = np.flatnonzero(np.diff(symbols[order], prepend=np.uint16(START + 1)))
-    gradients["embed"] = np.zeros_like(w["embed"])
-    gradients["embed"][symbols[order[new]]] = np.add.reduceat(_rows(x, order), new)
-    gradients["place"] = (_ONES[:1].repeat(len(windows)) @ x.reshape(len(windows), -1)).reshape(WINDOW, WIDTH)
-    of_query, gradients["key"], gradients["value"] = np.split(_summed(f["x"].reshape(-1, WIDTH), slopes), 3, axis=1)
-    gradients["query"] = of_query * _SCALE
+    gradients["embed"][symbols[order[new]]] = np.add.reduceat(_rows(back.reshape(-1, WIDTH), order), new)
+    gradients["place"] = (_ONES[:1].repeat(len(windows)) @ back.reshape(len(windows), -1)).reshape(WINDOW, WIDTH)
     return gradients
 
 
@@ -438,8 +488,8 @@ def score(ids: Column, model: SentModel) -> Column:
 #: Stands for the end of a text among hashes of words.
 END = 0
 #: Words whose probabilities travel to all tasks; the others are joined.
-COMMON_WORDS = 1 << 16
-_SLOT_BITS = 20
+COMMON_WORDS = 1 << 19
+_SLOT_BITS = 21
 
 
 class CommonWords:
@@ -478,6 +528,16 @@ def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def _least_common(counts: DataFrame) -> int:
+    """The least count for which no more than ``COMMON_WORDS`` words occur as often."""
+    # One row for each different count, of which there are few.
+    found = counts.groupBy("c").count().toArrow()
+    c, n = (found[k].to_numpy().astype(np.int64) for k in ("c", "count"))
+    order = np.argsort(-c)
+    left_out = c[order][np.cumsum(n[order]) > COMMON_WORDS]
+    return int(left_out[0]) + 1 if len(left_out) else 0
+
+
 def unigram_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add-one unigram log10 probabilities, from the rows that aren't ``held_out``.
 
@@ -492,10 +552,10 @@ def unigram_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", te
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("N"), F.count("c").alias("V")).first()
     tokens, different = total["N"], total["V"]
     log = F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(tokens + different + 1)))
-    most = counts.orderBy(F.desc("c"), "word").limit(COMMON_WORDS).select("word", log.alias("log")).toArrow()
-    common = spark.sparkContext.broadcast(
-        CommonWords(most["word"].to_numpy().astype(np.int64).view(np.uint64), most["log"].to_numpy().astype(np.float64))
-    )
+    most = counts.where(F.col("c") >= _least_common(counts)).select("word", log.alias("log")).toArrow()
+    hashes, logs = most["word"].to_numpy().astype(np.int64).view(np.uint64), most["log"].to_numpy().astype(np.float64)
+    order = np.lexsort([hashes, -logs])
+    common = spark.sparkContext.broadcast(CommonWords(hashes[order], logs[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

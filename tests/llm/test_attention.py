@@ -81,3 +81,29 @@ def test_gradients_equal_differences_of_the_loss(model):
         down = loss()
         weight += step * direction
         assert (up - down) / (2 * step) == pytest.approx(np.abs(slopes).sum(), rel=0.02), name
+
+
+def test_results_do_not_depend_on_the_size_of_blocks(model, monkeypatch):
+    rng = np.random.default_rng(6)
+    counts = np.array([0, 1, 200, 37])
+    ids = rng.integers(0, 3000, counts.sum())
+    windows = rng.integers(0, L.SYMBOLS, (9, L.WINDOW))
+    there = np.arange(L.WINDOW) < rng.integers(1, L.WINDOW + 1, 9)[:, None]
+    target = rng.integers(0, L.SYMBOLS, there.sum())
+
+    def results():
+        return model.score(ids, counts), L._gradients(model, windows, there, target)
+
+    scores, slopes = results()
+    monkeypatch.setattr(L, "BLOCK", 2 * L.WINDOW)
+    np.testing.assert_allclose(results()[0], scores, rtol=1e-5)
+    for name, found in results()[1].items():
+        np.testing.assert_allclose(found, slopes[name], rtol=1e-3, atol=1e-6)
+
+
+def test_large_weights_give_finite_scores(model):
+    """Powers of large logits would exceed the largest number."""
+    weights = {k: v * (300 if k in ("class", "inner") else 1) for k, v in model.weights.items()}
+    ids = np.random.default_rng(7).integers(0, 3000, 50)
+    found = L.replace(model, weights=weights).score(ids, np.array([50]))
+    assert np.isfinite(found).all() and found[0] < 0

@@ -158,6 +158,21 @@ def test_common_words_keep_the_most_frequent_of_a_slot():
     np.testing.assert_array_equal(common.find(np.array([second, first, other])), [np.nan, -1, np.nan])
 
 
+def test_most_of_many_common_words_are_held():
+    """Words that aren't held are joined with their counts, which costs far more."""
+    hashes = np.random.default_rng(3).integers(1, 2**64, 400_000, dtype=np.uint64)
+    assert len(hashes) <= attention_lm.COMMON_WORDS
+    found = attention_lm.CommonWords(hashes, np.full(len(hashes), -5.0)).find(hashes)
+    assert np.isfinite(found).mean() > 0.9
+
+
+def test_words_of_one_count_travel_together(spark, monkeypatch):
+    counts = spark.createDataFrame([(i, c) for i, c in enumerate([9, 5, 5, 2, 2, 2])], "word long, c long")
+    for most, least in ((6, 0), (5, 3), (3, 3), (2, 6), (0, 10)):
+        monkeypatch.setattr(attention_lm, "COMMON_WORDS", most)
+        assert attention_lm._least_common(counts) == least
+
+
 def test_unigram_scores_of_rare_words(spark, monkeypatch):
     """Scores don't depend on how many words travel to the tasks."""
     docs = documents(spark, ODD_TEXTS + ["one two three", "three"])
